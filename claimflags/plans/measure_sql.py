@@ -243,3 +243,64 @@ SELECT member_id, caseadmitid, snfrm_numer_yn, snfrm_denom_yn FROM attribution
 SNFRM_DECORATE_SQL = over_stages("""
 SELECT sequencenumber, snfrm_numer_yn, snfrm_denom_yn FROM decorated
 """)
+
+MEMBER_BIRTH_DATES_SQL = """
+SELECT member_id, min(dob) AS dob, CAST(count(DISTINCT dob) AS INTEGER) AS dob_values
+FROM members GROUP BY member_id
+"""
+
+STAY_ADMIT_TIES_SQL = over_stages("""
+, lines AS (SELECT DISTINCT member_id, prm_fromdate_case, prm_todate_case, prm_admits,
+                   sequencenumber FROM candidates),
+top AS (SELECT member_id, prm_fromdate_case, prm_todate_case, max(prm_admits) AS top_admits,
+               bool_and(prm_admits IS NULL) AS all_null
+        FROM lines GROUP BY 1, 2, 3)
+SELECT l.member_id, l.prm_fromdate_case, l.prm_todate_case,
+       CAST(count(*) AS BIGINT) AS tied_lines, min(l.sequencenumber) AS chosen_sequencenumber
+FROM lines l JOIN top t
+  ON l.member_id = t.member_id
+ AND l.prm_fromdate_case IS NOT DISTINCT FROM t.prm_fromdate_case
+ AND l.prm_todate_case IS NOT DISTINCT FROM t.prm_todate_case
+WHERE (t.all_null AND l.prm_admits IS NULL) OR l.prm_admits = t.top_admits
+GROUP BY l.member_id, l.prm_fromdate_case, l.prm_todate_case
+HAVING count(*) >= 2
+""").replace("\n)\n\n, lines AS", "\n),\nlines AS")
+
+MULTI_DATED_COVERAGE_MONTHS_SQL = """
+SELECT member_id, CAST(date_trunc('month', elig_month) AS DATE) AS coverage_month,
+       CAST(count(DISTINCT elig_month) AS BIGINT) AS covered_dates
+FROM member_time WHERE cover_medical = 'Y'
+GROUP BY 1, 2 HAVING count(DISTINCT elig_month) >= 2
+"""
+
+DENOMINATOR_EXCLUSION_REASONS_SQL = over_stages("""
+SELECT member_id, caseadmitid, prm_fromdate_case, prm_todate_case,
+       planned_readmit_thrusnf_elig_yn, plannedadmit_thrusnf_yn,
+       NOT holds_potential AS fails_potential, NOT holds_diagnosis AS fails_diagnosis,
+       NOT holds_snf_count AS fails_snf_count, NOT holds_rehab AS fails_rehab,
+       NOT holds_snf_status AS fails_snf_status, NOT holds_enrollment AS fails_enrollment,
+       CASE WHEN holds_potential AND holds_diagnosis AND holds_snf_count AND holds_rehab
+                 AND holds_snf_status AND holds_enrollment THEN 'Y' ELSE 'N' END
+           AS snfrm_denom_yn
+FROM conditions
+""")
+
+EXCLUSION_WATERFALL_SQL = over_stages("""
+, steps AS (
+    SELECT 0 AS step, 'index_stays' AS step_name, count(*) AS n FROM conditions
+    UNION ALL SELECT 1, 'potential', count(*) FILTER (WHERE holds_potential) FROM conditions
+    UNION ALL SELECT 2, 'diagnosis', count(*) FILTER (WHERE holds_potential AND holds_diagnosis)
+              FROM conditions
+    UNION ALL SELECT 3, 'snf_count', count(*) FILTER (WHERE holds_potential AND holds_diagnosis
+              AND holds_snf_count) FROM conditions
+    UNION ALL SELECT 4, 'rehab', count(*) FILTER (WHERE holds_potential AND holds_diagnosis
+              AND holds_snf_count AND holds_rehab) FROM conditions
+    UNION ALL SELECT 5, 'snf_status', count(*) FILTER (WHERE holds_potential AND holds_diagnosis
+              AND holds_snf_count AND holds_rehab AND holds_snf_status) FROM conditions
+    UNION ALL SELECT 6, 'enrollment', count(*) FILTER (WHERE holds_potential AND holds_diagnosis
+              AND holds_snf_count AND holds_rehab AND holds_snf_status AND holds_enrollment)
+              FROM conditions
+    UNION ALL SELECT 7, 'numerator', count(*) FILTER (WHERE snfrm_numer_yn = 'Y') FROM flags
+)
+SELECT CAST(step AS INTEGER) AS step, step_name, CAST(n AS BIGINT) AS remaining_rows FROM steps
+""").replace("\n)\n\n, steps AS", "\n),\nsteps AS")
