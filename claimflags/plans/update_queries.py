@@ -106,3 +106,20 @@ SELECT sequencenumber, member_id, caseadmitid, dischargestatus, prm_fromdate_cas
        prm_readmit_all_cause_caseid, prm_admits, icddiag1, prm_line
 FROM latest WHERE change_type <> 'void'
 """
+
+
+def claims_csv_scan(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Load well-formed extract lines; write them and the quarantine table."""
+    from claimflags.sources import claims_csv
+    out = job_folder(spark, "claims_csv_scan", run_id)
+    lines = read_table(spark, folder, "claims_csv")
+    materialize(spark, f"{out}/rejects", lambda: claims_csv.claims_csv_rejects(lines))
+    return materialize(spark, f"{out}/claims", lambda: claims_csv.claims_csv_scan(lines))
+
+
+def claims_csv_rejects(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Write and return the quarantine table of malformed extract lines."""
+    from claimflags.sources import claims_csv
+    out = job_folder(spark, "claims_csv_rejects", run_id)
+    lines = read_table(spark, folder, "claims_csv")
+    return materialize(spark, f"{out}/rejects", lambda: claims_csv.claims_csv_rejects(lines))
