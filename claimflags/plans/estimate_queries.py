@@ -31,4 +31,4 @@ def sampled_audit_cases(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
     return risk_model.readmission_risk_scores(
-        plan.measure_flags, plan.stays, stays.member_birth_dates(plan.inputs.members))
+        plan.measure_flags, plan.shared_stays, stays.member_birth_dates(plan.inputs.members))

@@ -28,7 +28,7 @@ def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def readmission_chains(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
-    return chains.readmission_chains(plan.stays, plan.index_stays)
+    return chains.readmission_chains(plan.shared_stays, plan.shared_index_stays)
 
 
 ENROLLMENT_SPANS_SQL = """

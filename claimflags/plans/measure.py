@@ -4,7 +4,8 @@
 it between later stages, so the stays, index stays and flags appear once in
 the plan however many reports read them. Nothing runs until an action.
 
-Every join, group and expansion is keyed by member (the code lookup
+The stays and index stays, which several stages read, are checkpointed
+once to the session's checkpoint folder. Every join, group and expansion is keyed by member (the code lookup
 excepted), so members are independent: the plan scales out by member, and
 the steps that could meet a member with a very large history are written as
 map-side aggregates or equi-joins on (member, day) rather than per-member
@@ -19,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from claimflags.operators import attribution, coverage, episodes, stays
+from claimflags.session import checkpoint_root
 from claimflags.sources.tables import MeasureInputs, bind_inputs
 from claimflags.spec import SPEC
 
@@ -27,41 +29,58 @@ class MeasurePlan:
     """All stages of the measure over one set of inputs."""
 
     def __init__(self, inputs: MeasureInputs | Mapping[str, DataFrame],
-                 checkpoint_stays: bool = False):
+                 materialize: bool = True):
         self.inputs = inputs if isinstance(inputs, MeasureInputs) else bind_inputs(inputs)
-        self._checkpoint_stays = checkpoint_stays
+        self._materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A stage read by several later stages, checkpointed once.
+
+        Catalyst pushes different filters into each copy of a reused
+        subplan, so copies are not deduplicated; writing the stage to the
+        checkpoint folder computes it once and cuts the lineage, so a lost
+        executor does not replay the whole history.
+        """
+        if not self._materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint()
 
     @cached_property
     def stays(self) -> DataFrame:
-        """One classified line per member and date pair (members aged 65+).
+        """One classified line per member and date pair (members aged 65+), lazy."""
+        return stays.inpatient_stays(self.inputs.outclaims, self.inputs.members,
+                                     self.inputs.exclusion_codes)
 
-        With ``checkpoint_stays`` the stays are written to the checkpoint
-        folder, cutting the lineage that every later stage shares.
-        """
-        out = stays.inpatient_stays(self.inputs.outclaims, self.inputs.members,
-                                    self.inputs.exclusion_codes)
-        return out.checkpoint() if self._checkpoint_stays else out
+    @cached_property
+    def shared_stays(self) -> DataFrame:
+        """The stays as every later stage reads them."""
+        return self._shared(self.stays)
 
     @cached_property
     def index_stays(self) -> DataFrame:
-        return episodes.index_stays(self.stays)
+        return episodes.index_stays(self.shared_stays)
+
+    @cached_property
+    def shared_index_stays(self) -> DataFrame:
+        return self._shared(self.index_stays)
 
     @cached_property
     def snf_start_dates(self) -> DataFrame:
-        return episodes.snf_start_dates(self.stays)
+        return episodes.snf_start_dates(self.shared_stays)
 
     @cached_property
     def rehab_start_dates(self) -> DataFrame:
-        return episodes.rehab_start_dates(self.stays)
+        return episodes.rehab_start_dates(self.shared_stays)
 
     @cached_property
     def post_acute_profile(self) -> DataFrame:
-        return episodes.post_acute_profile(self.index_stays, self.snf_start_dates,
+        return episodes.post_acute_profile(self.shared_index_stays, self.snf_start_dates,
                                            self.rehab_start_dates)
 
     @cached_property
     def enrollment_counts(self) -> DataFrame:
-        return coverage.enrollment_counts(self.index_stays, self.inputs.member_time)
+        return coverage.enrollment_counts(self.shared_index_stays, self.inputs.member_time)
 
     @cached_property
     def continuous_enrollment(self) -> DataFrame:
@@ -91,7 +110,9 @@ def calculate_snfrm_decorator(tables: Mapping[str, DataFrame], **_ignored) -> Da
     ``tables`` maps names to DataFrames: ``outclaims``, ``members``,
     ``member_time`` and ``exclusion_codes`` (or ``member``/``reference``).
     Returns ``sequencenumber, snfrm_numer_yn, snfrm_denom_yn`` with one row
-    per claim line, unmaterialised.
+    per claim line. The stays and index stays are checkpointed while the
+    plan is built (they feed several stages); the rest runs at the caller's
+    first action.
     """
     return MeasurePlan(tables).decorate()
 

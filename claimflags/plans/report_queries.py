@@ -36,7 +36,7 @@ def readmission_rate_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_stay_rate_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
-    return reports.index_stay_rate_by_diagnosis(plan.measure_flags, plan.stays)
+    return reports.index_stay_rate_by_diagnosis(plan.measure_flags, plan.shared_stays)
 
 
 def member_measure_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def snf_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
 def risk_standardized_readmission_ratio(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
     return reports.risk_standardized_readmission_ratio(
-        plan.measure_flags, plan.stays, stays.member_birth_dates(plan.inputs.members))
+        plan.measure_flags, plan.shared_stays, stays.member_birth_dates(plan.inputs.members))
 
 
 def _with(extra: str) -> str:
