@@ -304,3 +304,21 @@ EXCLUSION_WATERFALL_SQL = over_stages("""
 )
 SELECT CAST(step AS INTEGER) AS step, step_name, CAST(n AS BIGINT) AS remaining_rows FROM steps
 """).replace("\n)\n\n, steps AS", "\n),\nsteps AS")
+
+
+def over_claims(claims_sql: str, select: str) -> str:
+    """The measure stages over the claim lines ``claims_sql`` instead of ``outclaims``."""
+    stages = MEASURE_STAGES_SQL.replace("outclaims", "claim_lines")
+    return f"WITH claim_lines AS ({claims_sql})\nSELECT * FROM ({stages}{select})"
+
+
+SNFRM_DECORATED_CLAIMS_SQL = over_stages("""
+SELECT o.sequencenumber, o.member_id, o.caseadmitid, o.dischargestatus, o.prm_fromdate_case,
+       o.prm_todate_case, o.prm_acute_transfer_to_snf_yn, o.prm_plannedadmit_thrusnf_elig_yn,
+       o.prm_plannedadmit_thrusnf_yn, o.prm_readmit_potential_yn, o.prm_readmit_all_cause_yn,
+       o.prm_readmit_all_cause_caseid, o.prm_admits, o.icddiag1, o.prm_line,
+       coalesce(a.snfrm_numer_yn, 'N') AS snfrm_numer_yn,
+       coalesce(a.snfrm_denom_yn, 'N') AS snfrm_denom_yn
+FROM outclaims o
+LEFT JOIN attribution a ON o.member_id = a.member_id AND o.caseadmitid = a.caseadmitid
+""")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflags.operators import updates
 from claimflags.plans.measure import MeasurePlan
+from claimflags.plans.measure_sql import over_claims
 from claimflags.session import job_folder
 from claimflags.sources.schema import CLAIM_COLUMN_NAMES
 from claimflags.sources.storage import materialize
@@ -123,3 +124,67 @@ def claims_csv_rejects(spark: SparkSession, folder: str, run_id: str | None = No
     out = job_folder(spark, "claims_csv_rejects", run_id)
     lines = read_table(spark, folder, "claims_csv")
     return materialize(spark, f"{out}/rejects", lambda: claims_csv.claims_csv_rejects(lines))
+
+
+SNFRM_INCREMENTAL_REFRESH_SQL = over_claims(CLAIM_UPDATES_MERGE_SQL, """
+SELECT sequencenumber, snfrm_numer_yn, snfrm_denom_yn FROM decorated
+""")
+
+_FLAGS_BEFORE_SQL = over_claims("SELECT * FROM outclaims", """
+SELECT DISTINCT sequencenumber, snfrm_numer_yn, snfrm_denom_yn FROM decorated
+""")
+
+FLAG_CHANGES_AFTER_UPDATES_SQL = f"""
+SELECT coalesce(b.sequencenumber, a.sequencenumber) AS sequencenumber,
+       b.snfrm_numer_yn AS numer_before, b.snfrm_denom_yn AS denom_before,
+       a.snfrm_numer_yn AS numer_after, a.snfrm_denom_yn AS denom_after
+FROM ({_FLAGS_BEFORE_SQL}) b
+FULL OUTER JOIN ({SNFRM_INCREMENTAL_REFRESH_SQL}) a ON b.sequencenumber = a.sequencenumber
+WHERE b.sequencenumber IS NULL OR a.sequencenumber IS NULL
+   OR b.snfrm_numer_yn IS DISTINCT FROM a.snfrm_numer_yn
+   OR b.snfrm_denom_yn IS DISTINCT FROM a.snfrm_denom_yn
+"""
+
+_CSV_FIELDS_SQL = r"""
+WITH body AS (
+    SELECT file_name, line_number, line,
+           list_transform(string_split(regexp_replace(line, '\r$', ''), ','),
+                          lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS f
+    FROM claims_csv WHERE line_number <> 1
+),
+checked AS (
+    SELECT *,
+           CASE WHEN len(f) <> 15 THEN 'field_count'
+                WHEN NOT ((f[1] = '' OR (regexp_matches(f[1], '^-?[0-9]+$')
+                                         AND try_cast(f[1] AS BIGINT) IS NOT NULL))
+                      AND (f[13] = '' OR (regexp_matches(f[13], '^-?[0-9]+$')
+                                          AND try_cast(f[13] AS BIGINT) IS NOT NULL)))
+                     THEN 'bad_long'
+                WHEN NOT ((f[5] = '' OR (regexp_matches(f[5], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                         AND try_strptime(f[5], '%Y-%m-%d') IS NOT NULL))
+                      AND (f[6] = '' OR (regexp_matches(f[6], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                         AND try_strptime(f[6], '%Y-%m-%d') IS NOT NULL)))
+                     THEN 'bad_date'
+           END AS reason
+    FROM body
+)
+"""
+
+CLAIMS_CSV_SCAN_SQL = _CSV_FIELDS_SQL + """
+SELECT file_name, line_number, CAST(nullif(f[1], '') AS BIGINT) AS sequencenumber,
+       nullif(f[2], '') AS member_id, nullif(f[3], '') AS caseadmitid,
+       nullif(f[4], '') AS dischargestatus, CAST(nullif(f[5], '') AS DATE) AS prm_fromdate_case,
+       CAST(nullif(f[6], '') AS DATE) AS prm_todate_case,
+       nullif(f[7], '') AS prm_acute_transfer_to_snf_yn,
+       nullif(f[8], '') AS prm_plannedadmit_thrusnf_elig_yn,
+       nullif(f[9], '') AS prm_plannedadmit_thrusnf_yn,
+       nullif(f[10], '') AS prm_readmit_potential_yn, nullif(f[11], '') AS prm_readmit_all_cause_yn,
+       nullif(f[12], '') AS prm_readmit_all_cause_caseid,
+       CAST(nullif(f[13], '') AS BIGINT) AS prm_admits, nullif(f[14], '') AS icddiag1,
+       nullif(f[15], '') AS prm_line
+FROM checked WHERE reason IS NULL
+"""
+
+CLAIMS_CSV_REJECTS_SQL = _CSV_FIELDS_SQL + """
+SELECT file_name, line_number, reason, line FROM checked WHERE reason IS NOT NULL
+"""
