@@ -115,11 +115,20 @@ def starts_in_risk_window(index: DataFrame, snf_starts: DataFrame,
 
 
 def member_post_acute_totals(snf_starts: DataFrame, rehab_starts: DataFrame) -> DataFrame:
-    """Per member: SNF start rows S, their status exclusions x, rehab rows R."""
-    snf = snf_starts.groupBy("member_id").agg(
-        F.count("*").alias("snf_starts"), F.sum("snf_exclusion").cast("long").alias("snf_excluded"))
-    rehab = rehab_starts.groupBy("member_id").agg(F.count("*").alias("rehab_starts"))
-    return snf.join(rehab, "member_id", "full")
+    """Per member: SNF start rows S, their status exclusions x, rehab rows R.
+
+    Both start tables are stacked and counted in one grouped aggregate.
+    """
+    stacked = (snf_starts.select("member_id", F.lit(1).alias("_snf"),
+                                 F.col("snf_exclusion").alias("_excluded"),
+                                 F.lit(0).alias("_rehab"))
+               .unionByName(rehab_starts.select("member_id", F.lit(0).alias("_snf"),
+                                                F.lit(0).alias("_excluded"),
+                                                F.lit(1).alias("_rehab"))))
+    return stacked.groupBy("member_id").agg(
+        F.sum("_snf").cast("long").alias("snf_starts"),
+        F.sum("_excluded").cast("long").alias("snf_excluded"),
+        F.sum("_rehab").cast("long").alias("rehab_starts"))
 
 
 def post_acute_profile(index: DataFrame, snf_starts: DataFrame,

@@ -151,3 +151,61 @@ def test_plan_stays_in_the_jvm_without_pairing(spark):
     for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"]:
         assert node not in text
+
+
+@pytest.mark.parametrize("admits,expected", [(0, ("Y", "Y")), (2, ("N", "N"))])
+def test_stay_keeps_line_with_most_admissions(spark, admits, expected):
+    extra = [index_line(30, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15), dx="C153",
+                        admits=admits)]
+    assert snf_flags(spark, extra=extra) == expected
+
+
+def test_admission_tie_keeps_lowest_line_key(spark):
+    extra = [index_line(30, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15), dx="C153")]
+    assert snf_flags(spark, extra=extra) == ("Y", "Y")
+
+
+def test_pointer_matching_two_stays_doubles_snf_count(spark):
+    extra = [readmit_line(30, "standard_snfrm", D(2018, 3, 1), D(2018, 3, 5))]
+    assert snf_flags(spark, extra=extra) == ("N", "N")
+
+
+def test_pointer_matches_with_different_plans_double_coverage(spark):
+    extra = [readmit_line(30, "standard_snfrm", D(2018, 3, 1), D(2018, 3, 5), planned="Y")]
+    mt = months("standard_snfrm", (2017, 8), (2018, 2))
+    assert snf_flags(spark, extra=extra, member_time=mt) == ("Y", "Y")
+
+
+def test_readmission_dates_are_not_checked(spark):
+    readmit = readmit_line(3, "standard_snfrm", D(2018, 6, 1), D(2018, 6, 5))
+    assert snf_flags(spark, replace={3: readmit}) == ("Y", "Y")
+
+
+@pytest.mark.parametrize("change", [{"potential": "N"}, {"transfer": "N"}])
+def test_index_stay_needs_potential_and_transfer(spark, change):
+    row = list(index_line(1, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15)))
+    if "potential" in change:
+        row[9] = change["potential"]
+    else:
+        row[6] = change["transfer"]
+    assert snf_flags(spark, replace={1: tuple(row)}) == ("N", "N")
+
+
+def test_snf_stay_without_discharge_date(spark):
+    snf = snf_line(2, "standard_snfrm", D(2018, 1, 15), None)
+    assert snf_flags(spark, replace={2: snf}) == ("N", "N")
+    old = [snf_line(30, "standard_snfrm", D(2016, 3, 1), D(2016, 3, 9), status="01",
+                    case="old_snf")]
+    assert snf_flags(spark, replace={2: snf}, extra=old) == ("Y", "Y")
+
+
+def test_best_flags_among_competing_index_stays(spark):
+    row = list(index_line(30, "standard_snfrm", D(2018, 1, 2), D(2018, 1, 15), case="other"))
+    row[10] = "N"
+    assert snf_flags(spark, extra=[tuple(row)]) == ("Y", "Y")
+
+
+def test_acute_line_with_snf_dates_replaces_the_snf_stay(spark):
+    extra = [index_line(30, "standard_snfrm", D(2018, 1, 15), D(2018, 1, 25), case="acute2",
+                        admits=2, pointer=None)]
+    assert snf_flags(spark, extra=extra) == ("N", "N")
