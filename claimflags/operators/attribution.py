@@ -7,12 +7,12 @@ and finally spread to every claim line of that case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflags.functions import day_offsets, is_yes, yes_no
 from claimflags.operators.coverage import ENROLLMENT_KEY
-from claimflags.operators.episodes import READMIT_PAIR
+from claimflags.operators.episodes import PROFILE_COLUMNS, READMIT_PAIR
 from claimflags.spec import NO, SPEC, YES
 
 PROFILE_KEY = ["member_id", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR]
@@ -22,6 +22,17 @@ DENOMINATOR_CONDITIONS = ["potential", "diagnosis", "snf_count", "rehab", "snf_s
                           "enrollment"]
 
 
+def _holds(enrolled: F.Column) -> dict[str, F.Column]:
+    return {
+        "potential": is_yes("prm_readmit_potential_yn"),
+        "diagnosis": F.coalesce(F.col("ip_denom_exclusion_yn") == NO, F.lit(False)),
+        "snf_count": F.coalesce(F.col("count_snf_in_risk_window") <= 1, F.lit(False)),
+        "rehab": F.coalesce(F.col("count_rehab_in_risk_window") == 0, F.lit(False)),
+        "snf_status": F.coalesce(F.col("snf_exclusion") == 0, F.lit(False)),
+        "enrollment": F.coalesce(enrolled, F.lit(False)),
+    }
+
+
 def measure_conditions(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Profile rows with each denominator condition as a non-null boolean.
 
@@ -31,19 +42,32 @@ def measure_conditions(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
     """
     passed = enrolled.select(*ENROLLMENT_KEY, F.lit(True).alias("_enrolled"))
     joined = profile.join(passed, ENROLLMENT_KEY, "left")
-    holds = {
-        "potential": is_yes("prm_readmit_potential_yn"),
-        "diagnosis": F.coalesce(F.col("ip_denom_exclusion_yn") == NO, F.lit(False)),
-        "snf_count": F.coalesce(F.col("count_snf_in_risk_window") <= 1, F.lit(False)),
-        "rehab": F.coalesce(F.col("count_rehab_in_risk_window") == 0, F.lit(False)),
-        "snf_status": F.coalesce(F.col("snf_exclusion") == 0, F.lit(False)),
-        "enrollment": F.coalesce(F.col("_enrolled"), F.lit(False)),
-    }
+    holds = _holds(F.col("_enrolled"))
     return joined.select(
         *[c for c in profile.columns],
         *[holds[name].alias(f"holds_{name}") for name in DENOMINATOR_CONDITIONS])
 
 
+def conditions_from_counts(counts: DataFrame) -> DataFrame:
+    """Denominator conditions of profile rows that carry their coverage count.
+
+    ``counts`` comes from ``episodes.profile_counts`` with the covered dates
+    of each discharge (``covered_in_window``). The stay's enrollment count is
+    k * m, k being the stay's index rows (the sum of ``_d`` over its profile
+    rows, a window over one stay's few rows); like the equi-join it
+    replaces, a NULL case id or admission date fails coverage.
+    """
+    stay = Window.partitionBy("member_id", "prm_fromdate_case", "prm_todate_case")
+    k = F.sum("_d").over(stay)
+    m = F.coalesce(F.col("covered_in_window"), F.lit(0))
+    enrolled = (F.col("caseadmitid").isNotNull() & F.col("prm_fromdate_case").isNotNull()
+                & (k * m >= SPEC.min_enrolled_dates))
+    holds = _holds(enrolled)
+    return counts.select(
+        *PROFILE_COLUMNS,
+        *[holds[name].alias(f"holds_{name}") for name in DENOMINATOR_CONDITIONS])
+
+
 def _denominator(conditions: DataFrame) -> F.Column:
     out = F.lit(True)
     for name in DENOMINATOR_CONDITIONS:
@@ -67,29 +91,31 @@ def measure_flags(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
     all-cause readmission, and a linked readmission that is eligible ('Y')
     and unplanned ('N'). A NULL in any condition gives 'N'.
     """
-    cond = measure_conditions(profile, enrolled)
+    return flags_from_conditions(measure_conditions(profile, enrolled))
+
+
+def flags_from_conditions(cond: DataFrame) -> DataFrame:
+    """The two flags from profile rows carrying their conditions."""
     return cond.select(
         "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR,
         yes_no(_numerator(cond)).alias("snfrm_numer_yn"),
         yes_no(_denominator(cond)).alias("snfrm_denom_yn"))
 
 
-def denominator_exclusion_reasons(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
+def denominator_exclusion_reasons(cond: DataFrame) -> DataFrame:
     """Which denominator conditions each profile row fails."""
-    cond = measure_conditions(profile, enrolled)
     return cond.select(
         "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR,
         *[(~F.col(f"holds_{n}")).alias(f"fails_{n}") for n in DENOMINATOR_CONDITIONS],
         yes_no(_denominator(cond)).alias("snfrm_denom_yn"))
 
 
-def exclusion_waterfall(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
+def exclusion_waterfall(cond: DataFrame) -> DataFrame:
     """Rows surviving each denominator condition in turn, then the numerator.
 
     One aggregate pass counts all eight steps; the result is stacked into
     one row per step.
     """
-    cond = measure_conditions(profile, enrolled)
     counts = [F.count("*").alias("s0")]
     running = F.lit(True)
     for i, name in enumerate(DENOMINATOR_CONDITIONS, start=1):

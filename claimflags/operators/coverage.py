@@ -41,27 +41,38 @@ def enrollment_window(index: DataFrame) -> DataFrame:
             .withColumn("window_end", enrollment_window_end()))
 
 
-def enrollment_counts(index: DataFrame, member_time: DataFrame) -> DataFrame:
-    """enrollment_count = k * m for every index stay, passing or not.
-
-    m is the number of covered dates in the window and k the number of index
-    rows of the stay. The window depends only on the discharge date and
-    always spans whole calendar months, so each distinct (member, discharge)
-    is expanded into its 13 to 15 months and equi-joined to the per-month
-    coverage counts instead of range-joining every coverage row.
+def coverage_in_window(index: DataFrame, member_time: DataFrame) -> DataFrame:
+    """Covered dates m in the coverage window of each (member, discharge date).
+
+    The window depends only on the discharge date and always spans whole
+    calendar months, so each distinct (member, discharge) is expanded into
+    its 13 to 15 months and equi-joined to the per-month coverage counts
+    instead of range-joining every coverage row. Discharges without covered
+    dates have no row.
     """
-    k = index.groupBy(*ENROLLMENT_KEY).agg(F.count("*").alias("_k"))
     months = (index.select("member_id", "prm_todate_case").distinct()
               .select("member_id", "prm_todate_case",
                       F.explode(F.sequence(enrollment_window_begin(),
                                            month_start(enrollment_window_end()),
                                            F.expr("interval 1 month"))).alias("coverage_month")))
-    m = (months.join(covered_dates_per_month(member_time), ["member_id", "coverage_month"])
-         .groupBy("member_id", "prm_todate_case").agg(F.sum("covered_dates").alias("_m")))
+    return (months.join(covered_dates_per_month(member_time), ["member_id", "coverage_month"])
+            .groupBy("member_id", "prm_todate_case")
+            .agg(F.sum("covered_dates").cast("long").alias("covered_in_window")))
+
+
+def enrollment_counts(index: DataFrame, member_time: DataFrame) -> DataFrame:
+    """enrollment_count = k * m for every index stay, passing or not.
+
+    m is the number of covered dates in the window and k the number of index
+    rows of the stay.
+    """
+    k = index.groupBy(*ENROLLMENT_KEY).agg(F.count("*").alias("_k"))
+    m = coverage_in_window(index, member_time)
     joined = k.join(m, ["member_id", "prm_todate_case"], "left")
     return joined.select(
         *ENROLLMENT_KEY,
-        (F.col("_k") * F.coalesce(F.col("_m"), F.lit(0))).cast("long").alias("enrollment_count"))
+        (F.col("_k") * F.coalesce(F.col("covered_in_window"), F.lit(0))).cast("long")
+        .alias("enrollment_count"))
 
 
 def continuous_enrollment(index: DataFrame, member_time: DataFrame) -> DataFrame:

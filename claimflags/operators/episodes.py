@@ -131,18 +131,21 @@ def member_post_acute_totals(snf_starts: DataFrame, rehab_starts: DataFrame) ->
         F.sum("_rehab").cast("long").alias("rehab_starts"))
 
 
-def post_acute_profile(index: DataFrame, snf_starts: DataFrame,
-                       rehab_starts: DataFrame) -> DataFrame:
-    """SNF and rehab counts per index stay and readmission flag pair.
+PROFILE_COLUMNS = [
+    "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR,
+    "prm_readmit_potential_yn", "prm_readmit_all_cause_yn", "ip_denom_exclusion_yn",
+    "count_snf_in_risk_window", "count_rehab_in_risk_window", "snf_exclusion",
+]
 
-    The counts keep the multiplicative counting of pairing every index row
-    with every SNF start and every rehab start of the member, without
-    building those pairs: with d index rows for the pair, s SNF and r rehab
-    starts in the window, and S, R, x the member's totals,
 
-    - count_snf_in_risk_window = d * s * max(R, 1)
-    - count_rehab_in_risk_window = d * r * max(S, 1)
-    - snf_exclusion = d * x * max(R, 1), NULL when S = 0.
+def profile_counts(index: DataFrame, snf_starts: DataFrame, rehab_starts: DataFrame,
+                   discharge_facts: DataFrame | None = None) -> DataFrame:
+    """Profile rows with their counts, plus any per-discharge facts given.
+
+    ``discharge_facts`` is keyed by (member_id, prm_todate_case) and joined
+    together with the window counts, so facts that depend only on the
+    discharge (such as coverage) cost no join of their own. The column
+    ``_d`` keeps the number of index rows behind each profile row.
     """
     profile_key = [*STAY_KEY, *READMIT_PAIR]
     # The stay's own columns are fixed by the stay key, so grouping by them
@@ -150,9 +153,11 @@ def post_acute_profile(index: DataFrame, snf_starts: DataFrame,
     rows = (index.groupBy(*profile_key, "caseadmitid", "prm_readmit_potential_yn",
                           "prm_readmit_all_cause_yn", "ip_denom_exclusion_yn")
             .agg(F.count("*").alias("_d")))
-    in_window = starts_in_risk_window(index, snf_starts, rehab_starts)
+    facts = starts_in_risk_window(index, snf_starts, rehab_starts)
+    if discharge_facts is not None:
+        facts = facts.join(discharge_facts, ["member_id", "prm_todate_case"], "full")
     totals = member_post_acute_totals(snf_starts, rehab_starts)
-    joined = (rows.join(in_window, ["member_id", "prm_todate_case"], "left")
+    joined = (rows.join(facts, ["member_id", "prm_todate_case"], "left")
               .join(totals, "member_id", "left"))
     d = F.col("_d")
     s = F.coalesce(F.col("snf_in_window"), F.lit(0))
@@ -160,9 +165,24 @@ def post_acute_profile(index: DataFrame, snf_starts: DataFrame,
     big_s = F.coalesce(F.col("snf_starts"), F.lit(0))
     big_r = F.coalesce(F.col("rehab_starts"), F.lit(0))
     return joined.select(
-        "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR,
-        "prm_readmit_potential_yn", "prm_readmit_all_cause_yn", "ip_denom_exclusion_yn",
+        "*",
         (d * s * F.greatest(big_r, F.lit(1))).cast("long").alias("count_snf_in_risk_window"),
         (d * r * F.greatest(big_s, F.lit(1))).cast("long").alias("count_rehab_in_risk_window"),
         F.when(big_s > 0, d * F.col("snf_excluded") * F.greatest(big_r, F.lit(1)))
         .cast("long").alias("snf_exclusion"))
+
+
+def post_acute_profile(index: DataFrame, snf_starts: DataFrame,
+                       rehab_starts: DataFrame) -> DataFrame:
+    """SNF and rehab counts per index stay and readmission flag pair.
+
+    The counts keep the multiplicative counting of pairing every index row
+    with every SNF start and every rehab start of the member, without
+    building those pairs: with d index rows for the pair, s SNF and r rehab
+    starts in the window, and S, R, x the member's totals,
+
+    - count_snf_in_risk_window = d * s * max(R, 1)
+    - count_rehab_in_risk_window = d * r * max(S, 1)
+    - snf_exclusion = d * x * max(R, 1), NULL when S = 0.
+    """
+    return profile_counts(index, snf_starts, rehab_starts).select(*PROFILE_COLUMNS)

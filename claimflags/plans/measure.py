@@ -87,9 +87,23 @@ class MeasurePlan:
         return self.enrollment_counts.where(
             self.enrollment_counts["enrollment_count"] >= SPEC.min_enrolled_dates)
 
+    @cached_property
+    def conditions(self) -> DataFrame:
+        """Profile rows with their six denominator conditions.
+
+        Coverage rides along with the SNF and rehab window counts, both
+        keyed by (member, discharge date), so the measure needs no separate
+        enrollment join.
+        """
+        coverage_counts = coverage.coverage_in_window(self.shared_index_stays,
+                                                      self.inputs.member_time)
+        counts = episodes.profile_counts(self.shared_index_stays, self.snf_start_dates,
+                                         self.rehab_start_dates, coverage_counts)
+        return attribution.conditions_from_counts(counts)
+
     @cached_property
     def measure_flags(self) -> DataFrame:
-        return attribution.measure_flags(self.post_acute_profile, self.continuous_enrollment)
+        return attribution.flags_from_conditions(self.conditions)
 
     @cached_property
     def snf_cases(self) -> DataFrame:

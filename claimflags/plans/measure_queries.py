@@ -86,14 +86,11 @@ def measure_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def denominator_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    plan = measure_plan(spark, folder)
-    return attribution.denominator_exclusion_reasons(plan.post_acute_profile,
-                                                     plan.continuous_enrollment)
+    return attribution.denominator_exclusion_reasons(measure_plan(spark, folder).conditions)
 
 
 def exclusion_waterfall(spark: SparkSession, folder: str) -> DataFrame:
-    plan = measure_plan(spark, folder)
-    return attribution.exclusion_waterfall(plan.post_acute_profile, plan.continuous_enrollment)
+    return attribution.exclusion_waterfall(measure_plan(spark, folder).conditions)
 
 
 def snf_cases(spark: SparkSession, folder: str) -> DataFrame:
