@@ -80,18 +80,19 @@ def claims_csv_rejects(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_number", "reason", "line"))
 
 
-def read_claim_extract_files(spark: SparkSession, path: str) -> DataFrame:
+def read_claim_extract_files(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Read extract files straight from storage with the declared schema.
 
-    Malformed records are kept whole in ``_corrupt_record`` rather than
-    failing the read, so they can be quarantined; the file of every row is
-    kept from the scan's metadata.
+    In ``PERMISSIVE`` mode a malformed record is kept whole in
+    ``_corrupt_record`` (its fields NULL) so it can be quarantined; in
+    ``FAILFAST`` mode the first malformed record fails the job. The file of
+    every row is kept from the scan's metadata.
     """
-    schema = T.StructType(OUTCLAIMS_SCHEMA.fields
-                          + [T.StructField("_corrupt_record", T.StringType(), True)])
-    return (spark.read.schema(schema)
-            .option("header", True).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("dateFormat", "yyyy-MM-dd")
-            .csv(path)
+    fields = list(OUTCLAIMS_SCHEMA.fields)
+    reader = spark.read.option("header", True).option("mode", mode).option(
+        "dateFormat", "yyyy-MM-dd").option("enforceSchema", False)
+    if mode.upper() == "PERMISSIVE":
+        fields.append(T.StructField("_corrupt_record", T.StringType(), True))
+        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
+    return (reader.schema(T.StructType(fields)).csv(path)
             .withColumn("file_name", F.col("_metadata.file_path")))

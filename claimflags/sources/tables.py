@@ -47,14 +47,23 @@ def missing_columns(name: str, df: DataFrame) -> list[str]:
     return [f.name for f in MEASURE_INPUT_SCHEMAS[name].fields if f.name not in present]
 
 
+def mistyped_columns(name: str, df: DataFrame) -> list[str]:
+    """Required columns of input ``name`` present in ``df`` with another type."""
+    found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return [f"{f.name} ({found[f.name]}, expected {f.dataType.simpleString()})"
+            for f in MEASURE_INPUT_SCHEMAS[name].fields
+            if f.name in found and found[f.name] != f.dataType.simpleString()]
+
+
 def bind_inputs(tables: Mapping[str, DataFrame]) -> MeasureInputs:
     """Bind the measure inputs by name.
 
     Accepts ``outclaims``, ``members``, ``member_time`` and
     ``exclusion_codes`` (``member`` and ``reference`` are accepted as the
     older names). Other keys are ignored. A missing table raises
-    ``KeyError``; a missing column raises ``ValueError`` before any work.
-    Only the required columns are kept, so extra columns cannot clash.
+    ``KeyError``; a missing or mistyped column raises ``ValueError`` before
+    any work. Only the required columns are kept, so extra columns cannot
+    clash.
     """
     bound: dict[str, DataFrame] = {}
     for key, df in tables.items():
@@ -67,6 +76,9 @@ def bind_inputs(tables: Mapping[str, DataFrame]) -> MeasureInputs:
         lacking = missing_columns(name, bound[name])
         if lacking:
             raise ValueError(f"input table '{name}' lacks columns {lacking}")
+        mistyped = mistyped_columns(name, bound[name])
+        if mistyped:
+            raise ValueError(f"input table '{name}' has mistyped columns {mistyped}")
         bound[name] = bound[name].select(*[f.name for f in MEASURE_INPUT_SCHEMAS[name].fields])
     return MeasureInputs(**bound)
 

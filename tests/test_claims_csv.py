@@ -38,3 +38,19 @@ def test_whitespace_integer_is_rejected(spark):
     df = spark.createDataFrame([("f.csv", 3, text)],
                                "file_name string, line_number bigint, line string")
     assert [r.reason for r in claims_csv_rejects(df).collect()] == ["bad_long"]
+
+
+def test_extract_files_read_with_declared_schema(spark, tmp_path):
+    import pytest
+    from claimflags.sources.claims_csv import read_claim_extract_files
+    folder = tmp_path / "extract"
+    folder.mkdir()
+    plain_header = HEADER.lstrip("﻿")
+    (folder / "a.csv").write_text("\n".join([plain_header, GOOD,
+                                             GOOD.replace("2018-01-01", "2018-13-45")]) + "\n")
+    rows = read_claim_extract_files(spark, str(folder)).collect()
+    assert len(rows) == 2
+    good = [r for r in rows if r._corrupt_record is None]
+    assert len(good) == 1 and good[0].prm_fromdate_case.isoformat() == "2018-01-01"
+    with pytest.raises(Exception):
+        read_claim_extract_files(spark, str(folder), mode="FAILFAST").collect()

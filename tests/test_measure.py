@@ -209,3 +209,10 @@ def test_acute_line_with_snf_dates_replaces_the_snf_stay(spark):
     extra = [index_line(30, "standard_snfrm", D(2018, 1, 15), D(2018, 1, 25), case="acute2",
                         admits=2, pointer=None)]
     assert snf_flags(spark, extra=extra) == ("N", "N")
+
+
+def test_mistyped_input_column_fails_before_work(spark):
+    t = tables(spark, golden_claims())
+    t["outclaims"] = t["outclaims"].withColumn("prm_admits", t["outclaims"]["prm_admits"].cast("int"))
+    with pytest.raises(ValueError):
+        calculate_snfrm_decorator(t)
