@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import day_offsets
+from claimflags.functions import (day_offsets, enrollment_window_begin, enrollment_window_end,
+                                  month_start)
 from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import SPEC, STAY_ACUTE, STAY_REHAB, STAY_SNF, YES
 
@@ -86,51 +87,6 @@ def rehab_start_dates(stays: DataFrame) -> DataFrame:
             .distinct())
 
 
-def starts_in_risk_window(index: DataFrame, snf_starts: DataFrame,
-                          rehab_starts: DataFrame) -> DataFrame:
-    """SNF and rehab starts within each discharge's risk window.
-
-    The window is 31 days, so each distinct (member, discharge date) is
-    expanded to its 31 days and equi-joined to the start dates, which are
-    unique per member and day. This keeps the range test an equi-join on
-    (member, day): a member with very many stays is spread over many keys
-    and no join emits all pairs of a member's stays.
-    """
-    discharges = (index.select("member_id", "prm_todate_case").distinct()
-                  .select("member_id", "prm_todate_case",
-                          F.explode(day_offsets(SPEC.risk_window_days)).alias("_offset"))
-                  .select("member_id", "prm_todate_case",
-                          F.date_add("prm_todate_case", F.col("_offset")).alias("_day")))
-    starts = (snf_starts.where(F.col("snf_fromdate").isNotNull())
-              .select("member_id", F.col("snf_fromdate").alias("_day"),
-                      F.lit(1).alias("_snf"), F.lit(0).alias("_rehab"))
-              .unionByName(
-                  rehab_starts.where(F.col("rehab_fromdate").isNotNull())
-                  .select("member_id", F.col("rehab_fromdate").alias("_day"),
-                          F.lit(0).alias("_snf"), F.lit(1).alias("_rehab"))))
-    return (discharges.join(starts, ["member_id", "_day"])
-            .groupBy("member_id", "prm_todate_case")
-            .agg(F.sum("_snf").cast("long").alias("snf_in_window"),
-                 F.sum("_rehab").cast("long").alias("rehab_in_window")))
-
-
-def member_post_acute_totals(snf_starts: DataFrame, rehab_starts: DataFrame) -> DataFrame:
-    """Per member: SNF start rows S, their status exclusions x, rehab rows R.
-
-    Both start tables are stacked and counted in one grouped aggregate.
-    """
-    stacked = (snf_starts.select("member_id", F.lit(1).alias("_snf"),
-                                 F.col("snf_exclusion").alias("_excluded"),
-                                 F.lit(0).alias("_rehab"))
-               .unionByName(rehab_starts.select("member_id", F.lit(0).alias("_snf"),
-                                                F.lit(0).alias("_excluded"),
-                                                F.lit(1).alias("_rehab"))))
-    return stacked.groupBy("member_id").agg(
-        F.sum("_snf").cast("long").alias("snf_starts"),
-        F.sum("_excluded").cast("long").alias("snf_excluded"),
-        F.sum("_rehab").cast("long").alias("rehab_starts"))
-
-
 PROFILE_COLUMNS = [
     "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR,
     "prm_readmit_potential_yn", "prm_readmit_all_cause_yn", "ip_denom_exclusion_yn",
@@ -138,14 +94,80 @@ PROFILE_COLUMNS = [
 ]
 
 
-def profile_counts(index: DataFrame, snf_starts: DataFrame, rehab_starts: DataFrame,
-                   discharge_facts: DataFrame | None = None) -> DataFrame:
-    """Profile rows with their counts, plus any per-discharge facts given.
+def post_acute_starts(stays: DataFrame) -> DataFrame:
+    """Per member and start date of a SNF or rehab stay, what starts then.
+
+    ``is_snf_start`` and ``is_rehab_start`` mark the date as a SNF / rehab
+    start date; ``snf_excluded`` is whether a SNF stay starting then ended
+    in status 07 or 20 (NULL when no SNF stay starts then). One grouped
+    aggregate serves both the risk-window counts and the member totals.
+    """
+    snf = F.col("stay_type") == STAY_SNF
+    excluded = F.coalesce(F.col("dischargestatus").isin(*SPEC.snf_excluded_statuses),
+                          F.lit(False))
+    return (stays.where(F.col("stay_type").isin(STAY_SNF, STAY_REHAB))
+            .groupBy("member_id", F.col("prm_fromdate_case").alias("start_date"))
+            .agg(F.max(snf).alias("is_snf_start"),
+                 F.max(F.when(snf, excluded)).alias("snf_excluded"),
+                 F.max(F.col("stay_type") == STAY_REHAB).alias("is_rehab_start")))
+
+
+def _totals_from_starts(starts: DataFrame) -> DataFrame:
+    return starts.groupBy("member_id").agg(
+        F.count_if(F.col("is_snf_start")).cast("long").alias("snf_starts"),
+        F.sum(F.when(F.col("is_snf_start"), F.col("snf_excluded").cast("long")))
+        .alias("snf_excluded"),
+        F.count_if(F.col("is_rehab_start")).cast("long").alias("rehab_starts"))
+
+
+def discharge_facts(discharges: DataFrame, starts: DataFrame,
+                    coverage: DataFrame | None = None) -> DataFrame:
+    """Window facts of each (member, discharge date) in one equi-join.
+
+    A member calendar holds one row per (member, day, kind): SNF/rehab
+    start dates (kind 0) and, if ``coverage`` is given, the first day of
+    each month with its covered dates (kind 1). Each discharge is expanded
+    to the 31 days of its risk window (kind 0) and the 13 to 15 months of
+    its coverage window (kind 1) and joined to the calendar on all three
+    keys, giving s, r and m with one join and one aggregate. No row of a
+    member is paired with more than one calendar row per key.
+    """
+    calendar = starts.where(F.col("start_date").isNotNull()).select(
+        "member_id", F.col("start_date").alias("_day"), F.lit(0).alias("_kind"),
+        F.col("is_snf_start").cast("long").alias("_snf"),
+        F.col("is_rehab_start").cast("long").alias("_rehab"),
+        F.lit(0).cast("long").alias("_covered"))
+    days = F.transform(day_offsets(SPEC.risk_window_days),
+                       lambda o: F.struct(F.date_add("prm_todate_case", o).alias("_day"),
+                                          F.lit(0).alias("_kind")))
+    keys = days
+    if coverage is not None:
+        calendar = calendar.unionByName(coverage.select(
+            "member_id", F.col("coverage_month").alias("_day"), F.lit(1).alias("_kind"),
+            F.lit(0).cast("long").alias("_snf"), F.lit(0).cast("long").alias("_rehab"),
+            F.col("covered_dates").cast("long").alias("_covered")))
+        months = F.transform(
+            F.sequence(enrollment_window_begin(), month_start(enrollment_window_end()),
+                       F.expr("interval 1 month")),
+            lambda m: F.struct(m.alias("_day"), F.lit(1).alias("_kind")))
+        keys = F.concat(days, months)
+    expanded = discharges.select("member_id", "prm_todate_case",
+                                 F.inline(keys))
+    return (expanded.join(calendar, ["member_id", "_day", "_kind"])
+            .groupBy("member_id", "prm_todate_case")
+            .agg(F.sum("_snf").alias("snf_in_window"),
+                 F.sum("_rehab").alias("rehab_in_window"),
+                 F.sum("_covered").alias("covered_in_window")))
+
+
+def profile_counts(index: DataFrame, stays: DataFrame,
+                   coverage: DataFrame | None = None) -> DataFrame:
+    """Profile rows with their counts, and coverage if ``coverage`` is given.
 
-    ``discharge_facts`` is keyed by (member_id, prm_todate_case) and joined
-    together with the window counts, so facts that depend only on the
-    discharge (such as coverage) cost no join of their own. The column
-    ``_d`` keeps the number of index rows behind each profile row.
+    ``coverage`` holds covered dates per member and calendar month; with it
+    each row also carries ``covered_in_window``, the covered dates of its
+    coverage window. The column ``_d`` keeps the number of index rows behind
+    each profile row.
     """
     profile_key = [*STAY_KEY, *READMIT_PAIR]
     # The stay's own columns are fixed by the stay key, so grouping by them
@@ -153,10 +175,10 @@ def profile_counts(index: DataFrame, snf_starts: DataFrame, rehab_starts: DataFr
     rows = (index.groupBy(*profile_key, "caseadmitid", "prm_readmit_potential_yn",
                           "prm_readmit_all_cause_yn", "ip_denom_exclusion_yn")
             .agg(F.count("*").alias("_d")))
-    facts = starts_in_risk_window(index, snf_starts, rehab_starts)
-    if discharge_facts is not None:
-        facts = facts.join(discharge_facts, ["member_id", "prm_todate_case"], "full")
-    totals = member_post_acute_totals(snf_starts, rehab_starts)
+    starts = post_acute_starts(stays)
+    discharges = index.select("member_id", "prm_todate_case").distinct()
+    facts = discharge_facts(discharges, starts, coverage)
+    totals = _totals_from_starts(starts)
     joined = (rows.join(facts, ["member_id", "prm_todate_case"], "left")
               .join(totals, "member_id", "left"))
     d = F.col("_d")
@@ -172,8 +194,7 @@ def profile_counts(index: DataFrame, snf_starts: DataFrame, rehab_starts: DataFr
         .cast("long").alias("snf_exclusion"))
 
 
-def post_acute_profile(index: DataFrame, snf_starts: DataFrame,
-                       rehab_starts: DataFrame) -> DataFrame:
+def post_acute_profile(index: DataFrame, stays: DataFrame) -> DataFrame:
     """SNF and rehab counts per index stay and readmission flag pair.
 
     The counts keep the multiplicative counting of pairing every index row
@@ -185,4 +206,4 @@ def post_acute_profile(index: DataFrame, snf_starts: DataFrame,
     - count_rehab_in_risk_window = d * r * max(S, 1)
     - snf_exclusion = d * x * max(R, 1), NULL when S = 0.
     """
-    return profile_counts(index, snf_starts, rehab_starts).select(*PROFILE_COLUMNS)
+    return profile_counts(index, stays).select(*PROFILE_COLUMNS)

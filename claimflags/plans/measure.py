@@ -4,8 +4,8 @@
 it between later stages, so the stays, index stays and flags appear once in
 the plan however many reports read them. Nothing runs until an action.
 
-The stays and index stays, which several stages read, are checkpointed
-once to the session's checkpoint folder. Every join, group and expansion is keyed by member (the code lookup
+The stays and index stays, which several stages read, are written once
+as tables under the session's checkpoint folder. Every join, group and expansion is keyed by member (the code lookup
 excepted), so members are independent: the plan scales out by member, and
 the steps that could meet a member with a very large history are written as
 map-side aggregates or equi-joins on (member, day) rather than per-member
@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from claimflags.operators import attribution, coverage, episodes, stays
-from claimflags.session import checkpoint_root
+from claimflags.session import job_folder
 from claimflags.sources.tables import MeasureInputs, bind_inputs
 from claimflags.spec import SPEC
 
@@ -32,19 +32,26 @@ class MeasurePlan:
                  materialize: bool = True):
         self.inputs = inputs if isinstance(inputs, MeasureInputs) else bind_inputs(inputs)
         self._materialize = materialize
+        self._folder: str | None = None
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        """A stage read by several later stages, checkpointed once.
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """A stage read by several later stages, written once and read back.
 
         Catalyst pushes different filters into each copy of a reused
-        subplan, so copies are not deduplicated; writing the stage to the
-        checkpoint folder computes it once and cuts the lineage, so a lost
-        executor does not replay the whole history.
+        subplan, so copies are not deduplicated. The stage is written as a
+        Parquet table in this plan's folder under the session's checkpoint
+        root (one job, unlike an eager checkpoint, which computes an
+        unpersisted stage twice); reading it back cuts the lineage, so a
+        lost executor does not replay the whole history, and later scans
+        read only the columns they need.
         """
         if not self._materialize:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint()
+        if self._folder is None:
+            self._folder = job_folder(df.sparkSession, "measure_stages")
+        path = f"{self._folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -55,7 +62,7 @@ class MeasurePlan:
     @cached_property
     def shared_stays(self) -> DataFrame:
         """The stays as every later stage reads them."""
-        return self._shared(self.stays)
+        return self._shared(self.stays, "stays")
 
     @cached_property
     def index_stays(self) -> DataFrame:
@@ -63,7 +70,7 @@ class MeasurePlan:
 
     @cached_property
     def shared_index_stays(self) -> DataFrame:
-        return self._shared(self.index_stays)
+        return self._shared(self.index_stays, "index_stays")
 
     @cached_property
     def snf_start_dates(self) -> DataFrame:
@@ -75,8 +82,7 @@ class MeasurePlan:
 
     @cached_property
     def post_acute_profile(self) -> DataFrame:
-        return episodes.post_acute_profile(self.shared_index_stays, self.snf_start_dates,
-                                           self.rehab_start_dates)
+        return episodes.post_acute_profile(self.shared_index_stays, self.shared_stays)
 
     @cached_property
     def enrollment_counts(self) -> DataFrame:
@@ -91,14 +97,13 @@ class MeasurePlan:
     def conditions(self) -> DataFrame:
         """Profile rows with their six denominator conditions.
 
-        Coverage rides along with the SNF and rehab window counts, both
-        keyed by (member, discharge date), so the measure needs no separate
-        enrollment join.
+        Coverage rides along with the SNF and rehab window counts in one
+        calendar join keyed by (member, day), so the measure needs no
+        separate enrollment join.
         """
-        coverage_counts = coverage.coverage_in_window(self.shared_index_stays,
-                                                      self.inputs.member_time)
-        counts = episodes.profile_counts(self.shared_index_stays, self.snf_start_dates,
-                                         self.rehab_start_dates, coverage_counts)
+        counts = episodes.profile_counts(
+            self.shared_index_stays, self.shared_stays,
+            coverage.covered_dates_per_month(self.inputs.member_time))
         return attribution.conditions_from_counts(counts)
 
     @cached_property
@@ -124,9 +129,9 @@ def calculate_snfrm_decorator(tables: Mapping[str, DataFrame], **_ignored) -> Da
     ``tables`` maps names to DataFrames: ``outclaims``, ``members``,
     ``member_time`` and ``exclusion_codes`` (or ``member``/``reference``).
     Returns ``sequencenumber, snfrm_numer_yn, snfrm_denom_yn`` with one row
-    per claim line. The stays and index stays are checkpointed while the
-    plan is built (they feed several stages); the rest runs at the caller's
-    first action.
+    per claim line. The stays and index stays are written under the
+    checkpoint folder while the plan is built (they feed several stages);
+    the rest runs at the caller's first action.
     """
     return MeasurePlan(tables).decorate()
 
