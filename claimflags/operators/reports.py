@@ -117,16 +117,49 @@ def stay_outcomes(flags: DataFrame) -> DataFrame:
         F.max(F.col("snfrm_numer_yn") == YES).alias("in_numerator"))
 
 
-def index_stay_rate_by_diagnosis(flags: DataFrame, stays: DataFrame) -> DataFrame:
-    """Denominator and numerator index stays per primary diagnosis, as stored."""
+def index_stay_rate_by(flags: DataFrame, stays: DataFrame, column: str) -> DataFrame:
+    """Denominator and numerator index stays per value of a stay column, as stored."""
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
-    df = _null_safe_join(outcomes, stays.select(*STAY_KEY, "icddiag1"), STAY_KEY)
-    return (df.groupBy("icddiag1")
+    df = _null_safe_join(outcomes, stays.select(*STAY_KEY, column), STAY_KEY)
+    return (df.groupBy(column)
             .agg(F.count("*").cast("long").alias("denominator_stays"),
                  F.count_if(F.col("in_numerator")).cast("long").alias("numerator_stays"))
             .withColumn("readmission_rate", rate("numerator_stays", "denominator_stays")))
 
 
+def index_stay_rate_by_diagnosis(flags: DataFrame, stays: DataFrame) -> DataFrame:
+    """Denominator and numerator index stays per primary diagnosis."""
+    return index_stay_rate_by(flags, stays, "icddiag1")
+
+
+def readmission_rate_by_index_line(flags: DataFrame, stays: DataFrame) -> DataFrame:
+    """Denominator and numerator index stays per acute service category of the index stay."""
+    return index_stay_rate_by(flags, stays, "prm_line")
+
+
+def readmission_setting_mix(flags: DataFrame, index: DataFrame, stays: DataFrame) -> DataFrame:
+    """Care setting of the stays that numerator readmission pointers name.
+
+    The pointer is trusted, so a numerator readmission can be a SNF or rehab
+    stay, or precede the index stay; this counts (index stay, readmission)
+    rows of numerator profile rows by the named stay's setting and category,
+    and how many start after the index discharge.
+    """
+    numer = flags.where(F.col("snfrm_numer_yn") == YES).select(*STAY_KEY, *READMIT_PAIR)
+    linked = index.where(F.col("readmit_todate").isNotNull()).select(
+        *STAY_KEY, *READMIT_PAIR, "readmit_fromdate", "readmit_todate")
+    rows = _null_safe_join(numer, linked, [*STAY_KEY, *READMIT_PAIR])
+    named = stays.select("member_id", F.col("prm_fromdate_case").alias("readmit_fromdate"),
+                         F.col("prm_todate_case").alias("readmit_todate"),
+                         F.col("stay_type").alias("readmit_stay_type"),
+                         F.col("prm_line").alias("readmit_prm_line"))
+    df = _null_safe_join(rows, named, ["member_id", "readmit_fromdate", "readmit_todate"])
+    after = F.coalesce(F.col("readmit_fromdate") > F.col("prm_todate_case"), F.lit(False))
+    return (df.groupBy("readmit_stay_type", "readmit_prm_line")
+            .agg(F.count("*").cast("long").alias("readmissions"),
+                 F.count_if(after).cast("long").alias("after_discharge")))
+
+
 def member_measure_summary(index: DataFrame, flags: DataFrame,
                            attribution: DataFrame) -> DataFrame:
     """Index stays, denominator/numerator stays and flagged SNF cases per member."""

@@ -39,6 +39,17 @@ def index_stay_rate_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.index_stay_rate_by_diagnosis(plan.measure_flags, plan.shared_stays)
 
 
+def readmission_rate_by_index_line(spark: SparkSession, folder: str) -> DataFrame:
+    plan = measure_plan(spark, folder)
+    return reports.readmission_rate_by_index_line(plan.measure_flags, plan.shared_stays)
+
+
+def readmission_setting_mix(spark: SparkSession, folder: str) -> DataFrame:
+    plan = measure_plan(spark, folder)
+    return reports.readmission_setting_mix(plan.measure_flags, plan.shared_index_stays,
+                                           plan.shared_stays)
+
+
 def member_measure_summary(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
     return reports.member_measure_summary(plan.index_stays, plan.measure_flags,
@@ -209,3 +220,34 @@ SELECT snfrm_denom_yn, snfrm_numer_yn, CAST(count(*) AS BIGINT) AS cases,
        CAST(max(case_end - case_start) AS INTEGER) AS max_length_days
 FROM attributed GROUP BY 1, 2
 """)
+
+READMISSION_RATE_BY_INDEX_LINE_SQL = _with(_STAY_OUTCOMES + """
+SELECT s.prm_line, CAST(count(*) AS BIGINT) AS denominator_stays,
+       CAST(count(*) FILTER (WHERE o.in_numerator) AS BIGINT) AS numerator_stays,
+       CAST(count(*) FILTER (WHERE o.in_numerator) AS DOUBLE) / count(*) AS readmission_rate
+FROM outcomes o JOIN stays s
+  ON o.member_id = s.member_id AND o.prm_fromdate_case IS NOT DISTINCT FROM s.prm_fromdate_case
+ AND o.prm_todate_case = s.prm_todate_case
+WHERE o.in_denominator
+GROUP BY s.prm_line
+""")
+
+READMISSION_SETTING_MIX_SQL = over_stages("""
+SELECT r.stay_type AS readmit_stay_type, r.prm_line AS readmit_prm_line,
+       CAST(count(*) AS BIGINT) AS readmissions,
+       CAST(count(*) FILTER (WHERE i.readmit_fromdate > i.prm_todate_case) AS BIGINT)
+           AS after_discharge
+FROM flags f
+JOIN idx i
+  ON f.member_id = i.member_id
+ AND f.prm_fromdate_case IS NOT DISTINCT FROM i.prm_fromdate_case
+ AND f.prm_todate_case = i.prm_todate_case
+ AND f.planned_readmit_thrusnf_elig_yn IS NOT DISTINCT FROM i.planned_readmit_thrusnf_elig_yn
+ AND f.plannedadmit_thrusnf_yn IS NOT DISTINCT FROM i.plannedadmit_thrusnf_yn
+JOIN stays r
+  ON r.member_id = i.member_id
+ AND r.prm_fromdate_case IS NOT DISTINCT FROM i.readmit_fromdate
+ AND r.prm_todate_case = i.readmit_todate
+WHERE f.snfrm_numer_yn = 'Y'
+GROUP BY r.stay_type, r.prm_line
+""")

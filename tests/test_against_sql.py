@@ -30,6 +30,11 @@ CASES = [
     (report_queries.readmission_rate_with_interval,
      report_queries.READMISSION_RATE_WITH_INTERVAL_SQL),
     (report_queries.member_measure_summary, report_queries.MEMBER_MEASURE_SUMMARY_SQL),
+    (report_queries.readmission_rate_by_index_line,
+     report_queries.READMISSION_RATE_BY_INDEX_LINE_SQL),
+    (report_queries.readmission_setting_mix, report_queries.READMISSION_SETTING_MIX_SQL),
+    (update_queries.claims_csv_scan, update_queries.CLAIMS_CSV_SCAN_SQL),
+    (update_queries.snfrm_incremental_refresh, update_queries.SNFRM_INCREMENTAL_REFRESH_SQL),
     (update_queries.claim_updates_merge, update_queries.CLAIM_UPDATES_MERGE_SQL),
     (update_queries.members_to_refresh, update_queries.MEMBERS_TO_REFRESH_SQL),
     (stream_queries.update_volume_by_day, stream_queries.UPDATE_VOLUME_BY_DAY_SQL),
