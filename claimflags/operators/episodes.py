@@ -177,10 +177,14 @@ def profile_counts(index: DataFrame, stays: DataFrame,
             .agg(F.count("*").alias("_d")))
     starts = post_acute_starts(stays)
     discharges = index.select("member_id", "prm_todate_case").distinct()
-    facts = discharge_facts(discharges, starts, coverage)
-    totals = _totals_from_starts(starts)
-    joined = (rows.join(facts, ["member_id", "prm_todate_case"], "left")
-              .join(totals, "member_id", "left"))
+    # The member totals join the distinct discharges (at most one per member
+    # and day) rather than the profile rows, and the rows then join on
+    # (member, discharge date): no join is keyed by member alone on a side
+    # that grows with a member's history.
+    facts = (discharges.join(_totals_from_starts(starts), "member_id", "left")
+             .join(discharge_facts(discharges, starts, coverage),
+                   ["member_id", "prm_todate_case"], "left"))
+    joined = rows.join(facts, ["member_id", "prm_todate_case"], "left")
     d = F.col("_d")
     s = F.coalesce(F.col("snf_in_window"), F.lit(0))
     r = F.coalesce(F.col("rehab_in_window"), F.lit(0))

@@ -40,21 +40,43 @@ def member_birth_dates(members: DataFrame) -> DataFrame:
                  F.count_distinct("dob").cast("int").alias("dob_values")))
 
 
-def lines_with_age(outclaims: DataFrame, members: DataFrame) -> DataFrame:
-    """Inpatient lines of members with a member row, with age at discharge."""
+def discharge_ages(outclaims: DataFrame, members: DataFrame) -> DataFrame:
+    """Age at discharge per distinct (member, discharge date) of inpatient lines.
+
+    The age rule depends only on the member and the discharge date, so it
+    is decided once per distinct pair. A member has at most one row per
+    calendar day here, so the join to the one-row-per-member birth dates
+    never meets a member holding a large share of the lines. Members
+    without a member row have no rows; a NULL discharge date is kept.
+    """
     births = member_birth_dates(members).select("member_id", "dob")
-    return (inpatient_lines(outclaims)
-            .join(births, "member_id")
+    pairs = inpatient_lines(outclaims).select("member_id", "prm_todate_case").distinct()
+    return (pairs.join(births, "member_id")
             .withColumn("age_days", age_days())
             .withColumn("meets_age", meets_age(F.col("age_days"))))
 
 
+def passing_discharges(outclaims: DataFrame, members: DataFrame) -> DataFrame:
+    """(member, discharge date) pairs meeting the age rule."""
+    return (discharge_ages(outclaims, members).where(F.col("meets_age"))
+            .select("member_id", "prm_todate_case"))
+
+
 def age_at_discharge(outclaims: DataFrame, members: DataFrame) -> DataFrame:
-    """Age at discharge of every inpatient line whose member has a row."""
-    return (lines_with_age(outclaims, members)
-            .select("sequencenumber", "member_id", "dob", "prm_todate_case",
-                    "age_days", "meets_age")
-            .distinct())
+    """Age at discharge of every inpatient line whose member has a row.
+
+    Lines take their age from their (member, discharge date) pair; the
+    join is keyed by both, NULL dates matching each other, so a member
+    with many lines is spread over its discharge dates.
+    """
+    ages = discharge_ages(outclaims, members)
+    lines = inpatient_lines(outclaims).select("sequencenumber", "member_id",
+                                              "prm_todate_case").distinct()
+    cond = ((lines["member_id"] == ages["member_id"])
+            & lines["prm_todate_case"].eqNullSafe(ages["prm_todate_case"]))
+    return lines.join(ages, cond).select(
+        lines["sequencenumber"], lines["member_id"], ages["dob"], lines["prm_todate_case"],
+        ages["age_days"], ages["meets_age"])
 
 
 def _code_set(exclusion_codes: DataFrame) -> DataFrame:
@@ -95,18 +117,23 @@ def inpatient_stays(outclaims: DataFrame, members: DataFrame,
                     exclusion_codes: DataFrame) -> DataFrame:
     """One classified line per member and admission/discharge date pair.
 
-    Candidates are inpatient lines meeting the age rule. The kept line is
-    chosen with ``max_by`` in a grouped aggregate rather than a window, so
-    a date pair holding a large share of the lines is reduced map-side
-    before the shuffle instead of landing whole in one task.
+    Candidates are inpatient lines meeting the age rule. All lines of a
+    stay share its member and discharge date, so the stay either passes the
+    rule whole or not at all: lines are reduced to stays first and the rule
+    is applied to the stays. The kept line is chosen with ``max_by`` in a
+    grouped aggregate straight over the scan, so it is reduced map-side
+    before the shuffle and a member or date pair holding a large share of
+    the lines never lands whole in one task; the age filter is then a join
+    on (member, discharge date).
     """
     payload = [c for c in CLAIM_COLUMN_NAMES if c not in STAY_KEY]
-    candidates = lines_with_age(outclaims, members).where(F.col("meets_age"))
-    kept = (candidates
+    kept = (inpatient_lines(outclaims)
             .groupBy(*STAY_KEY)
             .agg(F.max_by(F.struct(*payload), _kept_line_order()).alias("_kept"))
             .select(*STAY_KEY, *[F.col(f"_kept.{c}").alias(c) for c in payload]))
-    stays = with_diagnosis_exclusion(kept, exclusion_codes)
+    aged = kept.join(passing_discharges(outclaims, members),
+                     ["member_id", "prm_todate_case"], "left_semi").select(*kept.columns)
+    stays = with_diagnosis_exclusion(aged, exclusion_codes)
     return stays.select(
         *STAY_KEY, "sequencenumber", "caseadmitid", "dischargestatus",
         "prm_acute_transfer_to_snf_yn", "prm_plannedadmit_thrusnf_elig_yn",
@@ -121,7 +148,7 @@ def stay_admit_ties(outclaims: DataFrame, members: DataFrame) -> DataFrame:
     One row per stay where two or more distinct line keys share the stay's
     highest admission count; the lowest of them is the kept line.
     """
-    candidates = (lines_with_age(outclaims, members).where(F.col("meets_age"))
+    candidates = (inpatient_lines(outclaims)
                   .select(*STAY_KEY, "prm_admits", "sequencenumber").distinct())
     per_admits = (candidates.groupBy(*STAY_KEY, "prm_admits")
                   .agg(F.count("*").alias("tied_lines"),
@@ -130,6 +157,9 @@ def stay_admit_ties(outclaims: DataFrame, members: DataFrame) -> DataFrame:
            .agg(F.max_by(F.struct("tied_lines", "chosen_sequencenumber"),
                          F.struct(F.col("prm_admits").isNotNull(), F.col("prm_admits")))
                 .alias("_top")))
-    return (top.select(*STAY_KEY, F.col("_top.tied_lines").alias("tied_lines"),
+    ties = (top.select(*STAY_KEY, F.col("_top.tied_lines").alias("tied_lines"),
                        F.col("_top.chosen_sequencenumber").alias("chosen_sequencenumber"))
             .where(F.col("tied_lines") >= 2))
+    # The age rule holds for a whole stay or for none of its lines.
+    return ties.join(passing_discharges(outclaims, members),
+                     ["member_id", "prm_todate_case"], "left_semi").select(*ties.columns)
