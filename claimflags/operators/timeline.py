@@ -125,3 +125,77 @@ def care_episodes(stays: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("episode_stays"))
     return rows.join(episodes, ["member_id", "_episode"]).select(
         *STAY_KEY, "episode_start", "episode_end", "episode_stays")
+
+
+def _day_span(stays: DataFrame) -> tuple | None:
+    """Earliest date and number of days covered by both date columns."""
+    row = stays.agg(
+        F.min(F.least("prm_fromdate_case", "prm_todate_case")).alias("lo"),
+        F.max(F.greatest("prm_fromdate_case", "prm_todate_case")).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return row["lo"], (row["hi"] - row["lo"]).days + 1
+
+
+def overlapping_stay_counts(stays: DataFrame) -> DataFrame:
+    """For each stay, how many other stays of the member overlap its dates.
+
+    Stays a and b overlap when a.from <= b.to and b.from <= a.to (sharing one
+    day counts). Only stays with both dates are counted. A stay admitted
+    after its discharge is taken as recorded: the same rule decides what it
+    overlaps, and it does not overlap itself.
+
+    Counting b with b.from <= a.to and b.to >= a.from for every a is a
+    two-dimensional dominance count; it is done exactly without pairing a
+    member's stays. Days are numbered from the earliest date. The prefix
+    b.from <= a.to is split into dyadic blocks of admission days (at most one
+    block per bit of a.to + 1), and every stay b is filed under the block
+    holding its admission day at each level. Within one (member, level,
+    block) a window running over discharge days in falling order gives, at
+    each query day y, the number of filed stays with discharge on or after y.
+    Stays are first reduced to counts per (member, level, block, discharge
+    day) and queries to distinct (member, level, block, admission day), so
+    every window holds at most two rows per day of the date range, however
+    many stays one member has. Each stay gathers one count per set bit and
+    the sum, less the stay itself when its own dates overlap, is the answer.
+    """
+    rows = (stays.where(F.col("prm_fromdate_case").isNotNull()
+                        & F.col("prm_todate_case").isNotNull())
+            .select(*STAY_KEY, "stay_type"))
+    span = _day_span(rows)
+    if span is None:
+        return rows.withColumn("overlaps", F.lit(0).cast("long"))
+    first_day, days = span
+    levels = F.explode(F.sequence(F.lit(0), F.lit(max(days.bit_length() - 1, 0))))
+    numbered = rows.select(
+        *STAY_KEY, "stay_type",
+        F.datediff("prm_fromdate_case", F.lit(first_day)).alias("_from"),
+        F.datediff("prm_todate_case", F.lit(first_day)).alias("_to"))
+
+    filed = (numbered.select("member_id", "_from", "_to", levels.alias("_level"))
+             .groupBy("member_id", "_level", F.expr("shiftright(_from, _level)").alias("_block"),
+                      F.col("_to").alias("_day"))
+             .agg(F.count("*").alias("_n")))
+
+    asked = (numbered.select(*STAY_KEY, "stay_type", "_from", (F.col("_to") + 1).alias("_end"),
+                             levels.alias("_level"))
+             .where(F.expr("shiftright(_end, _level) & 1") == 1)
+             .select(*STAY_KEY, "stay_type", "_level",
+                     (F.expr("shiftright(_end, _level)") - 1).alias("_block"),
+                     F.col("_from").alias("_day")))
+
+    block = ["member_id", "_level", "_block"]
+    events = (filed.withColumn("_query", F.lit(False))
+              .unionByName(asked.select(*block, "_day").distinct()
+                           .withColumn("_n", F.lit(0).cast("long"))
+                           .withColumn("_query", F.lit(True))))
+    later_first = (Window.partitionBy(*block)
+                   .orderBy(F.col("_day").desc(), F.col("_query").asc())
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    answers = (events.withColumn("_count", F.sum("_n").over(later_first))
+               .where(F.col("_query")).select(*block, "_day", "_count"))
+
+    self_overlap = (F.col("prm_fromdate_case") <= F.col("prm_todate_case")).cast("long")
+    return (asked.join(answers, [*block, "_day"])
+            .groupBy(*STAY_KEY, "stay_type").agg(F.sum("_count").alias("_total"))
+            .select(*STAY_KEY, "stay_type", (F.col("_total") - self_overlap).alias("overlaps")))

@@ -26,6 +26,10 @@ def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.care_episodes(measure_plan(spark, folder).stays)
 
 
+def overlapping_stay_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.overlapping_stay_counts(measure_plan(spark, folder).shared_stays)
+
+
 def readmission_chains(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
     return chains.readmission_chains(plan.shared_stays, plan.shared_index_stays)
@@ -92,3 +96,18 @@ SELECT member_id, prm_fromdate_case, prm_todate_case,
        CAST(count(*) OVER (PARTITION BY member_id, episode) AS BIGINT) AS episode_stays
 FROM numbered
 """).replace("\n)\n\n, ordered AS", "\n),\nordered AS")
+
+# Overlapping stays as a plain per-member self join.
+OVERLAPPING_STAY_COUNTS_SQL = over_stages("""
+, dated AS (
+    SELECT member_id, prm_fromdate_case, prm_todate_case, stay_type FROM stays
+    WHERE prm_fromdate_case IS NOT NULL AND prm_todate_case IS NOT NULL
+)
+SELECT a.member_id, a.prm_fromdate_case, a.prm_todate_case, a.stay_type,
+       CAST(count(b.member_id) AS BIGINT) AS overlaps
+FROM dated a LEFT JOIN dated b
+  ON a.member_id = b.member_id
+ AND NOT (a.prm_fromdate_case = b.prm_fromdate_case AND a.prm_todate_case = b.prm_todate_case)
+ AND a.prm_fromdate_case <= b.prm_todate_case AND b.prm_fromdate_case <= a.prm_todate_case
+GROUP BY a.member_id, a.prm_fromdate_case, a.prm_todate_case, a.stay_type
+""")

@@ -26,6 +26,7 @@ CASES = [
     (quality_queries.duplicate_claim_lines, quality_queries.DUPLICATE_CLAIM_LINES_SQL),
     (history_queries.care_episodes, history_queries.CARE_EPISODES_SQL),
     (history_queries.stay_gaps, history_queries.STAY_GAPS_SQL),
+    (history_queries.overlapping_stay_counts, history_queries.OVERLAPPING_STAY_COUNTS_SQL),
     (history_queries.enrollment_spans, history_queries.ENROLLMENT_SPANS_SQL),
     (report_queries.readmission_rate_with_interval,
      report_queries.READMISSION_RATE_WITH_INTERVAL_SQL),

@@ -1,4 +1,4 @@
-"""Readmission chains and care episodes against brute force on made-up stays."""
+"""Readmission chains, care episodes and overlaps against brute force on made-up stays."""
 
 import datetime as dt
 import random
@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from claimflags.operators.chains import readmission_chains
-from claimflags.operators.timeline import care_episodes, stay_gaps
+from claimflags.operators.timeline import care_episodes, overlapping_stay_counts, stay_gaps
 
 D = dt.date
 STAYS = ("member_id string, prm_fromdate_case date, prm_todate_case date, caseadmitid string, "
@@ -88,3 +88,59 @@ def test_readmission_chains_match_breadth_first_search(spark):
             frontier = nxt
         reach = [d for n, d in seen.items() if n != me]
         assert got[me] == (len(reach), max(reach) if reach else 0), me
+
+
+def _brute_overlaps(rows):
+    dated = [r for r in rows if r[1] is not None and r[2] is not None]
+    return {(a[0], a[1], a[2]): sum(
+        1 for b in dated
+        if b[0] == a[0] and (b[1], b[2]) != (a[1], a[2]) and a[1] <= b[2] and b[1] <= a[2])
+        for a in dated}
+
+
+def test_overlapping_stay_counts_match_all_pairs(spark):
+    rows = _random_stays(seed=7, members=5, per_member=60)
+    # A member with one stay, and stays with a missing date, which are not counted.
+    rows += [("M9", D(2018, 3, 1), D(2018, 3, 4), "C1", None, "Y", "N", "SNF"),
+             ("M0", None, D(2018, 2, 1), "C2", None, "Y", "N", "IP_Acute"),
+             ("M0", D(2018, 2, 1), None, "C3", None, "Y", "N", "IP_Acute")]
+    got = {(r[0], r[1], r[2]): r[4]
+           for r in overlapping_stay_counts(spark.createDataFrame(rows, STAYS)).collect()}
+    assert got == _brute_overlaps(rows)
+
+
+def test_overlaps_touching_swapped_and_wide_ranges(spark):
+    rows = [
+        # Touching on one day counts both ways.
+        ("A", D(2019, 1, 1), D(2019, 1, 5), "C1", None, "Y", "N", "IP_Acute"),
+        ("A", D(2019, 1, 5), D(2019, 1, 9), "C2", None, "Y", "N", "SNF"),
+        ("A", D(2019, 1, 10), D(2019, 1, 10), "C3", None, "Y", "N", "SNF"),
+        # Admission after discharge: overlaps by the same rule, never itself.
+        ("A", D(2019, 1, 8), D(2019, 1, 2), "C4", None, "Y", "N", "IP_Acute"),
+        ("A", D(2019, 1, 4), D(2019, 1, 3), "C5", None, "Y", "N", "IP_Acute"),
+        # Dates decades apart exercise many levels.
+        ("B", D(1901, 6, 1), D(2030, 1, 1), "C6", None, "Y", "N", "IP_Acute"),
+        ("B", D(1950, 1, 1), D(1950, 1, 1), "C7", None, "Y", "N", "IP_Acute"),
+        ("B", D(2030, 1, 1), D(2030, 1, 1), "C8", None, "Y", "N", "IP_Acute"),
+        ("B", D(2030, 1, 2), D(2030, 1, 2), "C9", None, "Y", "N", "IP_Acute"),
+    ]
+    got = {(r[0], r[1], r[2]): r[4]
+           for r in overlapping_stay_counts(spark.createDataFrame(rows, STAYS)).collect()}
+    assert got == _brute_overlaps(rows)
+    assert got[("A", D(2019, 1, 1), D(2019, 1, 5))] == 2
+    assert got[("B", D(1901, 6, 1), D(2030, 1, 1))] == 2
+
+
+def test_overlaps_of_one_pooled_member(spark):
+    # Many stays of one member on a short date range.
+    rows = _random_stays(seed=11, members=1, per_member=400)
+    got = overlapping_stay_counts(spark.createDataFrame(rows, STAYS))
+    assert {(r[0], r[1], r[2]): r[4] for r in got.collect()} == _brute_overlaps(rows)
+    assert got.schema.simpleString() == (
+        "struct<member_id:string,prm_fromdate_case:date,prm_todate_case:date,"
+        "stay_type:string,overlaps:bigint>")
+
+
+def test_overlaps_of_no_dated_stays(spark):
+    rows = [("A", None, D(2019, 1, 5), "C1", None, "Y", "N", "IP_Acute")]
+    assert overlapping_stay_counts(spark.createDataFrame(rows, STAYS)).count() == 0
