@@ -21,15 +21,20 @@ WILSON_Z = 1.959964
 AGE_BANDS = [(85, "85+"), (80, "80-84"), (75, "75-79"), (70, "70-74"), (65, "65-69")]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"):
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping the left keys.
+
+    The right side's key columns are renamed before the join, so joining
+    two frames derived from the same stage stays unambiguous.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
     cond = None
     for k in keys:
-        term = left[k].eqNullSafe(right[k])
+        term = F.col(k).eqNullSafe(F.col(f"_right_{k}"))
         cond = term if cond is None else cond & term
-    joined = left.join(right, cond, how)
-    for k in keys:
-        joined = joined.drop(right[k])
-    return joined
+    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def _case_counts(df: DataFrame, *group: str | F.Column) -> DataFrame:
@@ -53,7 +58,7 @@ def case_spans(cases: DataFrame) -> DataFrame:
 
 def attributed_with_start(attribution: DataFrame, cases: DataFrame) -> DataFrame:
     """Attribution rows with their case's start date (case ids compared null-safely)."""
-    return _null_safe_join(attribution, case_spans(cases), ["member_id", "caseadmitid"], "left")
+    return null_safe_join(attribution, case_spans(cases), ["member_id", "caseadmitid"], "left")
 
 
 def _rates_by(df: DataFrame, key: F.Column, name: str) -> DataFrame:
@@ -120,7 +125,7 @@ def stay_outcomes(flags: DataFrame) -> DataFrame:
 def index_stay_rate_by(flags: DataFrame, stays: DataFrame, column: str) -> DataFrame:
     """Denominator and numerator index stays per value of a stay column, as stored."""
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
-    df = _null_safe_join(outcomes, stays.select(*STAY_KEY, column), STAY_KEY)
+    df = null_safe_join(outcomes, stays.select(*STAY_KEY, column), STAY_KEY)
     return (df.groupBy(column)
             .agg(F.count("*").cast("long").alias("denominator_stays"),
                  F.count_if(F.col("in_numerator")).cast("long").alias("numerator_stays"))
@@ -148,12 +153,12 @@ def readmission_setting_mix(flags: DataFrame, index: DataFrame, stays: DataFrame
     numer = flags.where(F.col("snfrm_numer_yn") == YES).select(*STAY_KEY, *READMIT_PAIR)
     linked = index.where(F.col("readmit_todate").isNotNull()).select(
         *STAY_KEY, *READMIT_PAIR, "readmit_fromdate", "readmit_todate")
-    rows = _null_safe_join(numer, linked, [*STAY_KEY, *READMIT_PAIR])
+    rows = null_safe_join(numer, linked, [*STAY_KEY, *READMIT_PAIR])
     named = stays.select("member_id", F.col("prm_fromdate_case").alias("readmit_fromdate"),
                          F.col("prm_todate_case").alias("readmit_todate"),
                          F.col("stay_type").alias("readmit_stay_type"),
                          F.col("prm_line").alias("readmit_prm_line"))
-    df = _null_safe_join(rows, named, ["member_id", "readmit_fromdate", "readmit_todate"])
+    df = null_safe_join(rows, named, ["member_id", "readmit_fromdate", "readmit_todate"])
     after = F.coalesce(F.col("readmit_fromdate") > F.col("prm_todate_case"), F.lit(False))
     return (df.groupBy("readmit_stay_type", "readmit_prm_line")
             .agg(F.count("*").cast("long").alias("readmissions"),
@@ -205,7 +210,7 @@ def days_to_readmission(flags: DataFrame, index: DataFrame) -> DataFrame:
     numer = flags.where(F.col("snfrm_numer_yn") == YES).select(*STAY_KEY, *READMIT_PAIR)
     linked = index.where(F.col("readmit_fromdate").isNotNull()).select(
         *STAY_KEY, *READMIT_PAIR, "readmit_fromdate")
-    df = _null_safe_join(numer, linked, [*STAY_KEY, *READMIT_PAIR])
+    df = null_safe_join(numer, linked, [*STAY_KEY, *READMIT_PAIR])
     return (df.groupBy(F.datediff("readmit_fromdate", "prm_todate_case").alias("days"))
             .agg(F.count("*").cast("long").alias("readmissions")))
 
@@ -232,7 +237,7 @@ def risk_standardized_readmission_ratio(flags: DataFrame, stays: DataFrame,
     risk-standardised rate is that ratio times the overall rate.
     """
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
-    df = (_null_safe_join(outcomes, stays.select(*STAY_KEY, "icddiag1", "prm_line"), STAY_KEY)
+    df = (null_safe_join(outcomes, stays.select(*STAY_KEY, "icddiag1", "prm_line"), STAY_KEY)
           .join(births.select("member_id", "dob"), "member_id", "left")
           .withColumn("_age", F.floor(F.datediff("prm_todate_case", "dob") / F.lit(365.25)))
           .withColumn("_cell_age", age_band(F.col("_age")))

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflags.operators.reports import stay_outcomes
+from claimflags.operators.reports import null_safe_join, stay_outcomes
 from claimflags.session import checkpoint_root
 
 STAY_KEY = ["member_id", "prm_fromdate_case", "prm_todate_case"]
@@ -43,13 +43,7 @@ def prior_stay_counts(stays: DataFrame, days: int = PRIOR_DAYS) -> DataFrame:
 def model_frame(flags: DataFrame, stays: DataFrame, births: DataFrame) -> DataFrame:
     """One row per denominator index stay with features, label and discharge year."""
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
-    cond = None
-    for k in STAY_KEY:
-        term = outcomes[k].eqNullSafe(stays[k])
-        cond = term if cond is None else cond & term
-    df = outcomes.join(stays.select(*STAY_KEY, "prm_line", "icddiag1"), cond)
-    for k in STAY_KEY:
-        df = df.drop(stays[k])
+    df = null_safe_join(outcomes, stays.select(*STAY_KEY, "prm_line", "icddiag1"), STAY_KEY)
     df = (df.join(births.select("member_id", "dob"), "member_id", "left")
           .join(prior_stay_counts(stays), ["member_id", "prm_todate_case"], "left"))
     return df.select(

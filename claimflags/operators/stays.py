@@ -69,14 +69,15 @@ def age_at_discharge(outclaims: DataFrame, members: DataFrame) -> DataFrame:
     join is keyed by both, NULL dates matching each other, so a member
     with many lines is spread over its discharge dates.
     """
-    ages = discharge_ages(outclaims, members)
+    ages = discharge_ages(outclaims, members).select(
+        F.col("member_id").alias("_age_member"), F.col("prm_todate_case").alias("_age_todate"),
+        "dob", "age_days", "meets_age")
     lines = inpatient_lines(outclaims).select("sequencenumber", "member_id",
                                               "prm_todate_case").distinct()
-    cond = ((lines["member_id"] == ages["member_id"])
-            & lines["prm_todate_case"].eqNullSafe(ages["prm_todate_case"]))
+    cond = ((F.col("member_id") == F.col("_age_member"))
+            & F.col("prm_todate_case").eqNullSafe(F.col("_age_todate")))
     return lines.join(ages, cond).select(
-        lines["sequencenumber"], lines["member_id"], ages["dob"], lines["prm_todate_case"],
-        ages["age_days"], ages["meets_age"])
+        "sequencenumber", "member_id", "dob", "prm_todate_case", "age_days", "meets_age")
 
 
 def _code_set(exclusion_codes: DataFrame) -> DataFrame:

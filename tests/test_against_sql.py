@@ -5,8 +5,8 @@ import collections
 import duckdb
 import pytest
 
-from claimflags.plans import (history_queries, measure_queries, measure_sql, quality_queries,
-                              report_queries, stream_queries, update_queries)
+from claimflags.plans import (estimate_queries, history_queries, measure_queries, measure_sql,
+                              quality_queries, report_queries, stream_queries, update_queries)
 
 TABLES = ["outclaims", "members", "member_time", "exclusion_codes", "claim_updates",
           "claims_csv"]
@@ -34,6 +34,15 @@ CASES = [
     (report_queries.readmission_rate_by_index_line,
      report_queries.READMISSION_RATE_BY_INDEX_LINE_SQL),
     (report_queries.readmission_setting_mix, report_queries.READMISSION_SETTING_MIX_SQL),
+    (report_queries.snf_readmission_rate, report_queries.SNF_READMISSION_RATE_SQL),
+    (report_queries.readmission_rate_by_month, report_queries.READMISSION_RATE_BY_MONTH_SQL),
+    (report_queries.readmission_rate_by_year, report_queries.READMISSION_RATE_BY_YEAR_SQL),
+    (report_queries.readmission_rate_by_age_band, report_queries.READMISSION_RATE_BY_AGE_BAND_SQL),
+    (report_queries.index_stay_rate_by_diagnosis,
+     report_queries.INDEX_STAY_RATE_BY_DIAGNOSIS_SQL),
+    (report_queries.unattributed_index_stays, report_queries.UNATTRIBUTED_INDEX_STAYS_SQL),
+    (report_queries.days_to_readmission, report_queries.DAYS_TO_READMISSION_SQL),
+    (report_queries.snf_length_of_stay, report_queries.SNF_LENGTH_OF_STAY_SQL),
     (update_queries.claims_csv_scan, update_queries.CLAIMS_CSV_SCAN_SQL),
     (update_queries.snfrm_incremental_refresh, update_queries.SNFRM_INCREMENTAL_REFRESH_SQL),
     (update_queries.claim_updates_merge, update_queries.CLAIM_UPDATES_MERGE_SQL),
@@ -58,3 +67,31 @@ def _rows(rows):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, small_folder, duck, query, sql):
     assert _rows(query(spark, small_folder).collect()) == _rows(duck.sql(sql).fetchall())
+
+
+def test_risk_standardized_ratio_balances_observed_and_expected(spark, small_folder, duck):
+    """Indirect standardisation: expected readmissions sum to the observed ones."""
+    rows = report_queries.risk_standardized_readmission_ratio(spark, small_folder).collect()
+    stays, numer = duck.execute(measure_sql.over_stages("""
+        , outcomes AS (
+            SELECT member_id, prm_fromdate_case, prm_todate_case,
+                   bool_or(snfrm_numer_yn = 'Y') AS numer
+            FROM flags GROUP BY 1, 2, 3 HAVING bool_or(snfrm_denom_yn = 'Y'))
+        SELECT count(*), count(*) FILTER (WHERE numer) FROM outcomes""")).fetchone()
+    assert sum(r["stays"] for r in rows) == stays
+    assert sum(r["observed"] for r in rows) == pytest.approx(numer)
+    assert sum(r["expected"] for r in rows) == pytest.approx(numer)
+    overall = numer / stays
+    for r in rows:
+        if r["oe_ratio"] is not None:
+            assert r["oe_ratio"] == pytest.approx(r["observed"] / r["expected"])
+            assert r["risk_standardized_rate"] == pytest.approx(r["oe_ratio"] * overall)
+
+
+def test_risk_model_scores_each_later_stay_once(spark, small_folder):
+    scored = estimate_queries.readmission_risk_model(spark, small_folder).collect()
+    keys = [(r["member_id"], r["prm_fromdate_case"], r["prm_todate_case"]) for r in scored]
+    assert len(keys) == len(set(keys))
+    assert all(0.0 <= r["risk_score"] <= 1.0 for r in scored)
+    assert all(r["prm_todate_case"].year == 2019 for r in scored if r["prm_todate_case"])
+
