@@ -169,14 +169,16 @@ def decorate_lines(outclaims: DataFrame, attribution: DataFrame,
                    columns: list[str] | None = None) -> DataFrame:
     """Attach the case flags to every claim line; others get 'N' and 'N'.
 
-    Lines with a NULL case id cannot match and are passed through without
-    joining, so a member with very many such lines never forms a hot join
-    key. Row count equals the input's.
+    Lines with a NULL case id or member cannot match and are passed through
+    without joining, so a member with very many such lines, or the many
+    lines naming no member, never form a hot join key. Row count equals the
+    input's.
     """
     keep = columns or ["sequencenumber"]
     flagged_cols = [*keep, "snfrm_numer_yn", "snfrm_denom_yn"]
-    with_case = outclaims.where(F.col("caseadmitid").isNotNull())
-    without_case = outclaims.where(F.col("caseadmitid").isNull())
+    joinable = F.col("caseadmitid").isNotNull() & F.col("member_id").isNotNull()
+    with_case = outclaims.where(joinable)
+    without_case = outclaims.where(~joinable)
     joined = (with_case.join(attribution, ["member_id", "caseadmitid"], "left")
               .select(*keep,
                       F.coalesce("snfrm_numer_yn", F.lit(NO)).alias("snfrm_numer_yn"),

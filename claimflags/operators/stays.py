@@ -128,7 +128,9 @@ def inpatient_stays(outclaims: DataFrame, members: DataFrame,
     on (member, discharge date).
     """
     payload = [c for c in CLAIM_COLUMN_NAMES if c not in STAY_KEY]
-    kept = (inpatient_lines(outclaims)
+    # Lines without a member never pass the age rule; dropping them before
+    # the aggregate keeps them out of the shuffle.
+    kept = (inpatient_lines(outclaims).where(F.col("member_id").isNotNull())
             .groupBy(*STAY_KEY)
             .agg(F.max_by(F.struct(*payload), _kept_line_order()).alias("_kept"))
             .select(*STAY_KEY, *[F.col(f"_kept.{c}").alias(c) for c in payload]))
@@ -149,7 +151,7 @@ def stay_admit_ties(outclaims: DataFrame, members: DataFrame) -> DataFrame:
     One row per stay where two or more distinct line keys share the stay's
     highest admission count; the lowest of them is the kept line.
     """
-    candidates = (inpatient_lines(outclaims)
+    candidates = (inpatient_lines(outclaims).where(F.col("member_id").isNotNull())
                   .select(*STAY_KEY, "prm_admits", "sequencenumber").distinct())
     per_admits = (candidates.groupBy(*STAY_KEY, "prm_admits")
                   .agg(F.count("*").alias("tied_lines"),

@@ -104,3 +104,43 @@ def test_flag_reconciliation_reports_every_difference(spark):
         (4, "snfrm_denom_yn", "Y", None), (4, "snfrm_numer_yn", "N", None),
         (5, "snfrm_denom_yn", None, "N"), (5, "snfrm_numer_yn", None, "N"),
     ]
+
+
+def _memberless_case():
+    """Made-up claims and updates that add, move and delete lines naming no member."""
+    claims = golden_claims() + [
+        snf_line(200, None, D(2018, 1, 15), D(2018, 1, 25), case="orphan"),
+        snf_line(201, None, D(2018, 2, 15), D(2018, 2, 25), case="orphan"),
+    ]
+    ups = [
+        _update(1, T(2019, 1, 1), "add",
+                snf_line(300, None, D(2018, 1, 16), D(2018, 1, 20), case="snf_stay")),
+        _update(2, T(2019, 1, 2), "replace",
+                snf_line(2, None, D(2018, 1, 15), D(2018, 1, 25))),
+        _void(3, T(2019, 1, 3), 200),
+    ]
+    return claims, ups
+
+
+def test_refreshes_replace_lines_without_a_member(spark):
+    rows, up_rows = _memberless_case()
+    inputs = bind_inputs(tables(spark, rows))
+    claims = inputs.outclaims
+    ups = spark.createDataFrame(up_rows, CLAIM_UPDATES_SCHEMA)
+    merged = updates.merge_claim_updates(claims, ups)
+    full = sorted(map(tuple, MeasurePlan(inputs.replace(outclaims=merged)).decorate().collect()))
+    seqs = {r[0] for r in full}
+    assert seqs == {r[0] for r in rows} - {200} | {300}
+
+    previous = MeasurePlan(inputs).decorate().distinct()
+    refreshed = updates.refresh_flags(previous, merged, inputs,
+                                      updates.members_to_refresh(claims, ups))
+    assert sorted(map(tuple, refreshed.collect())) == full
+
+    src = tempfile.mkdtemp(prefix="run-feed-")
+    for i, row in enumerate(up_rows):
+        spark.createDataFrame([row], CLAIM_UPDATES_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(src, f"part{i:02d}"))
+    streamed = updates_stream.snfrm_stream_flags(
+        spark, inputs, os.path.join(src, "part*"), tempfile.mkdtemp(prefix="run-stream-"))
+    assert sorted(map(tuple, streamed.collect())) == full
