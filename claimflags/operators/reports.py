@@ -37,6 +37,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
 
 
+def discharge_birth_dates(stays: DataFrame, births: DataFrame) -> DataFrame:
+    """Birth date per distinct dated (member, discharge date) of ``stays``.
+
+    A member has at most one row per calendar day here, so the member-keyed
+    lookup never meets a member holding a large share of the stays; stays
+    join the result on (member, discharge date). Undated discharges have no
+    row, and their age is NULL either way.
+    """
+    pairs = (stays.where(F.col("prm_todate_case").isNotNull())
+             .select("member_id", "prm_todate_case").distinct())
+    return pairs.join(births.select("member_id", "dob"), "member_id", "left")
+
+
 def _case_counts(df: DataFrame, *group: str | F.Column) -> DataFrame:
     return (df.groupBy(*group)
             .agg(F.count_if(F.col("snfrm_denom_yn") == YES).cast("long").alias("denominator_cases"),
@@ -237,8 +250,8 @@ def risk_standardized_readmission_ratio(flags: DataFrame, stays: DataFrame,
     risk-standardised rate is that ratio times the overall rate.
     """
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
-    df = (null_safe_join(outcomes, stays.select(*STAY_KEY, "icddiag1", "prm_line"), STAY_KEY)
-          .join(births.select("member_id", "dob"), "member_id", "left")
+    df = null_safe_join(outcomes, stays.select(*STAY_KEY, "icddiag1", "prm_line"), STAY_KEY)
+    df = (df.join(discharge_birth_dates(df, births), ["member_id", "prm_todate_case"], "left")
           .withColumn("_age", F.floor(F.datediff("prm_todate_case", "dob") / F.lit(365.25)))
           .withColumn("_cell_age", age_band(F.col("_age")))
           .withColumn("_cell_dx", F.coalesce(F.upper(F.substring("icddiag1", 1, 1)), F.lit("?")))

@@ -44,8 +44,11 @@ def model_frame(flags: DataFrame, stays: DataFrame, births: DataFrame) -> DataFr
     """One row per denominator index stay with features, label and discharge year."""
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
     df = null_safe_join(outcomes, stays.select(*STAY_KEY, "prm_line", "icddiag1"), STAY_KEY)
-    df = (df.join(births.select("member_id", "dob"), "member_id", "left")
-          .join(prior_stay_counts(stays), ["member_id", "prm_todate_case"], "left"))
+    # Birth dates ride on the per-(member, discharge date) prior counts, so
+    # the member-keyed lookup meets at most one row per member and day.
+    per_discharge = prior_stay_counts(stays).join(births.select("member_id", "dob"),
+                                                  "member_id", "left")
+    df = df.join(per_discharge, ["member_id", "prm_todate_case"], "left")
     return df.select(
         *STAY_KEY,
         F.year("prm_todate_case").alias("discharge_year"),
