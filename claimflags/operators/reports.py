@@ -256,13 +256,19 @@ def risk_standardized_readmission_ratio(flags: DataFrame, stays: DataFrame,
           .withColumn("_cell_age", age_band(F.col("_age")))
           .withColumn("_cell_dx", F.coalesce(F.upper(F.substring("icddiag1", 1, 1)), F.lit("?")))
           .withColumn("_y", F.col("in_numerator").cast("double")))
-    cells = df.groupBy("_cell_age", "_cell_dx").agg(F.avg("_y").alias("_expected"))
-    overall = df.agg(F.avg("_y").alias("_overall")).withColumn("_one", F.lit(1))
-    scored = df.join(cells, ["_cell_age", "_cell_dx"])
-    groups = scored.groupBy(F.col("prm_line").alias("group_id")).agg(
-        F.count("*").cast("long").alias("stays"),
-        F.sum("_y").alias("observed"),
-        F.sum("_expected").alias("expected"))
+    # Stays are reduced to counts per (group, cell) map-side first; the cell
+    # rates and the group sums are then computed over that small table, so
+    # no stay-level row is joined and a common cell is never a hot key.
+    cell = ["_cell_age", "_cell_dx"]
+    per_cell = df.groupBy(F.col("prm_line").alias("group_id"), *cell).agg(
+        F.count("*").alias("_n"), F.sum("_y").alias("_obs"))
+    cells = per_cell.groupBy(*cell).agg((F.sum("_obs") / F.sum("_n")).alias("_expected"))
+    overall = (per_cell.agg((F.sum("_obs") / F.sum("_n")).alias("_overall"))
+               .withColumn("_one", F.lit(1)))
+    groups = per_cell.join(cells, cell).groupBy("group_id").agg(
+        F.sum("_n").cast("long").alias("stays"),
+        F.sum("_obs").alias("observed"),
+        F.sum(F.col("_n") * F.col("_expected")).alias("expected"))
     ratio = F.when(F.col("expected") > 0, F.col("observed") / F.col("expected"))
     # The overall rate is one row, so broadcasting it is bounded.
     return (groups.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left")
