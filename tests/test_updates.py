@@ -144,3 +144,27 @@ def test_refreshes_replace_lines_without_a_member(spark):
     streamed = updates_stream.snfrm_stream_flags(
         spark, inputs, os.path.join(src, "part*"), tempfile.mkdtemp(prefix="run-stream-"))
     assert sorted(map(tuple, streamed.collect())) == full
+
+
+def test_flag_stream_keeps_the_newest_update_across_batches(spark):
+    # Made-up updates: the newer correction arrives first, an older one in a later batch.
+    newer = snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="20")
+    older = snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="02")
+    first = [_update(1, T(2019, 2, 1), "replace", newer)]
+    later = [_update(2, T(2019, 1, 1), "replace", older)]
+    inputs = bind_inputs(tables(spark, golden_claims()))
+    ups = spark.createDataFrame(first + later, CLAIM_UPDATES_SCHEMA)
+    merged = updates.merge_claim_updates(inputs.outclaims, ups)
+    full = sorted(map(tuple, MeasurePlan(inputs.replace(outclaims=merged)).decorate().collect()))
+
+    src, out = tempfile.mkdtemp(prefix="run-feed-"), tempfile.mkdtemp(prefix="run-stream-")
+    glob = os.path.join(src, "part*")
+    for i, rows in enumerate([first, later]):
+        spark.createDataFrame(rows, CLAIM_UPDATES_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(src, f"part{i:02d}"))
+        flags = updates_stream.snfrm_stream_flags(spark, inputs, glob, out)
+    assert sorted(map(tuple, flags.collect())) == full
+    # Status 20 on the SNF line excludes it, so the older status would change the flags.
+    stale = updates.merge_claim_updates(inputs.outclaims, spark.createDataFrame(
+        later, CLAIM_UPDATES_SCHEMA))
+    assert sorted(map(tuple, MeasurePlan(inputs.replace(outclaims=stale)).decorate().collect())) != full
