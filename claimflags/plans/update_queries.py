@@ -62,7 +62,7 @@ def snfrm_incremental_refresh(spark: SparkSession, folder: str,
     affected = materialize(spark, f"{out}/affected_members",
                            lambda: updates.members_to_refresh(inputs.outclaims, ups))
     return materialize(spark, f"{out}/flags_after", lambda: updates.refresh_flags(
-        previous, merged, inputs, affected))
+        previous, merged, inputs, affected, ups))
 
 
 def snfrm_decorated_claims(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

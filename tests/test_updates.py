@@ -64,7 +64,7 @@ def test_incremental_refresh_matches_full_recompute(spark):
     inputs = bind_inputs(tables(spark, golden_claims()))
     previous = MeasurePlan(inputs).decorate().distinct()
     affected = updates.members_to_refresh(claims, ups)
-    refreshed = updates.refresh_flags(previous, merged, inputs, affected)
+    refreshed = updates.refresh_flags(previous, merged, inputs, affected, ups)
     full = MeasurePlan(inputs.replace(outclaims=merged)).decorate()
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
     changed = {r.sequencenumber for r in updates.flag_changes(previous, full).collect()}
@@ -134,7 +134,7 @@ def test_refreshes_replace_lines_without_a_member(spark):
 
     previous = MeasurePlan(inputs).decorate().distinct()
     refreshed = updates.refresh_flags(previous, merged, inputs,
-                                      updates.members_to_refresh(claims, ups))
+                                      updates.members_to_refresh(claims, ups), ups)
     assert sorted(map(tuple, refreshed.collect())) == full
 
     src = tempfile.mkdtemp(prefix="run-feed-")
