@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimflags.llm.decontamination import find_leaks
 from claimflags.llm.exact_dedup import exact_duplicates
 from claimflags.llm.line_dedup import drop_shared_lines
+from claimflags.llm.near_duplicates import near_duplicates
 from claimflags.llm.quality_classifier import score_quality, train_quality_model
 from claimflags.llm.sharding import shard_documents
 from claimflags.llm.source_mixing import mix_sources
@@ -42,6 +43,11 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return drop_shared_lines(read_table(spark, folder, "documents")).drop("text")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 80% or more."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the benchmark items found in each document."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
