@@ -10,6 +10,7 @@ from claimflags.llm.exact_dedup import exact_duplicates
 from claimflags.llm.line_dedup import drop_shared_lines
 from claimflags.llm.near_duplicates import near_duplicates
 from claimflags.llm.quality_classifier import score_quality, train_quality_model
+from claimflags.llm.repeated_passages import remove_repeated_passages
 from claimflags.llm.sharding import shard_documents
 from claimflags.llm.source_mixing import mix_sources
 from claimflags.llm.url_filter import filter_urls
@@ -30,6 +31,11 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"), keep="largest")
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all bytes covered by 200-byte strings that occur more than once."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model learned from the labels not held out."""
     documents = read_table(spark, folder, "documents")
