@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURE_BITS = 18
@@ -149,6 +150,19 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, most_rows: int
     return fit_model(rows, sample.column("label").to_numpy())
 
 
+def quality_scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column], Column]:
+    """A column function that scores texts from 0 to 1; null scores like an empty text."""
+    shared = spark.sparkContext.broadcast(model)  # its size is fixed
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        seen = np.zeros(2 ** FEATURE_BITS, bool)
+        return pa.array([shared.value.score(ngram_ids((t or "").encode(), seen))
+                         for t in texts.to_pylist()], pa.float64())
+
+    return score
+
+
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text: ``doc_id``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
@@ -157,17 +171,6 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     row gets a row; null and repeated ids are ordinary. Other columns are
     ignored; an empty table gives an empty result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # its size is fixed
-
-    def scores(batches):
-        seen = np.zeros(2 ** FEATURE_BITS, bool)
-        for batch in batches:
-            values = [shared.value.score(ngram_ids((t or "").encode(), seen))
-                      for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.float64())],
-                                             ["doc_id", "score"])
-
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return (rows.mapInArrow(scores, f"doc_id {id_type}, score double")
+    score = quality_scorer(documents.sparkSession, model)
+    return (documents.select(F.col(id_column).alias("doc_id"), score(F.col(text_column)).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

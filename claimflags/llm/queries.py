@@ -13,12 +13,14 @@ from claimflags.llm.quality_classifier import score_quality, train_quality_model
 from claimflags.llm.repeated_passages import remove_repeated_passages
 from claimflags.llm.sharding import shard_documents
 from claimflags.llm.source_mixing import mix_sources
+from claimflags.llm.surrogates import replace_personal_data
 from claimflags.llm.url_filter import filter_urls
 from claimflags.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 SHARDS = 40
+SURROGATE_KEY = "corpus"  # production runs pass a secret key to replace_personal_data
 
 
 def held_out() -> Column:
@@ -59,6 +61,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace personal data and credentials in all documents."""
+    return replace_personal_data(read_table(spark, folder, "documents"), SURROGATE_KEY)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all sources at 150% of the corpus, at most two epochs of any."""
     return mix_sources(read_table(spark, folder, "documents"))

@@ -53,10 +53,10 @@ def mix_sources(documents: DataFrame, weight_cycle: Sequence[float] = (3.0, 1.0,
     hashed from its id, and documents are taken in key order until the word
     budget is reached, the last one if most of it fits.
 
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and
-    ``taken`` (words, repeats counted). The draw depends on ids and ``seed``
+    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``,
+    ``taken`` (words, repeats counted) and ``copies`` (times in the mix). The draw depends on ids and ``seed``
     only, so reruns agree. A null text has no words; documents without words
-    take none. Only one row per source reaches the driver. Other columns are
+    take none, but have copies like others. Only one row per source reaches the driver. Other columns are
     ignored; an empty table gives an empty result.
     """
     spark = documents.sparkSession
@@ -92,5 +92,6 @@ def mix_sources(documents: DataFrame, weight_cycle: Sequence[float] = (3.0, 1.0,
                     F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budget = F.col("target") - epochs * F.col("source_size")
     extra = F.when(F.col("before") + F.col("size") / 2 < budget, 1).otherwise(0)
+    copies = (epochs + extra).cast("long")
     return drawn.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * (epochs + extra)).cast("long").alias("taken"))
+                        (F.col("size") * copies).alias("taken"), copies.alias("copies"))
