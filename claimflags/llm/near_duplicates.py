@@ -239,7 +239,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
                    F.ceil(F.sum("shingles") / SHINGLES_PER_BLOCK)).alias("blocks"))
     wanted = (families.join(sizes, "family")
               .select("node", "family", "copies", "blocks", "sample.doc_id", "sample.checksum"))
-    sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"])
+    # Merged at any size, so that a run's plan and cost do not jump as the table grows.
+    sets = (texts.join(wanted.hint("merge"), texts["doc_id"].eqNullSafe(wanted["doc_id"])
                        & (texts["checksum"] == wanted["checksum"]))
             .select("node", "family", "copies", "blocks", "text")
             .mapInArrow(_set_rows, "node long, family long, copies long, blocks long, set binary"))

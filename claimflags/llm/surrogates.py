@@ -158,7 +158,8 @@ def replace_personal_data(documents: DataFrame, key: str, id_column: str = "doc_
                                                    F.col("attempt"), key))
                 .groupBy("doc_id", "checksum")
                 .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("known")))
-    joined = texts.join(replaced, texts["doc_id"].eqNullSafe(replaced["doc_id"])
+    # Merged at any size, so that a run's plan and cost do not jump as the table grows.
+    joined = texts.join(replaced.hint("merge"), texts["doc_id"].eqNullSafe(replaced["doc_id"])
                         & (texts["checksum"] == replaced["checksum"]), "left")
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     pieces = F.split("text", ENTITY, -1)
