@@ -123,6 +123,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
                       F.explode(F.sequence("first", "last")).alias("bucket")))
 
     def judge(page_rows: pd.DataFrame, rule_rows: pd.DataFrame) -> pd.DataFrame:
+        if page_rows.empty:
+            return pd.DataFrame(columns=["page_id", "host", "path", "rule", "verdict"], dtype=object)
         judged = sweep(page_rows, rule_rows)
         judged["verdict"] = judged["verdict"].fillna(default)
         return judged[["page_id", "host", "path", "rule", "verdict"]]
