@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflags.functions import day_offsets, is_yes, yes_no
-from claimflags.operators.coverage import ENROLLMENT_KEY
 from claimflags.operators.episodes import PROFILE_COLUMNS, READMIT_PAIR
 from claimflags.spec import NO, SPEC, YES
 
@@ -33,21 +32,6 @@ def _holds(enrolled: F.Column) -> dict[str, F.Column]:
     }
 
 
-def measure_conditions(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
-    """Profile rows with each denominator condition as a non-null boolean.
-
-    ``enrolled`` holds the stays passing the coverage rule; the join is an
-    equi-join, so a stay with a NULL case id or admission date never finds
-    its row and fails the coverage condition.
-    """
-    passed = enrolled.select(*ENROLLMENT_KEY, F.lit(True).alias("_enrolled"))
-    joined = profile.join(passed, ENROLLMENT_KEY, "left")
-    holds = _holds(F.col("_enrolled"))
-    return joined.select(
-        *[c for c in profile.columns],
-        *[holds[name].alias(f"holds_{name}") for name in DENOMINATOR_CONDITIONS])
-
-
 def conditions_from_counts(counts: DataFrame) -> DataFrame:
     """Denominator conditions of profile rows that carry their coverage count.
 
@@ -82,18 +66,6 @@ def _numerator(conditions: DataFrame) -> F.Column:
             & F.coalesce(F.col("plannedadmit_thrusnf_yn") == NO, F.lit(False)))
 
 
-def measure_flags(profile: DataFrame, enrolled: DataFrame) -> DataFrame:
-    """Denominator and numerator of every index stay profile row.
-
-    Denominator: readmission potential 'Y', diagnosis not excluded, at most
-    one SNF start and no rehab start in the risk window, no SNF stay ended
-    in status 07/20, and coverage passed. Numerator: the denominator, an
-    all-cause readmission, and a linked readmission that is eligible ('Y')
-    and unplanned ('N'). A NULL in any condition gives 'N'.
-    """
-    return flags_from_conditions(measure_conditions(profile, enrolled))
-
-
 def flags_from_conditions(cond: DataFrame) -> DataFrame:
     """The two flags from profile rows carrying their conditions."""
     return cond.select(

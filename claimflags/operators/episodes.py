@@ -31,11 +31,11 @@ def readmission_targets(stays: DataFrame) -> DataFrame:
     )
 
 
-def _link(stays: DataFrame) -> DataFrame:
+def _link(pointing: DataFrame, stays: DataFrame) -> DataFrame:
     targets = readmission_targets(stays)
-    cond = ((stays["member_id"] == targets["_target_member"])
-            & (stays["prm_readmit_all_cause_caseid"] == targets["_target_case"]))
-    return stays.join(targets, cond, "left").drop("_target_member", "_target_case")
+    cond = ((pointing["member_id"] == targets["_target_member"])
+            & (pointing["prm_readmit_all_cause_caseid"] == targets["_target_case"]))
+    return pointing.join(targets, cond, "left").drop("_target_member", "_target_case")
 
 
 def readmission_link(stays: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def readmission_link(stays: DataFrame) -> DataFrame:
     one row with NULL readmission columns; a pointer naming several stays
     gives several rows.
     """
-    return _link(stays).select(
+    return _link(stays, stays).select(
         "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case",
         "prm_readmit_all_cause_caseid", "readmit_fromdate", "readmit_todate", *READMIT_PAIR)
 
@@ -58,10 +58,7 @@ def index_stays(stays: DataFrame) -> DataFrame:
     """
     index = stays.where((F.col("stay_type") == STAY_ACUTE)
                         & (F.col("prm_acute_transfer_to_snf_yn") == YES))
-    targets = readmission_targets(stays)
-    cond = ((index["member_id"] == targets["_target_member"])
-            & (index["prm_readmit_all_cause_caseid"] == targets["_target_case"]))
-    linked = index.join(targets, cond, "left")
+    linked = _link(index, stays)
     return linked.select(
         "member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case",
         "readmit_fromdate", "readmit_todate", *READMIT_PAIR,

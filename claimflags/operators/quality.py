@@ -61,15 +61,16 @@ def orphan_claim_lines(outclaims: DataFrame, members: DataFrame) -> DataFrame:
 def duplicate_claim_lines(outclaims: DataFrame) -> DataFrame:
     """Line keys delivered more than once, and whether all copies are equal.
 
-    Copies are equal when the least and greatest row of the key are equal
-    with NULLs comparing equal, so one grouped pass decides it.
+    Rows are compared by two checksums of all their columns, so a key and a
+    few numbers are all that is shuffled of a line.
     """
-    row = F.struct(*[F.col(c) for c in CLAIM_COLUMN_NAMES])
-    return (outclaims.groupBy("sequencenumber")
-            .agg(F.count("*").alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    # The text form also tells apart which column is NULL, which the plain hash skips.
+    sums = [F.xxhash64(*CLAIM_COLUMN_NAMES), F.xxhash64(F.to_json(F.struct(*CLAIM_COLUMN_NAMES)))]
+    return (outclaims.select("sequencenumber", F.struct(*sums).alias("_sum")).groupBy("sequencenumber")
+            .agg(F.count("*").alias("copies"), F.min("_sum").alias("_lo"), F.max("_sum").alias("_hi"))
             .where(F.col("copies") >= 2)
             .select("sequencenumber", F.col("copies").cast("long"),
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                    (F.col("_lo") == F.col("_hi")).alias("identical")))
 
 
 def claim_column_profile(outclaims: DataFrame) -> DataFrame:
@@ -119,14 +120,6 @@ def input_schema_rows(inputs: dict[str, DataFrame]) -> list[tuple]:
     return rows
 
 
-def require_valid_inputs(inputs: dict[str, DataFrame]) -> None:
-    """Raise before any work if a required column is missing or mistyped."""
-    bad = [r for r in input_schema_rows(inputs) if not r[4]]
-    if bad:
-        detail = ", ".join(f"{t}.{c} expected {e} found {f}" for t, c, e, f, _ in bad)
-        raise ValueError(f"measure inputs do not match their schema: {detail}")
-
-
 def _checks(df: DataFrame, table: str, **checks: F.Column) -> DataFrame:
     """One row per named check: rows of ``df`` where the check's condition holds."""
     counts = df.agg(*[F.count_if(cond).alias(name) for name, cond in checks.items()])

@@ -96,20 +96,24 @@ def readmission_rate_by_year(attribution: DataFrame, cases: DataFrame) -> DataFr
 
 
 def wilson_interval(successes: str, trials: str, z: float = WILSON_Z) -> tuple[F.Column, F.Column]:
-    """Wilson score interval bounds for successes out of trials."""
+    """Wilson score interval bounds for successes out of trials.
+
+    Rounding may put a bound past the rate or past 0 or 1, so both are held there.
+    """
     n = F.col(trials).cast("double")
     p = F.col(successes).cast("double") / n
     z2 = z * z
     center = (p + F.lit(z2) / (2 * n)) / (1 + F.lit(z2) / n)
     half = F.lit(z) * F.sqrt(p * (1 - p) / n + F.lit(z2) / (4 * n * n)) / (1 + F.lit(z2) / n)
-    return center - half, center + half
+    return (F.greatest(F.least(center - half, p), F.lit(0.0)),
+            F.least(F.greatest(center + half, p), F.lit(1.0)))
 
 
 def readmission_rate_with_interval(attribution: DataFrame, cases: DataFrame) -> DataFrame:
     yearly = readmission_rate_by_year(attribution, cases).drop("rate_change")
     low, high = wilson_interval("numerator_cases", "denominator_cases")
-    return yearly.select("*", F.greatest(low, F.lit(0.0)).alias("ci_low"),
-                         F.least(high, F.lit(1.0)).alias("ci_high"))
+    return yearly.select("*", low.alias("ci_low"),
+                         high.alias("ci_high"))
 
 
 def age_band(age_years: F.Column) -> F.Column:
@@ -122,8 +126,11 @@ def age_band(age_years: F.Column) -> F.Column:
 def readmission_rate_by_age_band(attribution: DataFrame, cases: DataFrame,
                                  births: DataFrame) -> DataFrame:
     """Rate by the member's age band at the SNF case start; 'other' if unknown or under 65."""
-    df = attributed_with_start(attribution, cases).join(
+    started = attributed_with_start(attribution, cases)
+    # Ages are looked up per member and start date, so a member with many cases stays small.
+    dates = started.select("member_id", "case_start").distinct().join(
         births.select("member_id", "dob"), "member_id", "left")
+    df = null_safe_join(started, dates, ["member_id", "case_start"])
     age = F.floor(F.datediff("case_start", "dob") / F.lit(365.25))
     return _rates_by(df, age_band(age), "age_band")
 

@@ -150,8 +150,8 @@ class SnfrmDecorator:
     def validate_decor_column_name(name: str) -> bool:
         return name.startswith(SPEC.decoration_prefix)
 
-    def calc_decorator(self, tables: Mapping[str, DataFrame], **kwargs) -> DataFrame:
-        out = calculate_snfrm_decorator(tables, **kwargs)
+    def calc_decorator(self, dfs_input: Mapping[str, DataFrame], **kwargs) -> DataFrame:
+        out = calculate_snfrm_decorator(dfs_input, **kwargs)
         bad = [c for c in out.columns
                if c not in self.key_fields and not self.validate_decor_column_name(c)]
         if bad:

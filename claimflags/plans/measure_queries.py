@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``outclaims``,
 ``members``, ``member_time`` and ``exclusion_codes`` and returns the
-stage's DataFrame, unmaterialised.
+stage's DataFrame; ``snfrm_decorate`` also writes the flag table.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflags.operators import attribution, coverage, episodes, stays
 from claimflags.plans.measure import MeasurePlan
+from claimflags.session import job_folder
+from claimflags.sources.storage import materialize
 from claimflags.sources.tables import read_measure_inputs, read_table
 
 
@@ -101,6 +103,7 @@ def snf_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return measure_plan(spark, folder).snf_attribution
 
 
-def snfrm_decorate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every claim line with the measure's numerator and denominator flags."""
-    return measure_plan(spark, folder).decorate()
+def snfrm_decorate(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Write the flag table, keyed by claim line, and return it."""
+    out = job_folder(spark, "snfrm_decorate", run_id)
+    return materialize(spark, f"{out}/flags", lambda: measure_plan(spark, folder).decorate())

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflags.operators import quality
 from claimflags.plans.measure_sql import over_stages
 from claimflags.plans.measure_queries import measure_plan
+from claimflags.session import job_folder
 from claimflags.sources.schema import MEASURE_INPUT_SCHEMAS
+from claimflags.sources.storage import materialize
 from claimflags.sources.tables import read_measure_inputs, read_table
 
 
@@ -45,8 +47,11 @@ def input_schema_check(spark: SparkSession, folder: str) -> DataFrame:
         "ok boolean")
 
 
-def input_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.input_validation_report(read_measure_inputs(spark, folder))
+def input_validation_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Write the validation report and return it."""
+    out = job_folder(spark, "input_validation_report", run_id)
+    return materialize(spark, f"{out}/report", lambda: quality.input_validation_report(
+        read_measure_inputs(spark, folder)))
 
 
 DANGLING_READMISSION_POINTERS_SQL = over_stages("""

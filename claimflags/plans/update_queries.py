@@ -37,7 +37,7 @@ def claim_updates_merge(spark: SparkSession, folder: str, run_id: str | None = N
 
 def flag_changes_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_measure_inputs(spark, folder)
-    merged = updates.merge_claim_updates(inputs.outclaims, _claim_updates(spark, folder))
+    merged = claim_updates_merge(spark, folder)
     before = MeasurePlan(inputs).decorate().distinct()
     after = MeasurePlan(inputs.replace(outclaims=merged)).decorate()
     return updates.flag_changes(before, after)

@@ -16,14 +16,14 @@ from pyspark.sql import types as T
 
 from claimflags.sources.schema import CLAIM_COLUMNS, OUTCLAIMS_SCHEMA
 
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _fields(line: F.Column) -> F.Column:
     """Fields after dropping one trailing CR, splitting on commas and unquoting."""
-    parts = F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
-    return F.transform(parts, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    parts = F.split(F.regexp_replace(line, r"\r\z", ""), ",", -1)
+    return F.transform(parts, lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
 
 
 def _checked_fields() -> list[tuple[str, T.DataType, F.Column, F.Column]]:

@@ -1,6 +1,6 @@
 """Small hand-built claim histories for the measure's tests.
 
-All members, cases and codes here are made up for the tests.
+All members, cases, dates and histories are made up for the tests.
 """
 
 from __future__ import annotations
@@ -13,86 +13,87 @@ from claimflags.sources.schema import (EXCLUSION_CODES_SCHEMA, MEMBER_TIME_SCHEM
 D = dt.date
 
 
-def line(seq, member, case, line_cat, frm, to, status="01", transfer="N", elig="N",
-         planned="N", potential="N", allcause="N", pointer="none", admits=1, dx="A150"):
-    return (seq, member, case, status, frm, to, transfer, elig, planned, potential, allcause,
-            pointer, admits, dx, line_cat)
+# The usual history: an acute stay, a nursing facility from the day after, and a return to hospital.
+ACUTE = (D(2017, 5, 2), D(2017, 5, 10))
+FACILITY = (D(2017, 5, 11), D(2017, 5, 24))
+RETURN = (D(2017, 5, 24), D(2017, 5, 29))
+OLD_ENOUGH = D(1938, 9, 7)
 
 
-def index_line(seq, member, frm, to, pointer="readmit", dx="A150", case="prior_ip", **kw):
-    return line(seq, member, case, "I11a", frm, to, status="03", transfer="Y", potential="Y",
-                allcause="Y", pointer=pointer, dx=dx, **kw)
+def days(date, count):
+    return date + dt.timedelta(days=count)
 
 
-def snf_line(seq, member, frm, to, status="02", case="snf_stay", **kw):
-    return line(seq, member, case, "I31", frm, to, status=status, **kw)
+def line(seq, member, case, category, dates, status="01", transfer="N", eligible="N", planned="N",
+         potential="N", returned="N", pointer=None, admits=1, diagnosis="J189"):
+    return (seq, member, case, status, *dates, transfer, eligible, planned, potential, returned,
+            pointer, admits, diagnosis, category)
 
 
-def readmit_line(seq, member, frm, to, case="readmit", **kw):
-    kw.setdefault("elig", "Y")
-    return line(seq, member, case, "I11a", frm, to, status="01", **kw)
+def acute_line(seq, member, dates=ACUTE, case="acute", pointer="return", **values):
+    """An acute stay that ended in a transfer to a nursing facility."""
+    usual = {"status": "03", "transfer": "Y", "potential": "Y", "returned": "Y" if pointer else "N"}
+    return line(seq, member, case, "I12", dates, pointer=pointer, **usual | values)
 
 
-def rehab_line(seq, member, frm, to, case="rehab_claim", cat="I11b"):
-    return line(seq, member, case, cat, frm, to, status="02")
+def facility_line(seq, member, dates=FACILITY, case="facility", **values):
+    return line(seq, member, case, "I31", dates, **{"status": "01"} | values)
 
 
-def golden_claims():
-    """The six scenarios of the measure's original test, 19 lines."""
-    return [
-        index_line(1, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15)),
-        snf_line(2, "standard_snfrm", D(2018, 1, 15), D(2018, 1, 25)),
-        readmit_line(3, "standard_snfrm", D(2018, 1, 25), D(2018, 2, 1)),
-        index_line(4, "snf_noreadmit", D(2018, 1, 1), D(2018, 1, 15), pointer="none"),
-        snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="01"),
-        index_line(6, "prior_ip_cancer", D(2018, 1, 1), D(2018, 1, 15), dx="C153"),
-        snf_line(7, "prior_ip_cancer", D(2018, 1, 15), D(2018, 1, 25)),
-        readmit_line(8, "prior_ip_cancer", D(2018, 1, 25), D(2018, 2, 1)),
-        index_line(9, "rehab_claim", D(2018, 1, 1), D(2018, 1, 15)),
-        snf_line(10, "rehab_claim", D(2018, 1, 15), D(2018, 1, 25)),
-        rehab_line(11, "rehab_claim", D(2018, 1, 25), D(2018, 2, 1)),
-        readmit_line(12, "rehab_claim", D(2018, 2, 1), D(2018, 2, 5)),
-        index_line(13, "multi_readmit", D(2018, 1, 1), D(2018, 1, 15)),
-        snf_line(14, "multi_readmit", D(2018, 1, 15), D(2018, 1, 25)),
-        readmit_line(15, "multi_readmit", D(2018, 1, 25), D(2018, 2, 1)),
-        index_line(16, "multi_readmit", D(2018, 2, 1), D(2018, 2, 15)),
-        index_line(17, "readmit_outside_window", D(2018, 1, 15), D(2018, 1, 25), pointer="none"),
-        snf_line(18, "readmit_outside_window", D(2018, 1, 25), D(2018, 2, 1), status="01"),
-        index_line(19, "readmit_outside_window", D(2018, 2, 1), D(2018, 2, 15), pointer="none"),
-    ]
-
+def return_line(seq, member, dates=RETURN, case="return", **values):
+    """An unplanned stay that counts as a readmission."""
+    return line(seq, member, case, "I12", dates, **{"eligible": "Y"} | values)
 
-GOLDEN_MEMBERS = ["standard_snfrm", "snf_noreadmit", "prior_ip_cancer", "rehab_claim",
-                  "multi_readmit", "readmit_outside_window"]
-# Expected (numerator, denominator) of the SNF lines; every other line is N/N.
-GOLDEN_SNF_FLAGS = {2: ("Y", "Y"), 5: ("N", "Y"), 7: ("N", "N"), 10: ("N", "N"),
-                    14: ("Y", "Y"), 18: ("N", "Y")}
 
+def rehab_line(seq, member, dates, case="rehab"):
+    return line(seq, member, case, "I11b", dates)
 
-def months(member, first, last, day=15, cover="Y"):
-    out = []
-    y, m = first
-    while (y, m) <= last:
-        out.append((member, D(y, m, day), cover))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
 
-
-def golden_member_time():
+def months(member, first, last, day=20, cover="Y"):
+    year, month = first
     rows = []
-    for i, member in enumerate(GOLDEN_MEMBERS):
-        rows += months(member, (2017, 1), (2018, 2) if i < 4 else (2018, 4))
+    while (year, month) <= last:
+        rows.append((member, D(year, month, day), cover))
+        year, month = year + month // 12, month % 12 + 1
     return rows
 
 
-# A few excluded diagnosis codes; only C153 is used by the scenarios.
-GOLDEN_CODES = ["C153", "C154", "C155", "C160", "C170"]
+def year_of_cover(member):
+    """The 14 months from a year before the acute stay's discharge to the end of the risk window."""
+    return months(member, (2016, 5), (2017, 6))
+
+
+def histories():
+    """One member for each way in or out of the measure."""
+    return [
+        acute_line(10, "returned"), facility_line(11, "returned"), return_line(12, "returned"),
+        acute_line(20, "stayed_well", pointer=None), facility_line(21, "stayed_well"),
+        acute_line(30, "planned_return"), facility_line(31, "planned_return"),
+        return_line(32, "planned_return", planned="Y"),
+        acute_line(40, "cancer", diagnosis="C349"), facility_line(41, "cancer"), return_line(42, "cancer"),
+        acute_line(50, "died", pointer=None), facility_line(51, "died", status="20"),
+        acute_line(60, "moved"), facility_line(61, "moved"), return_line(62, "moved"),
+        facility_line(63, "moved", (D(2017, 6, 1), D(2017, 6, 20)), case="second"),
+        acute_line(70, "rehabilitated"), facility_line(71, "rehabilitated"),
+        return_line(72, "rehabilitated"), rehab_line(73, "rehabilitated", (D(2017, 5, 30), D(2017, 6, 8))),
+        acute_line(80, "uninsured"), facility_line(81, "uninsured"), return_line(82, "uninsured"),
+        acute_line(90, "young"), facility_line(91, "young"), return_line(92, "young"),
+        acute_line(95, "went_home", pointer=None), facility_line(96, "went_home", (D(2017, 5, 13), D(2017, 5, 30))),
+    ]
+
+
+MEMBERS = sorted({row[1] for row in histories()})
+# (numerator, denominator) of facility lines, by the measure's rules; all other lines are N and N.
+# A second facility or rehabilitation start within the window, an excluded diagnosis, a death, missing
+# coverage and an age under 65 leave the denominator; a facility start after two days is no transfer.
+EXPECTED_FLAGS = {11: ("Y", "Y"), 21: ("N", "Y"), 31: ("N", "Y")}
 
 
-def tables(spark, claims, members=None, member_time=None, codes=None):
-    members = members if members is not None else [(m, D(1940, 1, 1)) for m in GOLDEN_MEMBERS]
-    member_time = member_time if member_time is not None else golden_member_time()
-    codes = codes if codes is not None else GOLDEN_CODES
+def tables(spark, claims, members=None, member_time=None, codes=("C349", "C50")):
+    if members is None:
+        members = [(m, D(1960, 1, 1) if m == "young" else OLD_ENOUGH) for m in MEMBERS]
+    if member_time is None:
+        member_time = [row for m in MEMBERS if m != "uninsured" for row in year_of_cover(m)]
     return {
         "outclaims": spark.createDataFrame(claims, OUTCLAIMS_SCHEMA),
         "members": spark.createDataFrame(members, MEMBERS_SCHEMA),
@@ -101,15 +102,13 @@ def tables(spark, claims, members=None, member_time=None, codes=None):
     }
 
 
-def standard(extra=(), replace=None):
-    """The first golden member alone, with lines replaced or added."""
-    base = {r[0]: r for r in golden_claims()[:3]}
-    for seq, row in (replace or {}).items():
-        base[seq] = row
-    return list(base.values()) + list(extra)
+def usual_history(extra=(), replace=None):
+    """Lines 1 to 3 of one member who returned to hospital, with lines replaced or added."""
+    rows = {1: acute_line(1, "usual"), 2: facility_line(2, "usual"), 3: return_line(3, "usual")}
+    return list((rows | (replace or {})).values()) + list(extra)
 
 
-def standard_tables(spark, extra=(), replace=None, members=None, member_time=None, codes=None):
-    mt = member_time if member_time is not None else months("standard_snfrm", (2017, 1), (2018, 2))
-    mb = members if members is not None else [("standard_snfrm", D(1940, 1, 1))]
-    return tables(spark, standard(extra, replace), mb, mt, codes)
+def usual_tables(spark, extra=(), replace=None, members=None, member_time=None, codes=("C349",)):
+    members = [("usual", OLD_ENOUGH)] if members is None else members
+    member_time = year_of_cover("usual") if member_time is None else member_time
+    return tables(spark, usual_history(extra, replace), members, member_time, codes)

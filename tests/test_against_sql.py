@@ -12,6 +12,20 @@ TABLES = ["outclaims", "members", "member_time", "exclusion_codes", "claim_updat
           "claims_csv"]
 
 CASES = [
+    (measure_queries.stay_type_classify, measure_sql.STAY_TYPE_CLASSIFY_SQL),
+    (measure_queries.age_at_discharge, measure_sql.AGE_AT_DISCHARGE_SQL),
+    (measure_queries.diagnosis_exclusion, measure_sql.DIAGNOSIS_EXCLUSION_SQL),
+    (measure_queries.readmission_link, measure_sql.READMISSION_LINK_SQL),
+    (measure_queries.covered_months, measure_sql.COVERED_MONTHS_SQL),
+    (measure_queries.enrollment_window, measure_sql.ENROLLMENT_WINDOW_SQL),
+    (measure_queries.snf_cases, measure_sql.SNF_CASES_SQL),
+    (measure_queries.denominator_exclusion_reasons, measure_sql.DENOMINATOR_EXCLUSION_REASONS_SQL),
+    (quality_queries.ambiguous_readmission_pointers, quality_queries.AMBIGUOUS_READMISSION_POINTERS_SQL),
+    (quality_queries.claim_volume_by_category, quality_queries.CLAIM_VOLUME_BY_CATEGORY_SQL),
+    (history_queries.member_coverage_summary, history_queries.MEMBER_COVERAGE_SUMMARY_SQL),
+    (update_queries.flag_changes_after_updates, update_queries.FLAG_CHANGES_AFTER_UPDATES_SQL),
+    (update_queries.snfrm_decorated_claims, measure_sql.SNFRM_DECORATED_CLAIMS_SQL),
+    (stream_queries.claim_updates_dedup, stream_queries.CLAIM_UPDATES_DEDUP_SQL),
     (measure_queries.snfrm_decorate, measure_sql.SNFRM_DECORATE_SQL),
     (measure_queries.inpatient_stays, measure_sql.INPATIENT_STAYS_SQL),
     (measure_queries.index_stays, measure_sql.INDEX_STAYS_SQL),

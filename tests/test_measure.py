@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 from claimflags import MeasurePlan, SnfrmDecorator, calculate_snfrm_decorator
-from tests.scenarios import (GOLDEN_SNF_FLAGS, golden_claims, index_line, months, readmit_line,
-                             rehab_line, snf_line, standard, standard_tables, tables)
+from tests.scenarios import (ACUTE, EXPECTED_FLAGS, FACILITY, RETURN, acute_line, days, facility_line,
+                             histories, months, rehab_line, return_line, tables, usual_history,
+                             usual_tables, year_of_cover)
+
 
 D = dt.date
 
@@ -16,34 +18,33 @@ def flags(df):
 
 
 def snf_flags(spark, **kw):
-    """Flags of line 2, the standard member's SNF line."""
-    return flags(calculate_snfrm_decorator(standard_tables(spark, **kw)))[2]
+    """Flags of line 2, the usual member's facility line."""
+    return flags(calculate_snfrm_decorator(usual_tables(spark, **kw)))[2]
 
 
-def test_golden_scenarios(spark):
-    out = calculate_snfrm_decorator(tables(spark, golden_claims()))
-    got = flags(out)
-    assert len(got) == 19 and out.count() == 19
-    for seq in range(1, 20):
-        assert got[seq] == GOLDEN_SNF_FLAGS.get(seq, ("N", "N")), seq
+def test_every_way_in_and_out_of_the_measure(spark):
+    rows = calculate_snfrm_decorator(tables(spark, histories())).collect()
+    assert len(rows) == len(histories())
+    assert {r.sequencenumber: tuple(r)[1:] for r in rows} == {
+        row[0]: EXPECTED_FLAGS.get(row[0], ("N", "N")) for row in histories()}
 
 
 def test_decorator_contract(spark):
-    out = SnfrmDecorator().calc_decorator(tables(spark, golden_claims()))
+    out = SnfrmDecorator().calc_decorator(dfs_input=tables(spark, histories()))
     assert out.columns == ["sequencenumber", "snfrm_numer_yn", "snfrm_denom_yn"]
     assert all(SnfrmDecorator.validate_decor_column_name(c) for c in out.columns[1:])
     assert not SnfrmDecorator.validate_decor_column_name("numer")
 
 
 def test_older_input_names_bind(spark):
-    t = tables(spark, golden_claims())
+    t = tables(spark, histories())
     t["member"] = t.pop("members")
     t["reference"] = t.pop("exclusion_codes")
-    assert flags(calculate_snfrm_decorator(t))[2] == ("Y", "Y")
+    assert flags(calculate_snfrm_decorator(t))[11] == ("Y", "Y")
 
 
 def test_missing_table_or_column_fails(spark):
-    t = tables(spark, golden_claims())
+    t = tables(spark, histories())
     with pytest.raises(KeyError):
         calculate_snfrm_decorator({k: v for k, v in t.items() if k != "member_time"})
     t["members"] = t["members"].drop("dob")
@@ -51,91 +52,89 @@ def test_missing_table_or_column_fails(spark):
         calculate_snfrm_decorator(t)
 
 
-@pytest.mark.parametrize("dob,expected", [(D(1953, 1, 15), ("N", "N")),
-                                          (D(1953, 1, 14), ("Y", "Y"))])
+@pytest.mark.parametrize("dob,expected", [(days(ACUTE[1], -23_741), ("N", "N")),
+                                          (days(ACUTE[1], -23_742), ("Y", "Y"))])
 def test_age_threshold_in_days(spark, dob, expected):
-    assert snf_flags(spark, members=[("standard_snfrm", dob)]) == expected
+    assert snf_flags(spark, members=[("usual", dob)]) == expected
 
 
-@pytest.mark.parametrize("members", [[], [("standard_snfrm", None)]])
+@pytest.mark.parametrize("members", [[], [("usual", None)]])
 def test_missing_birth_date_drops_stays(spark, members):
     assert snf_flags(spark, members=members) == ("N", "N")
 
 
 def test_duplicate_member_and_code_rows_change_nothing(spark):
-    t = standard_tables(spark, members=[("standard_snfrm", D(1940, 1, 1))] * 3,
-                        codes=["C153", "C153", "A999"])
+    t = usual_tables(spark, members=[("usual", D(1938, 9, 7))] * 3,
+                        codes=["C349", "C349", "A999"])
     out = calculate_snfrm_decorator(t)
     assert out.count() == 3 and flags(out)[2] == ("Y", "Y")
 
 
-@pytest.mark.parametrize("start,expected", [(D(2018, 2, 14), ("N", "N")),
-                                            (D(2018, 2, 15), ("Y", "Y"))])
+@pytest.mark.parametrize("start,expected", [(days(ACUTE[1], 30), ("N", "N")),
+                                            (days(ACUTE[1], 31), ("Y", "Y"))])
 def test_second_snf_start_in_window(spark, start, expected):
-    extra = [snf_line(30, "standard_snfrm", start, start + dt.timedelta(days=5), case="snf2")]
+    extra = [facility_line(30, "usual", (start, days(start, 5)), case="second")]
     assert snf_flags(spark, extra=extra) == expected
 
 
 def test_rehab_starts_multiply_snf_count(spark):
-    one = [rehab_line(30, "standard_snfrm", D(2016, 3, 1), D(2016, 3, 9))]
-    two = one + [rehab_line(31, "standard_snfrm", D(2016, 5, 1), D(2016, 5, 9), case="rh2")]
+    one = [rehab_line(30, "usual", (D(2015, 8, 4), D(2015, 8, 13)))]
+    two = one + [rehab_line(31, "usual", (D(2015, 10, 4), D(2015, 10, 13)), case="rh2")]
     assert snf_flags(spark, extra=one) == ("Y", "Y")
     assert snf_flags(spark, extra=two) == ("N", "N")
 
 
 def test_snf_status_excludes_without_date_limit(spark):
-    extra = [snf_line(30, "standard_snfrm", D(2016, 3, 1), D(2016, 3, 9), status="07",
-                      case="old_snf")]
+    extra = [facility_line(30, "usual", (D(2015, 8, 4), D(2015, 8, 20)), status="07", case="old")]
     assert snf_flags(spark, extra=extra) == ("N", "N")
-    assert snf_flags(spark, replace={2: snf_line(2, "standard_snfrm", D(2018, 1, 15),
-                                                 D(2018, 1, 25), status="20")}) == ("N", "N")
+    assert snf_flags(spark, replace={2: facility_line(2, "usual", status="20")}) == ("N", "N")
 
 
 @pytest.mark.parametrize("gaps,expected", [(1, ("Y", "Y")), (2, ("N", "N"))])
 def test_coverage_threshold(spark, gaps, expected):
-    mt = months("standard_snfrm", (2017, 1), (2018, 2))[gaps:]
+    mt = year_of_cover("usual")[gaps:]
     assert snf_flags(spark, member_time=mt) == expected
 
 
 def test_two_dates_in_a_month_count_twice(spark):
-    mt = (months("standard_snfrm", (2017, 8), (2018, 2), day=1)
-          + months("standard_snfrm", (2017, 8), (2018, 2), day=15))
+    mt = (months("usual", (2016, 12), (2017, 6), day=2)
+          + months("usual", (2016, 12), (2017, 6)))
     assert snf_flags(spark, member_time=mt) == ("Y", "Y")
 
 
-@pytest.mark.parametrize("start,expected", [(D(2018, 1, 16), ("Y", "Y")),
-                                            (D(2018, 1, 17), ("N", "N"))])
+@pytest.mark.parametrize("start,expected", [(days(ACUTE[1], 1), ("Y", "Y")),
+                                            (days(ACUTE[1], 2), ("N", "N"))])
 def test_snf_case_must_start_within_a_day(spark, start, expected):
-    snf = snf_line(2, "standard_snfrm", start, D(2018, 1, 25))
+    snf = facility_line(2, "usual", (start, FACILITY[1]))
     assert snf_flags(spark, replace={2: snf}) == expected
 
 
 def test_flags_reach_every_line_of_the_snf_case(spark):
-    extra = [(40, "standard_snfrm", "snf_stay", None, D(2018, 1, 20), D(2018, 1, 20), "N", "N",
+    extra = [(40, "usual", "facility", None, D(2017, 5, 15), D(2017, 5, 15), "N", "N",
               "N", "N", "N", None, 0, "Z000", "P32")]
-    got = flags(calculate_snfrm_decorator(standard_tables(spark, extra=extra)))
+    got = flags(calculate_snfrm_decorator(usual_tables(spark, extra=extra)))
     assert got[2] == ("Y", "Y") and got[40] == ("Y", "Y")
 
 
 def test_null_index_case_fails_enrollment(spark):
-    idx = index_line(1, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15), case=None)
+    idx = acute_line(1, "usual", case=None)
     assert snf_flags(spark, replace={1: idx}) == ("N", "N")
 
 
 def test_planned_readmission_keeps_denominator(spark):
-    readmit = readmit_line(3, "standard_snfrm", D(2018, 1, 25), D(2018, 2, 1), planned="Y")
+    readmit = return_line(3, "usual", planned="Y")
     assert snf_flags(spark, replace={3: readmit}) == ("N", "Y")
 
 
 def test_no_claim_lines_gives_empty_result(spark):
-    t = standard_tables(spark)
+    t = usual_tables(spark)
     t["outclaims"] = t["outclaims"].limit(0)
     out = calculate_snfrm_decorator(t)
     assert out.count() == 0 and len(out.columns) == 3
 
 
 def test_invariants_and_partitioning(spark):
-    claims = golden_claims() + standard()[:1]
+    claims = histories() + usual_history()[:1]
     t = tables(spark, claims)
     base = sorted(tuple(r) for r in calculate_snfrm_decorator(t).collect())
     assert len(base) == len(claims)
@@ -146,7 +145,7 @@ def test_invariants_and_partitioning(spark):
 
 
 def test_plan_stays_in_the_jvm_without_pairing(spark):
-    plan = MeasurePlan(tables(spark, golden_claims())).decorate()
+    plan = MeasurePlan(tables(spark, histories())).decorate()
     text = plan._jdf.queryExecution().executedPlan().toString()
     for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"]:
@@ -155,35 +154,35 @@ def test_plan_stays_in_the_jvm_without_pairing(spark):
 
 @pytest.mark.parametrize("admits,expected", [(0, ("Y", "Y")), (2, ("N", "N"))])
 def test_stay_keeps_line_with_most_admissions(spark, admits, expected):
-    extra = [index_line(30, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15), dx="C153",
+    extra = [acute_line(30, "usual", diagnosis="C349",
                         admits=admits)]
     assert snf_flags(spark, extra=extra) == expected
 
 
 def test_admission_tie_keeps_lowest_line_key(spark):
-    extra = [index_line(30, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15), dx="C153")]
+    extra = [acute_line(30, "usual", diagnosis="C349")]
     assert snf_flags(spark, extra=extra) == ("Y", "Y")
 
 
 def test_pointer_matching_two_stays_doubles_snf_count(spark):
-    extra = [readmit_line(30, "standard_snfrm", D(2018, 3, 1), D(2018, 3, 5))]
+    extra = [return_line(30, "usual", (D(2017, 7, 3), D(2017, 7, 9)))]
     assert snf_flags(spark, extra=extra) == ("N", "N")
 
 
 def test_pointer_matches_with_different_plans_double_coverage(spark):
-    extra = [readmit_line(30, "standard_snfrm", D(2018, 3, 1), D(2018, 3, 5), planned="Y")]
-    mt = months("standard_snfrm", (2017, 8), (2018, 2))
+    extra = [return_line(30, "usual", (D(2017, 7, 3), D(2017, 7, 9)), planned="Y")]
+    mt = months("usual", (2016, 12), (2017, 6))
     assert snf_flags(spark, extra=extra, member_time=mt) == ("Y", "Y")
 
 
 def test_readmission_dates_are_not_checked(spark):
-    readmit = readmit_line(3, "standard_snfrm", D(2018, 6, 1), D(2018, 6, 5))
+    readmit = return_line(3, "usual", (days(RETURN[0], 130), days(RETURN[1], 130)))
     assert snf_flags(spark, replace={3: readmit}) == ("Y", "Y")
 
 
 @pytest.mark.parametrize("change", [{"potential": "N"}, {"transfer": "N"}])
 def test_index_stay_needs_potential_and_transfer(spark, change):
-    row = list(index_line(1, "standard_snfrm", D(2018, 1, 1), D(2018, 1, 15)))
+    row = list(acute_line(1, "usual"))
     if "potential" in change:
         row[9] = change["potential"]
     else:
@@ -192,27 +191,26 @@ def test_index_stay_needs_potential_and_transfer(spark, change):
 
 
 def test_snf_stay_without_discharge_date(spark):
-    snf = snf_line(2, "standard_snfrm", D(2018, 1, 15), None)
+    snf = facility_line(2, "usual", (FACILITY[0], None))
     assert snf_flags(spark, replace={2: snf}) == ("N", "N")
-    old = [snf_line(30, "standard_snfrm", D(2016, 3, 1), D(2016, 3, 9), status="01",
-                    case="old_snf")]
+    old = [facility_line(30, "usual", (D(2015, 8, 4), D(2015, 8, 20)), status="01", case="old")]
     assert snf_flags(spark, replace={2: snf}, extra=old) == ("Y", "Y")
 
 
 def test_best_flags_among_competing_index_stays(spark):
-    row = list(index_line(30, "standard_snfrm", D(2018, 1, 2), D(2018, 1, 15), case="other"))
+    row = list(acute_line(30, "usual", (days(ACUTE[0], 1), ACUTE[1]), case="other"))
     row[10] = "N"
     assert snf_flags(spark, extra=[tuple(row)]) == ("Y", "Y")
 
 
 def test_acute_line_with_snf_dates_replaces_the_snf_stay(spark):
-    extra = [index_line(30, "standard_snfrm", D(2018, 1, 15), D(2018, 1, 25), case="acute2",
+    extra = [acute_line(30, "usual", FACILITY, case="acute2",
                         admits=2, pointer=None)]
     assert snf_flags(spark, extra=extra) == ("N", "N")
 
 
 def test_mistyped_input_column_fails_before_work(spark):
-    t = tables(spark, golden_claims())
+    t = tables(spark, histories())
     t["outclaims"] = t["outclaims"].withColumn("prm_admits", t["outclaims"]["prm_admits"].cast("int"))
     with pytest.raises(ValueError):
         calculate_snfrm_decorator(t)

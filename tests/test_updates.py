@@ -10,7 +10,7 @@ from claimflags.operators.reconcile import compare_flag_tables
 from claimflags.sources.schema import CLAIM_UPDATES_SCHEMA, OUTCLAIMS_SCHEMA
 from claimflags.sources.tables import bind_inputs
 from claimflags.streaming import updates_stream
-from tests.scenarios import golden_claims, snf_line, tables
+from tests.scenarios import facility_line, histories, tables
 
 D = dt.date
 T = dt.datetime
@@ -25,21 +25,21 @@ def _void(uid, when, seq):
 
 
 def _updates():
-    """Made-up corrections of the golden claims, with a replay and a straggler."""
-    new_snf = snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="20")
-    late_old = snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="02")
-    added = snf_line(100, "rehab_claim", D(2018, 1, 20), D(2018, 1, 22), case="extra")
+    """Made-up corrections of the histories, with a replay and a straggler."""
+    new_snf = facility_line(21, "stayed_well", status="20")
+    late_old = facility_line(21, "stayed_well", status="02")
+    added = facility_line(100, "rehabilitated", (D(2017, 5, 15), D(2017, 5, 18)), case="extra")
     return [
         _update(1, T(2019, 1, 2), "replace", new_snf),
         _update(2, T(2019, 1, 1), "replace", late_old),  # arrives later, older received_at
         _update(3, T(2019, 2, 1), "add", added),
         _update(3, T(2019, 2, 1), "add", added),  # replay
-        _void(4, T(2019, 3, 1), 3),
+        _void(4, T(2019, 3, 1), 12),
     ]
 
 
 def _merged(spark):
-    claims = spark.createDataFrame(golden_claims(), OUTCLAIMS_SCHEMA)
+    claims = spark.createDataFrame(histories(), OUTCLAIMS_SCHEMA)
     ups = spark.createDataFrame(_updates(), CLAIM_UPDATES_SCHEMA)
     return claims, ups, updates.merge_claim_updates(claims, ups)
 
@@ -47,8 +47,8 @@ def _merged(spark):
 def test_merge_applies_latest_update_per_line(spark):
     claims, ups, merged = _merged(spark)
     got = {r.sequencenumber: r for r in merged.collect()}
-    assert 3 not in got and 100 in got and len(got) == 19
-    assert got[5].dischargestatus == "20"
+    assert 12 not in got and 100 in got and len(got) == len(histories())
+    assert got[21].dischargestatus == "20"
     again = updates.merge_claim_updates(merged, ups)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
@@ -56,19 +56,19 @@ def test_merge_applies_latest_update_per_line(spark):
 def test_members_to_refresh_counts_updates_once(spark):
     claims, ups, _ = _merged(spark)
     got = {r.member_id: r.updates for r in updates.members_to_refresh(claims, ups).collect()}
-    assert got == {"snf_noreadmit": 2, "rehab_claim": 1, "standard_snfrm": 1}
+    assert got == {"stayed_well": 2, "rehabilitated": 1, "returned": 1}
 
 
 def test_incremental_refresh_matches_full_recompute(spark):
     claims, ups, merged = _merged(spark)
-    inputs = bind_inputs(tables(spark, golden_claims()))
+    inputs = bind_inputs(tables(spark, histories()))
     previous = MeasurePlan(inputs).decorate().distinct()
     affected = updates.members_to_refresh(claims, ups)
     refreshed = updates.refresh_flags(previous, merged, inputs, affected, ups)
     full = MeasurePlan(inputs.replace(outclaims=merged)).decorate()
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
     changed = {r.sequencenumber for r in updates.flag_changes(previous, full).collect()}
-    assert {3, 5, 100} <= changed
+    assert {12, 21, 100} <= changed
 
 
 def test_stream_matches_batch_merge_in_any_order_and_resumes(spark):
@@ -108,15 +108,15 @@ def test_flag_reconciliation_reports_every_difference(spark):
 
 def _memberless_case():
     """Made-up claims and updates that add, move and delete lines naming no member."""
-    claims = golden_claims() + [
-        snf_line(200, None, D(2018, 1, 15), D(2018, 1, 25), case="orphan"),
-        snf_line(201, None, D(2018, 2, 15), D(2018, 2, 25), case="orphan"),
+    claims = histories() + [
+        facility_line(200, None, case="orphan"),
+        facility_line(201, None, (D(2017, 7, 1), D(2017, 7, 9)), case="orphan"),
     ]
     ups = [
         _update(1, T(2019, 1, 1), "add",
-                snf_line(300, None, D(2018, 1, 16), D(2018, 1, 20), case="snf_stay")),
+                facility_line(300, None, (D(2017, 5, 12), D(2017, 5, 16)))),
         _update(2, T(2019, 1, 2), "replace",
-                snf_line(2, None, D(2018, 1, 15), D(2018, 1, 25))),
+                facility_line(11, None)),
         _void(3, T(2019, 1, 3), 200),
     ]
     return claims, ups
@@ -148,11 +148,11 @@ def test_refreshes_replace_lines_without_a_member(spark):
 
 def test_flag_stream_keeps_the_newest_update_across_batches(spark):
     # Made-up updates: the newer correction arrives first, an older one in a later batch.
-    newer = snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="20")
-    older = snf_line(5, "snf_noreadmit", D(2018, 1, 15), D(2018, 1, 25), status="02")
+    newer = facility_line(21, "stayed_well", status="20")
+    older = facility_line(21, "stayed_well", status="02")
     first = [_update(1, T(2019, 2, 1), "replace", newer)]
     later = [_update(2, T(2019, 1, 1), "replace", older)]
-    inputs = bind_inputs(tables(spark, golden_claims()))
+    inputs = bind_inputs(tables(spark, histories()))
     ups = spark.createDataFrame(first + later, CLAIM_UPDATES_SCHEMA)
     merged = updates.merge_claim_updates(inputs.outclaims, ups)
     full = sorted(map(tuple, MeasurePlan(inputs.replace(outclaims=merged)).decorate().collect()))
