@@ -41,7 +41,7 @@ class ItemIndex:
         found = Counter(word for _, words in texts for word in set(words))
         mean = np.mean([len(words) for _, words in texts]) if texts else 1.0
         postings = []
-        essential = set()
+        telling: dict[int, float] = {}
         for item, (_, words) in enumerate(texts):
             weights = {}
             for word, n in Counter(words).items():
@@ -52,14 +52,15 @@ class ItemIndex:
                 term = self.terms.setdefault(word, len(self.terms))
                 postings.append((term, item, weight / whole))
                 common += weight / whole
-                if common >= threshold:  # without these terms the item cannot reach the threshold
-                    essential.add(term)
+                if common > threshold / 2:  # the item's commoner terms are worth half the threshold
+                    telling[term] = max(telling.get(term, 0.0), weight / whole)
         postings.sort()
         term, self.item, self.weight = (np.array(column) for column in zip(*postings)) if postings \
             else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
-        self.essential = np.zeros(len(self.terms) + 1, bool)  # the last stands for unknown words
-        self.essential[list(essential)] = True
+        # So any item above the threshold has telling terms worth the other half in the passage.
+        self.telling = np.zeros(len(self.terms) + 1)  # the last stands for unknown words
+        self.telling[list(telling)] = list(telling.values())
         # Postings of a term are in item order, so each of its blocks is one run.
         block = self.item // ITEMS_PER_BLOCK
         heads = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
@@ -93,15 +94,12 @@ class ItemIndex:
         words = WORD.findall(text.lower())
         unknown = len(self.terms)
         terms = np.fromiter(map(self.terms.get, words, repeat(unknown)), np.int64, len(words))
-        hits = np.flatnonzero(self.essential[terms])
         found: dict[int, tuple[float, float, float]] = {}
-        if not len(hits):
-            return found
         stride = max(1, passage - self.longest)
-        ends = range(0, max(1, len(words) - passage + stride), stride)
-        for start in ends:
-            if np.searchsorted(hits, start) == np.searchsorted(hits, start + passage):
-                continue
+        starts = np.arange(0, max(1, len(words) - passage + stride), stride)
+        worth = np.concatenate([[0.0], np.cumsum(self.telling[terms])])
+        most = worth[np.minimum(starts + passage, len(words))] - worth[np.minimum(starts, len(words))]
+        for start in starts[most >= self.threshold / 2 - 1e-6].tolist():
             distinct = np.unique(terms[start:start + passage])
             likely = self.above_threshold(distinct[distinct < unknown])
             if likely:
