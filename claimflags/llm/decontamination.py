@@ -119,7 +119,7 @@ def _ranges(starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
-               least_overlap: float = 0.6, answer_share: float = 0.25, passage: int = 128,
+               least_overlap: float = 0.6, answer_share: float = 0.25, passage: int = 256,
                id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Find the benchmark items that occur in training documents.
