@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflags.functions import rate
 from claimflags.operators.episodes import READMIT_PAIR
-from claimflags.spec import YES
+from claimflags.spec import SPEC, YES
 
 STAY_KEY = ["member_id", "prm_fromdate_case", "prm_todate_case"]
 # Two-sided 95 percent normal quantile used by the Wilson score interval.
@@ -135,6 +135,40 @@ def readmission_rate_by_age_band(attribution: DataFrame, cases: DataFrame,
     return _rates_by(df, age_band(age), "age_band")
 
 
+def readmission_rate_by_facility(attribution: DataFrame, outclaims: DataFrame,
+                                 providers: DataFrame) -> DataFrame:
+    """Rate per facility that billed the case; NULL where no line of the case names one.
+
+    Lines of one case may name several facilities: the line with the most
+    admissions decides, then the lowest line key.
+    """
+    billed = providers.where(F.col("provider_id").isNotNull()).select("sequencenumber", "provider_id")
+    order = F.struct("prm_admits", -F.col("sequencenumber"))
+    facility = (outclaims.where(F.col("prm_line") == SPEC.snf_line)
+                .select("member_id", "caseadmitid", "sequencenumber", "prm_admits")
+                .join(billed, "sequencenumber").groupBy("member_id", "caseadmitid")
+                .agg(F.max_by("provider_id", order).alias("provider_id")))
+    df = null_safe_join(attribution, facility, ["member_id", "caseadmitid"], "left")
+    return _rates_by(df, F.col("provider_id"), "provider_id")
+
+
+def readmission_rate_by_cohort(attribution: DataFrame, cases: DataFrame,
+                               demographics: DataFrame) -> DataFrame:
+    """Rate by the enrollment cohort in force when the case started; NULL if unknown.
+
+    The cohort is looked up per member and start date, so a member with many
+    cases meets its few demographic rows once per date.
+    """
+    started = attributed_with_start(attribution, cases)
+    dates = (started.where(F.col("snfrm_denom_yn") == YES).select("member_id", "case_start").distinct())
+    in_force = (dates.join(demographics.select("member_id", "effective_from", "cohort"), "member_id")
+                .where(F.col("effective_from") <= F.col("case_start"))
+                .groupBy("member_id", "case_start")
+                .agg(F.max_by("cohort", "effective_from").alias("cohort")))
+    df = null_safe_join(started, in_force, ["member_id", "case_start"], "left")
+    return _rates_by(df, F.col("cohort"), "cohort")
+
+
 def stay_outcomes(flags: DataFrame) -> DataFrame:
     """Per index stay: whether any profile row is in the denominator / numerator."""
     return flags.groupBy(*STAY_KEY).agg(

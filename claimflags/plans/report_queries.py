@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflags.operators import reports, stays
 from claimflags.plans.measure_queries import measure_plan
 from claimflags.plans.measure_sql import over_stages
+from claimflags.sources.tables import read_table
 
 
 def snf_readmission_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +35,20 @@ def readmission_rate_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
         plan.snf_attribution, plan.snf_cases, stays.member_birth_dates(plan.inputs.members))
 
 
+def snf_facility_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The measure rate per skilled nursing facility."""
+    plan = measure_plan(spark, folder)
+    return reports.readmission_rate_by_facility(plan.snf_attribution, plan.inputs.outclaims,
+                                                read_table(spark, folder, "claim_providers"))
+
+
+def snf_readmission_rate_by_member_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The measure rate by the member's enrollment cohort at the start of the case."""
+    plan = measure_plan(spark, folder)
+    return reports.readmission_rate_by_cohort(plan.snf_attribution, plan.snf_cases,
+                                              read_table(spark, folder, "member_demographics"))
+
+
 def index_stay_rate_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     plan = measure_plan(spark, folder)
     return reports.index_stay_rate_by_diagnosis(plan.measure_flags, plan.shared_stays)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimflags.operators import reports, updates
 from claimflags.operators.stays import STAY_KEY
-from claimflags.plans import estimate_queries, measure_queries, quality_queries, stream_queries
+from claimflags.plans import estimate_queries, measure_queries, quality_queries, report_queries, stream_queries
 from claimflags.sources.claims_csv import classify_claim_lines
 from claimflags.sources.schema import CLAIM_UPDATES_SCHEMA
 from claimflags.sources.tables import bind_inputs
@@ -44,6 +44,23 @@ def test_pointers_and_orphans(spark, folder):
     assert quality_queries.orphan_claim_lines(spark, folder).isEmpty()
 
 
+def test_rates_by_facility_and_cohort(spark, folder):
+    """Line 11 readmits; 21 and 31 only count below the line. One line has no facility."""
+    providers = [(11, "F1"), (11, "F1"), (21, "F2"), (31, None), (41, "F3")]
+    spark.createDataFrame(providers, "sequencenumber long, provider_id string").write.mode("overwrite").parquet(
+        f"{folder}/claim_providers.parquet")
+    people = [("returned", D(2016, 1, 1), "aged"), ("returned", D(2017, 5, 11), "esrd"),
+              ("returned", D(2017, 5, 12), "disabled"), ("stayed_well", D(2016, 1, 1), "aged"),
+              ("stayed_well", D(2017, 1, 1), None), ("planned_return", D(2018, 1, 1), "aged")]
+    spark.createDataFrame([(m, d, "F", c) for m, d, c in people],
+                          "member_id string, effective_from date, sex string, cohort string"
+                          ).write.mode("overwrite").parquet(f"{folder}/member_demographics.parquet")
+    facilities = {tuple(r) for r in report_queries.snf_facility_rates(spark, folder).collect()}
+    assert facilities == {("F1", 1, 1, 1.0), ("F2", 1, 0, 0.0), (None, 1, 0, 0.0)}
+    cohorts = {tuple(r) for r in report_queries.snf_readmission_rate_by_member_cohort(spark, folder).collect()}
+    assert cohorts == {("esrd", 1, 1, 1.0), (None, 2, 0, 0.0)}
+
+
 def test_schema_check_finds_a_wrong_type(spark, folder, tmp_path):
     assert all(r.ok for r in quality_queries.input_schema_check(spark, folder).collect())
     for name, table in tables(spark, histories()).items():
