@@ -103,7 +103,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
               .withColumn("key", host_key(F.col("host")))
               .withColumn("salt", F.hex(F.xxhash64("page_id", "path"))))
     position = F.concat("key", "salt")
-    sample = sorted(r[0] for r in parsed.orderBy("salt").limit(SAMPLED_PER_BUCKET * buckets)
+    sample = sorted(r[0] for r in parsed.orderBy(F.xxhash64("salt")).limit(SAMPLED_PER_BUCKET * buckets)
                     .select(position).collect())
     cuts = sample[SAMPLED_PER_BUCKET::SAMPLED_PER_BUCKET]
 
