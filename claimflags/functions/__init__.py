@@ -2,10 +2,11 @@
 
 from claimflags.functions.columns import (
     age_days, day_offsets, enrollment_window_begin, enrollment_window_end,
-    is_inpatient, is_yes, meets_age, month_start, rate, stay_type, yes_no,
+    is_inpatient, is_yes, meets_age, month_start, rate, stay_type, utc_date, yes_no,
 )
 
 __all__ = [
     "age_days", "day_offsets", "enrollment_window_begin", "enrollment_window_end",
-    "is_inpatient", "is_yes", "meets_age", "month_start", "rate", "stay_type", "yes_no",
+    "is_inpatient", "is_yes", "meets_age", "month_start", "rate", "stay_type", "utc_date",
+    "yes_no",
 ]

@@ -7,11 +7,15 @@ and finally spread to every claim line of that case.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflags.functions import day_offsets, is_yes, yes_no
 from claimflags.operators.episodes import PROFILE_COLUMNS, READMIT_PAIR
+from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import NO, SPEC, YES
 
 PROFILE_KEY = ["member_id", "prm_fromdate_case", "prm_todate_case", *READMIT_PAIR]
@@ -32,6 +36,16 @@ def _holds(enrolled: F.Column) -> dict[str, F.Column]:
     }
 
 
+def _enrollment_count() -> F.Column:
+    k = F.sum("_d").over(Window.partitionBy(*STAY_KEY))
+    return k * F.coalesce(F.col("covered_in_window"), F.lit(0))
+
+
+def _enrolled(count: F.Column) -> F.Column:
+    return (F.col("caseadmitid").isNotNull() & F.col("prm_fromdate_case").isNotNull()
+            & (count >= SPEC.min_enrolled_dates))
+
+
 def conditions_from_counts(counts: DataFrame) -> DataFrame:
     """Denominator conditions of profile rows that carry their coverage count.
 
@@ -41,12 +55,7 @@ def conditions_from_counts(counts: DataFrame) -> DataFrame:
     rows, a window over one stay's few rows); like the equi-join it
     replaces, a NULL case id or admission date fails coverage.
     """
-    stay = Window.partitionBy("member_id", "prm_fromdate_case", "prm_todate_case")
-    k = F.sum("_d").over(stay)
-    m = F.coalesce(F.col("covered_in_window"), F.lit(0))
-    enrolled = (F.col("caseadmitid").isNotNull() & F.col("prm_fromdate_case").isNotNull()
-                & (k * m >= SPEC.min_enrolled_dates))
-    holds = _holds(enrolled)
+    holds = _holds(_enrolled(_enrollment_count()))
     return counts.select(
         *PROFILE_COLUMNS,
         *[holds[name].alias(f"holds_{name}") for name in DENOMINATOR_CONDITIONS])
@@ -60,8 +69,11 @@ def _denominator(conditions: DataFrame) -> F.Column:
 
 
 def _numerator(conditions: DataFrame) -> F.Column:
-    return (_denominator(conditions)
-            & is_yes("prm_readmit_all_cause_yn")
+    return _denominator(conditions) & _readmitted()
+
+
+def _readmitted() -> F.Column:
+    return (is_yes("prm_readmit_all_cause_yn")
             & is_yes("planned_readmit_thrusnf_elig_yn")
             & F.coalesce(F.col("plannedadmit_thrusnf_yn") == NO, F.lit(False)))
 
@@ -74,6 +86,28 @@ def flags_from_conditions(cond: DataFrame) -> DataFrame:
         yes_no(_denominator(cond)).alias("snfrm_denom_yn"))
 
 
+def multiplied_count_effects(counts: DataFrame) -> DataFrame:
+    """Index stays whose flags change when SNF starts and months count once.
+
+    The measure multiplies both counts by other rows of the stay and member
+    (see ``episodes.post_acute_profile``) and counts two covered dates of a
+    month twice. The ``single_`` flags use the distinct SNF start dates in
+    the risk window and the distinct covered months instead. ``counts`` comes
+    from ``episodes.profile_counts`` with coverage; a stay is in a flag if
+    any of its profile rows is.
+    """
+    holds = _holds(_enrolled(_enrollment_count()))
+    once = holds | {
+        "snf_count": F.coalesce("snf_in_window", F.lit(0)) <= 1,
+        "enrollment": _enrolled(F.coalesce("months_in_window", F.lit(0)))}
+    denom, single = (reduce(and_, conditions.values()) for conditions in (holds, once))
+    flags = {"snfrm_denom_yn": denom, "snfrm_numer_yn": denom & _readmitted(),
+             "single_denom_yn": single, "single_numer_yn": single & _readmitted()}
+    return (counts.select(*STAY_KEY, *[flag.alias(name) for name, flag in flags.items()])
+            .groupBy(*STAY_KEY).agg(*[yes_no(F.max(name)).alias(name) for name in flags])
+            .where("snfrm_denom_yn <> single_denom_yn or snfrm_numer_yn <> single_numer_yn"))
+
+
 def denominator_exclusion_reasons(cond: DataFrame) -> DataFrame:
     """Which denominator conditions each profile row fails."""
     return cond.select(

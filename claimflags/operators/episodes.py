@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflags.functions import (day_offsets, enrollment_window_begin, enrollment_window_end,
-                                  month_start)
+                                  month_start, yes_no)
 from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import SPEC, STAY_ACUTE, STAY_REHAB, STAY_SNF, YES
 
@@ -154,7 +154,8 @@ def discharge_facts(discharges: DataFrame, starts: DataFrame,
             .groupBy("member_id", "prm_todate_case")
             .agg(F.sum("_snf").alias("snf_in_window"),
                  F.sum("_rehab").alias("rehab_in_window"),
-                 F.sum("_covered").alias("covered_in_window")))
+                 F.sum("_covered").alias("covered_in_window"),
+                 F.count_if(F.col("_kind") == 1).alias("months_in_window")))
 
 
 def profile_counts(index: DataFrame, stays: DataFrame,
@@ -162,8 +163,8 @@ def profile_counts(index: DataFrame, stays: DataFrame,
     """Profile rows with their counts, and coverage if ``coverage`` is given.
 
     ``coverage`` holds covered dates per member and calendar month; with it
-    each row also carries ``covered_in_window``, the covered dates of its
-    coverage window. The column ``_d`` keeps the number of index rows behind
+    each row also carries ``covered_in_window`` and ``months_in_window``, the
+    covered dates and months of its coverage window. The column ``_d`` keeps the number of index rows behind
     each profile row.
     """
     profile_key = [*STAY_KEY, *READMIT_PAIR]
@@ -208,3 +209,45 @@ def post_acute_profile(index: DataFrame, stays: DataFrame) -> DataFrame:
     - snf_exclusion = d * x * max(R, 1), NULL when S = 0.
     """
     return profile_counts(index, stays).select(*PROFILE_COLUMNS)
+
+
+def readmission_columns_from_dates(stays: DataFrame, snf_cases: DataFrame) -> DataFrame:
+    """Transfer and readmission columns of acute stays, from stay dates alone.
+
+    A stay was transferred if a SNF case of the member starts on its discharge
+    day or the day after. Its readmission is the member's other acute stay that
+    starts first from the discharge to the end of the risk window; of those
+    starting together, the one discharged first.
+
+    Each discharge date is joined to the acute stays of its window day by day.
+    Two candidates a day are enough, since only one can be the stay itself, so
+    a member with very many stays is never paired with itself.
+    """
+    acute = stays.where(F.col("stay_type") == STAY_ACUTE).select(*STAY_KEY, "caseadmitid")
+    first_two = lambda found: F.slice(F.array_sort(found), 1, 2)
+    by_day = (acute.where(F.col("prm_fromdate_case").isNotNull())
+              .groupBy("member_id", F.col("prm_fromdate_case").alias("_day"))
+              .agg(first_two(F.collect_list(F.struct("prm_fromdate_case", "prm_todate_case",
+                                                     "caseadmitid"))).alias("_starts")))
+    candidates = (acute.select("member_id", "prm_todate_case").distinct()
+                  .withColumn("_offset", F.explode(day_offsets(SPEC.risk_window_days)))
+                  .withColumn("_day", F.date_add("prm_todate_case", F.col("_offset")))
+                  .join(by_day, ["member_id", "_day"])
+                  .groupBy("member_id", "prm_todate_case")
+                  .agg(first_two(F.flatten(F.collect_list("_starts"))).alias("_candidates")))
+    transfers = (snf_cases.select("member_id", F.explode(day_offsets(SPEC.transfer_gap_days))
+                                  .alias("_offset"), "prm_fromdate_case")
+                 .select("member_id", F.date_sub("prm_fromdate_case", F.col("_offset"))
+                         .alias("prm_todate_case")).distinct()
+                 .withColumn("_transferred", F.lit(True)))
+    others = F.filter("_candidates", lambda c: ~(
+        c["prm_fromdate_case"].eqNullSafe(F.col("prm_fromdate_case"))
+        & (c["prm_todate_case"] == F.col("prm_todate_case"))))
+    return (acute.join(candidates, ["member_id", "prm_todate_case"], "left")
+            .join(transfers, ["member_id", "prm_todate_case"], "left")
+            .withColumn("_readmission", F.get(others, F.lit(0)))
+            .select(*STAY_KEY, "caseadmitid",
+                    yes_no(F.col("_transferred")).alias("prm_acute_transfer_to_snf_yn"),
+                    yes_no(F.col("_readmission").isNotNull()).alias("prm_readmit_all_cause_yn"),
+                    F.col("_readmission.caseadmitid").alias("prm_readmit_all_cause_caseid"),
+                    F.col("_readmission.prm_fromdate_case").alias("readmit_fromdate")))

@@ -95,6 +95,26 @@ def readmission_rate_by_year(attribution: DataFrame, cases: DataFrame) -> DataFr
             .drop("_prev_rate"))
 
 
+def restated_rates(attributed: DataFrame) -> DataFrame:
+    """Yearly rates per year-end report, with the change since the report before.
+
+    ``attributed`` has the cases with their start; member ids begin with the
+    report's year (see ``updates.inputs_at_year_ends``).
+    Years after the report's own are left out.
+    """
+    df = attributed.where(F.col("snfrm_denom_yn") == YES)
+    report_year = F.substring_index("member_id", "/", 1).cast("int")
+    rates = (_case_counts(df, report_year.alias("_report"), F.year("case_start").alias("snf_year"))
+             .where(F.col("snf_year") <= F.col("_report"))
+             .withColumn("readmission_rate", rate("numerator_cases", "denominator_cases")))
+    before = rates.select((F.col("_report") + 1).alias("_report"), "snf_year",
+                          F.col("readmission_rate").alias("_rate_before"))
+    return (rates.join(before, ["_report", "snf_year"], "left")
+            .select(F.make_date("_report", F.lit(12), F.lit(31)).alias("as_of"), "snf_year",
+                    "denominator_cases", "numerator_cases", "readmission_rate",
+                    (F.col("readmission_rate") - F.col("_rate_before")).alias("rate_change")))
+
+
 def wilson_interval(successes: str, trials: str, z: float = WILSON_Z) -> tuple[F.Column, F.Column]:
     """Wilson score interval bounds for successes out of trials.
 

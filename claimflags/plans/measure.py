@@ -94,17 +94,21 @@ class MeasurePlan:
             self.enrollment_counts["enrollment_count"] >= SPEC.min_enrolled_dates)
 
     @cached_property
-    def conditions(self) -> DataFrame:
-        """Profile rows with their six denominator conditions.
+    def profile_counts(self) -> DataFrame:
+        """Profile rows with their post-acute and coverage counts.
 
         Coverage rides along with the SNF and rehab window counts in one
         calendar join keyed by (member, day), so the measure needs no
         separate enrollment join.
         """
-        counts = episodes.profile_counts(
+        return episodes.profile_counts(
             self.shared_index_stays, self.shared_stays,
             coverage.covered_dates_per_month(self.inputs.member_time))
-        return attribution.conditions_from_counts(counts)
+
+    @cached_property
+    def conditions(self) -> DataFrame:
+        """Profile rows with their six denominator conditions."""
+        return attribution.conditions_from_counts(self.profile_counts)
 
     @cached_property
     def measure_flags(self) -> DataFrame:

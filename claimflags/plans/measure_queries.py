@@ -87,6 +87,17 @@ def measure_flags(spark: SparkSession, folder: str) -> DataFrame:
     return measure_plan(spark, folder).measure_flags
 
 
+def multiplied_count_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Index stays in or out of the measure only because a start or month counts repeatedly."""
+    return attribution.multiplied_count_effects(measure_plan(spark, folder).profile_counts)
+
+
+def readmission_columns_from_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer and readmission columns for claims that come without them, or to audit them."""
+    plan = measure_plan(spark, folder)
+    return episodes.readmission_columns_from_dates(plan.shared_stays, plan.snf_cases)
+
+
 def denominator_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.denominator_exclusion_reasons(measure_plan(spark, folder).conditions)
 

@@ -322,3 +322,50 @@ SELECT o.sequencenumber, o.member_id, o.caseadmitid, o.dischargestatus, o.prm_fr
 FROM outclaims o
 LEFT JOIN attribution a ON o.member_id = a.member_id AND o.caseadmitid = a.caseadmitid
 """)
+
+MULTIPLIED_COUNT_EFFECTS_SQL = over_stages("""
+SELECT * FROM (
+    SELECT member_id, prm_fromdate_case, prm_todate_case,
+           CASE WHEN bool_or(denom) THEN 'Y' ELSE 'N' END AS snfrm_denom_yn,
+           CASE WHEN bool_or(denom AND readmitted) THEN 'Y' ELSE 'N' END AS snfrm_numer_yn,
+           CASE WHEN bool_or(single) THEN 'Y' ELSE 'N' END AS single_denom_yn,
+           CASE WHEN bool_or(single AND readmitted) THEN 'Y' ELSE 'N' END AS single_numer_yn
+    FROM (
+        SELECT c.*,
+               holds_potential AND holds_diagnosis AND holds_rehab AND holds_snf_status
+                   AND holds_snf_count AND holds_enrollment AS denom,
+               holds_potential AND holds_diagnosis AND holds_rehab AND holds_snf_status
+                   AND caseadmitid IS NOT NULL AND prm_fromdate_case IS NOT NULL
+                   AND (SELECT count(*) FROM snf s WHERE s.member_id = c.member_id
+                        AND s.snf_fromdate BETWEEN c.prm_todate_case AND c.prm_todate_case + 30) <= 1
+                   AND (SELECT count(DISTINCT date_trunc('month', m.elig_month)) FROM covered m
+                        WHERE m.member_id = c.member_id AND m.elig_month BETWEEN
+                              date_trunc('month', c.prm_todate_case - INTERVAL 12 MONTH)
+                              AND last_day(CAST(c.prm_todate_case + 30 AS DATE))) >= 13 AS single,
+               coalesce(prm_readmit_all_cause_yn = 'Y' AND planned_readmit_thrusnf_elig_yn = 'Y'
+                        AND plannedadmit_thrusnf_yn = 'N', false) AS readmitted
+        FROM conditions c)
+    GROUP BY member_id, prm_fromdate_case, prm_todate_case)
+WHERE snfrm_denom_yn <> single_denom_yn OR snfrm_numer_yn <> single_numer_yn
+""")
+
+READMISSION_COLUMNS_FROM_DATES_SQL = over_stages("""
+, acute AS (SELECT * FROM stays WHERE stay_type = 'IP_Acute'),
+followed AS (
+    SELECT a.member_id, a.prm_fromdate_case, a.prm_todate_case, a.caseadmitid,
+           b.caseadmitid AS next_case, b.prm_fromdate_case AS next_start,
+           row_number() OVER (PARTITION BY a.member_id, a.prm_fromdate_case, a.prm_todate_case
+                              ORDER BY b.prm_fromdate_case, b.prm_todate_case) AS place
+    FROM acute a LEFT JOIN acute b
+      ON a.member_id = b.member_id AND a.sequencenumber <> b.sequencenumber
+     AND b.prm_fromdate_case BETWEEN a.prm_todate_case AND CAST(a.prm_todate_case + 30 AS DATE)
+)
+SELECT member_id, prm_fromdate_case, prm_todate_case, caseadmitid,
+       CASE WHEN EXISTS (SELECT 1 FROM snf_cases c WHERE c.member_id = f.member_id
+                         AND c.prm_fromdate_case BETWEEN f.prm_todate_case
+                                                     AND CAST(f.prm_todate_case + 1 AS DATE))
+            THEN 'Y' ELSE 'N' END AS prm_acute_transfer_to_snf_yn,
+       CASE WHEN next_start IS NULL THEN 'N' ELSE 'Y' END AS prm_readmit_all_cause_yn,
+       next_case AS prm_readmit_all_cause_caseid, next_start AS readmit_fromdate
+FROM followed f WHERE place = 1
+""").replace("\n)\n\n, acute AS", "\n),\nacute AS")

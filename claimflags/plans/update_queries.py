@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflags.operators import updates
+from claimflags.operators import reports, updates
 from claimflags.plans.measure import MeasurePlan
 from claimflags.plans.measure_sql import over_claims
 from claimflags.session import job_folder
@@ -43,6 +43,24 @@ def flag_changes_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     return updates.flag_changes(before, after)
 
 
+def rate_restatement_history(spark: SparkSession, folder: str,
+                             run_id: str | None = None) -> DataFrame:
+    """How late updates restate each year's rate from one year-end report to the next."""
+    out = job_folder(spark, "rate_restatement_history", run_id)
+    inputs, ups = read_measure_inputs(spark, folder), _claim_updates(spark, folder)
+    years = updates.received_years(ups)
+    if not years:
+        return spark.createDataFrame([], "as_of date, snf_year int, denominator_cases long, "
+                                         "numerator_cases long, readmission_rate double, "
+                                         "rate_change double")
+    known = updates.inputs_at_year_ends(inputs, ups, years)
+    plan = MeasurePlan(known.replace(
+        outclaims=materialize(spark, f"{out}/claims", lambda: known.outclaims)))
+    rates = materialize(spark, f"{out}/cases", lambda: reports.attributed_with_start(
+        plan.snf_attribution, plan.snf_cases))
+    return reports.restated_rates(rates)
+
+
 def snfrm_incremental_refresh(spark: SparkSession, folder: str,
                               run_id: str | None = None) -> DataFrame:
     """Refresh the flag table for the members the claim updates touch.

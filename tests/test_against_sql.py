@@ -35,6 +35,8 @@ CASES = [
     (measure_queries.snf_attribution, measure_sql.SNF_ATTRIBUTION_SQL),
     (measure_queries.stay_admit_ties, measure_sql.STAY_ADMIT_TIES_SQL),
     (measure_queries.exclusion_waterfall, measure_sql.EXCLUSION_WATERFALL_SQL),
+    (measure_queries.multiplied_count_effects, measure_sql.MULTIPLIED_COUNT_EFFECTS_SQL),
+    (measure_queries.readmission_columns_from_dates, measure_sql.READMISSION_COLUMNS_FROM_DATES_SQL),
     (quality_queries.claim_column_profile, quality_queries.CLAIM_COLUMN_PROFILE_SQL),
     (quality_queries.input_validation_report, quality_queries.INPUT_VALIDATION_REPORT_SQL),
     (quality_queries.duplicate_claim_lines, quality_queries.DUPLICATE_CLAIM_LINES_SQL),
@@ -83,6 +85,31 @@ def test_query_matches_sql(spark, small_folder, duck, query, sql):
     assert _rows(query(spark, small_folder).collect()) == _rows(duck.sql(sql).fetchall())
 
 
+def test_restated_rates_match_each_year_end(spark, small_folder, duck):
+    """Each report equals the yearly rates over the claims merged up to its year end."""
+    found = update_queries.rate_restatement_history(spark, small_folder).collect()
+    rates = {(r.as_of.year, r.snf_year): r for r in found}
+    first, last = duck.sql("SELECT min(year(timezone('UTC', received_at))), "
+                           "max(year(timezone('UTC', received_at))) FROM claim_updates").fetchall()[0]
+    expected = {}
+    for year in range(first, last + 1):
+        known = f"FROM (SELECT * FROM claim_updates WHERE year(timezone('UTC', received_at)) <= {year})"
+        merged = update_queries.CLAIM_UPDATES_MERGE_SQL.replace("FROM claim_updates", known)
+        rows = duck.sql(measure_sql.over_claims(merged, """
+            SELECT year(s.start), count(*), count(*) FILTER (WHERE a.snfrm_numer_yn = 'Y')
+            FROM attribution a JOIN (SELECT member_id, caseadmitid, min(prm_fromdate_case) AS start
+                                     FROM snf_cases GROUP BY ALL) s
+              ON a.member_id = s.member_id AND a.caseadmitid IS NOT DISTINCT FROM s.caseadmitid
+            WHERE a.snfrm_denom_yn = 'Y' GROUP BY 1""")).fetchall()
+        expected |= {(year, r[0]): (r[1], r[2]) for r in rows if r[0] <= year}
+    assert expected and len(rates) == len(found)
+    assert {k: (r.denominator_cases, r.numerator_cases) for k, r in rates.items()} == expected
+    for (year, snf_year), row in rates.items():
+        before = rates.get((year - 1, snf_year))
+        change = before and row.readmission_rate - before.readmission_rate
+        assert row.rate_change == (change and pytest.approx(change))
+
+
 def test_risk_standardized_ratio_balances_observed_and_expected(spark, small_folder, duck):
     """Indirect standardisation: expected readmissions sum to the observed ones."""
     rows = report_queries.risk_standardized_readmission_ratio(spark, small_folder).collect()
