@@ -4,8 +4,9 @@ Each readmission link with a match is an edge from a stay to the stay it
 names. Chains are explored breadth-first as repeated joins of a frontier
 with the edges, the way graph traversals run on Spark: every round joins
 only the newly reached stays, drops those already reached from the same
-index stay, and checkpoints the result to cut lineage. The loop ends when a
-round reaches nothing new, so cycles and self-pointers terminate.
+index stay, and writes the rest once, as the round's part of one table. The
+loop ends when a round reaches nothing new, so cycles and self-pointers
+terminate.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflags.operators.episodes import readmission_link
-from claimflags.session import checkpoint_root
+from claimflags.session import job_folder
+from claimflags.sources.storage import write_parquet
 
 SRC = ["member_id", "src_from", "src_to"]
 NODE = ["node_from", "node_to"]
@@ -47,30 +49,30 @@ def readmission_chains(stays: DataFrame, index: DataFrame) -> DataFrame:
     reachable by one or more edges; ``chain_depth`` is the largest of their
     shortest distances. Both are 0 when nothing is reachable.
     """
-    checkpoint_root(stays.sparkSession)
-    edges = pointer_edges(stays).checkpoint()
+    spark = stays.sparkSession
+    folder = job_folder(spark, "readmission_chains")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        write_parquet(rows, f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = written(pointer_edges(stays), "edges")
     sources = (index.select("member_id", F.col("prm_fromdate_case").alias("src_from"),
                             F.col("prm_todate_case").alias("src_to")).distinct())
-    visited = sources.select(*SRC, F.col("src_from").alias("node_from"),
-                             F.col("src_to").alias("node_to"), F.lit(0).alias("depth"))
-    visited = visited.checkpoint()
-    frontier = visited
     depth = 0
-    while True:
+    frontier = written(sources.select(*SRC, F.col("src_from").alias("node_from"),
+                                      F.col("src_to").alias("node_to")), "reached/depth=0")
+    while not frontier.isEmpty():
         depth += 1
+        visited = spark.read.parquet(f"{folder}/reached")
         step = frontier.join(edges, _same(frontier, edges, [
             ("member_id", "member_id"), ("node_from", "edge_from"), ("node_to", "edge_to")]))
         reached = step.select(frontier["member_id"], "src_from", "src_to",
                               F.col("next_from").alias("node_from"),
                               F.col("next_to").alias("node_to")).distinct()
-        new = (reached.join(visited, _same(reached, visited, [
-            ("member_id", "member_id"), ("src_from", "src_from"), ("src_to", "src_to"),
-            ("node_from", "node_from"), ("node_to", "node_to")]), "left_anti")
-               .withColumn("depth", F.lit(depth))).checkpoint()
-        if new.isEmpty():
-            break
-        visited = visited.unionByName(new).checkpoint()
-        frontier = new
+        frontier = written(reached.join(visited, _same(reached, visited, [
+            (c, c) for c in [*SRC, *NODE]]), "left_anti"), f"reached/depth={depth}")
+    visited = spark.read.parquet(f"{folder}/reached")
     reach = (visited.where(F.col("depth") > 0)
              .groupBy(*SRC).agg(F.count("*").alias("reachable_stays"),
                                 F.max("depth").alias("chain_depth")))
