@@ -10,16 +10,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflags.llm.shingles import word_hashes
+
 FEATURE_BITS = 18
 ORDERS = (1, 2, 3)  # n-gram lengths in bytes
 HASH_STEP = 0x9E3779B1
+REPEATED_ORDERS = (1, 2, 3, 4)  # lengths in words of n-grams that follow themselves
+REPEATED_SHARES = (0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
+FEATURES = 2 ** FEATURE_BITS + len(REPEATED_ORDERS) * len(REPEATED_SHARES)
+
+
+def repetition_ids(text: bytes) -> list[int]:
+    """Ids that tell which shares of the text repeat the 1, 2, 3 or 4 words before.
+
+    Hashed n-grams only say what occurs, so a text that repeats good words
+    over and over would pass without these.
+    """
+    words = word_hashes(text)
+    ids = []
+    for place, n in enumerate(REPEATED_ORDERS):
+        if len(words) > n:
+            share = np.mean(words[n:] == words[:-n])
+            first = 2 ** FEATURE_BITS + place * len(REPEATED_SHARES)
+            ids += range(first, first + int(np.searchsorted(REPEATED_SHARES, share, "right")))
+    return ids
 
 
 def ngram_ids(text: bytes, seen: np.ndarray) -> np.ndarray:
-    """Hashed ids of the distinct byte n-grams of ``text``.
+    """Ids of the distinct byte n-grams of ``text`` (hashed) and of its repetitions.
 
-    ``seen`` is an all-false array of ``2 ** FEATURE_BITS`` flags; it is used
-    as scratch space and left all false.
+    ``seen`` is an all-false array of ``FEATURES`` flags; it is used as
+    scratch space and left all false.
     """
     letters = np.frombuffer(text, np.uint8).astype(np.uint32)
     for n in ORDERS:
@@ -28,6 +49,7 @@ def ngram_ids(text: bytes, seen: np.ndarray) -> np.ndarray:
             for i in range(n):
                 codes = (codes << np.uint32(8)) | letters[i:len(letters) - n + 1 + i]
             seen[(codes * np.uint32(HASH_STEP)) >> np.uint32(32 - FEATURE_BITS)] = True
+    seen[repetition_ids(text)] = True
     ids = np.flatnonzero(seen)
     seen[ids] = False
     return ids
@@ -52,7 +74,7 @@ class QualityModel:
 def count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Log ratio of each n-gram's smoothed share among good and among bad texts."""
     counts = [1.0 + np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y == side]),
-                                minlength=2 ** FEATURE_BITS) for side in (1, 0)]
+                                minlength=FEATURES) for side in (1, 0)]
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
@@ -109,7 +131,7 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, penalty: float = 0.1,
     """
     if min((labels == 1).sum(), (labels == 0).sum()) < 10:
         share = (float((labels == 1).sum()) + 1) / (len(labels) + 2)
-        return QualityModel(np.zeros(2 ** FEATURE_BITS), shift=float(np.log(share / (1 - share))))
+        return QualityModel(np.zeros(FEATURES), shift=float(np.log(share / (1 - share))))
     mixed = np.random.default_rng(seed).permutation(len(rows))
     aside = np.zeros(len(rows), bool)
     for side in (0, 1):
@@ -123,7 +145,7 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, penalty: float = 0.1,
 
 
 def _features(batches):
-    seen = np.zeros(2 ** FEATURE_BITS, bool)
+    seen = np.zeros(FEATURES, bool)
     for batch in batches:
         ids = [ngram_ids(t.encode(), seen).astype(np.int32) for t in batch.column(0).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32())), batch.column(1)],
@@ -156,7 +178,7 @@ def quality_scorer(spark: SparkSession, model: QualityModel) -> Callable[[Column
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        seen = np.zeros(2 ** FEATURE_BITS, bool)
+        seen = np.zeros(FEATURES, bool)
         return pa.array([shared.value.score(ngram_ids((t or "").encode(), seen))
                          for t in texts.to_pylist()], pa.float64())
 
