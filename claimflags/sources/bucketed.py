@@ -1,0 +1,66 @@
+"""Tables in buckets, of which a change rewrites only those that it touches.
+
+Every version of a table is a folder that holds the rewritten buckets alone. A
+small index, written last, names each bucket's newest version, so a change
+counts once its index is complete and can be repeated until then. All tables
+of one ``BucketedTables`` share the index; each must hold rows for the same
+buckets.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimflags.sources.storage import is_complete, list_subfolders, write_parquet
+
+INDEX_SCHEMA = "bucket int, version long"
+
+
+class BucketedTables:
+    """Tables under ``folder``, split into ``count`` buckets (the same number in every run)."""
+
+    def __init__(self, spark: SparkSession, folder: str, count: int):
+        self.spark, self.folder, self.count = spark, folder, count
+
+    def bucket(self) -> Column:
+        """A claim line's bucket: all lines of a member share one, lines without a member spread."""
+        owner = F.coalesce(F.col("member_id"), F.col("sequencenumber").cast("string"))
+        return F.pmod(F.xxhash64(owner), F.lit(self.count)).cast("int")
+
+    def _path(self, table: str, version: int) -> str:
+        return f"{self.folder}/{table}/version_{version:012d}"
+
+    def index(self, below: int | None = None) -> dict[int, int]:
+        """Newest version of every bucket, as of the last change before version ``below``."""
+        versions = [int(name.split("_")[1]) for name in list_subfolders(self.spark, f"{self.folder}/index")]
+        done = [v for v in versions if (below is None or v < below)
+                and is_complete(self.spark, self._path("index", v))]
+        if not done:
+            return {}
+        rows = self.spark.read.schema(INDEX_SCHEMA).parquet(self._path("index", max(done))).collect()
+        return {row.bucket: row.version for row in rows}
+
+    def read(self, table: str, index: dict[int, int], schema, only: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows as of ``index``, of the buckets ``only`` if given."""
+        wanted = index if only is None else index.keys() & set(only)
+        paths = [f"{self._path(table, index[b])}/bucket={b}" for b in sorted(wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write(self, table: str, version: int, rows: DataFrame) -> dict[int, int]:
+        """Write ``rows`` as the new content of their buckets; return these as an index."""
+        path = self._path(table, version)
+        # Rebalancing joins small buckets' rows in few files and splits large ones over tasks.
+        write_parquet(rows.withColumn("bucket", self.bucket()).hint("rebalance", F.col("bucket")),
+                      path, ["bucket"])
+        return {int(name.split("=")[1]): version for name in list_subfolders(self.spark, path)
+                if name.startswith("bucket=")}
+
+    def commit(self, version: int, index: dict[int, int]) -> None:
+        """Make ``index`` the current state; it has one row per bucket."""
+        rows = self.spark.createDataFrame(sorted(index.items()), INDEX_SCHEMA)
+        write_parquet(rows.coalesce(1), self._path("index", version))

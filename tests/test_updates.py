@@ -168,3 +168,26 @@ def test_flag_stream_keeps_the_newest_update_across_batches(spark):
     stale = updates.merge_claim_updates(inputs.outclaims, spark.createDataFrame(
         later, CLAIM_UPDATES_SCHEMA))
     assert sorted(map(tuple, MeasurePlan(inputs.replace(outclaims=stale)).decorate().collect())) != full
+
+
+def test_flag_stream_rewrites_only_the_buckets_it_touches(spark):
+    # Made-up updates: the last one voids a line and so may leave a bucket without rows.
+    rows = histories() + [facility_line(200, None, case="orphan")]
+    batches = [[_update(1, T(2019, 2, 1), "replace", facility_line(21, "stayed_well", status="20"))],
+               [_void(2, T(2019, 2, 2), 200)]]
+    inputs = bind_inputs(tables(spark, rows))
+    src, out = tempfile.mkdtemp(prefix="run-feed-"), tempfile.mkdtemp(prefix="run-stream-")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, CLAIM_UPDATES_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(src, f"part{i:02d}"))
+        flags = updates_stream.snfrm_stream_flags(spark, inputs, os.path.join(src, "part*"), out,
+                                                  buckets=1000)
+    merged = updates.merge_claim_updates(
+        inputs.outclaims, spark.createDataFrame(batches[0] + batches[1], CLAIM_UPDATES_SCHEMA))
+    full = MeasurePlan(inputs.replace(outclaims=merged)).decorate()
+    assert sorted(map(tuple, flags.collect())) == sorted(map(tuple, full.collect()))
+    for table in ("claims", "flags"):
+        versions = sorted(os.listdir(os.path.join(out, "stream_tables", table)))
+        written = [sum(name.startswith("bucket=") for name in os.listdir(
+            os.path.join(out, "stream_tables", table, version))) for version in versions]
+        assert written[0] > 2 and written[1:] == [1, 0]
