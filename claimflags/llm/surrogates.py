@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,30 +93,37 @@ def _name(entity: Column, stream: Column, attempt: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of ``entity``, decided by ``key``, identity and attempt alone."""
+    """The replacement of ``entity``, decided by ``key``, identity and attempt alone.
+
+    Later attempts are longer, so that there is always room for one more. Numbers
+    keep their length for eight attempts. Nothing of a secret's value stays.
+    """
     stream = F.sha2(F.concat_ws("|", F.lit(key), identity, attempt.cast("string")), 256)
     kept = F.regexp_extract(entity, KEPT, 0)
     rest = F.substring(entity, F.length(kept) + 1, F.length(entity))
     longer = F.substring(stream, F.lit(1), attempt.cast("int") * 4)
     mailbox = F.concat(_same_format(F.substring_index(F.lower(entity), "@", 1), stream), longer)
+    more_digits = F.translate(F.substring(stream, F.lit(1), attempt.cast("int") - 7), "abcdef", "012345")
     return (F.when(kind == "email", F.concat(mailbox, F.lit("@"), _pick(stream, 14, [
                 "example.com", "example.net", "example.org"])))
-            .when(kind == "address", F.concat_ws(".", F.lit("10"), *[
-                _number(stream, F.lit(i), 256).cast("string") for i in (1, 2, 3)]))
+            .when(kind == "address", F.concat(F.concat_ws(".", F.lit("10"), *[
+                _number(stream, F.lit(i), 256).cast("string") for i in (1, 2, 3)]), more_digits))
+            .when(kind == "secret", F.concat(
+                kept, _same_format(F.regexp_replace(rest, "[^0-9A-Za-z]", "x"), stream), longer))
             .when(kind == "name", F.concat(kept, _name(entity, stream, attempt)))
-            .otherwise(F.concat(kept, _same_format(rest, stream))))
+            .otherwise(F.concat(kept, _same_format(rest, stream), more_digits)))
 
 
-def settle_surrogates(entities: DataFrame, key: str, most_attempts: int = 12) -> DataFrame:
+def settle_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Find for each identity the first attempt whose surrogate is its own.
 
     ``entities`` has ``kind``, ``identity`` and a ``sample`` spelling. A
     surrogate is refused if it is itself a real entity of the corpus, or if
     another identity has it already or bids for it in the same attempt and
-    sorts first. Raises ``RuntimeError`` if any remain after all attempts.
+    sorts first. Surrogates grow with the attempts until all have their own.
     """
     settled, waiting = None, entities
-    for attempt in range(most_attempts):
+    for attempt in count():
         bids = waiting.withColumn("attempt", F.lit(attempt)).withColumn(
             "alias", identity_of(F.col("kind"), surrogate(
                 F.col("kind"), F.col("sample"), F.col("identity"), F.col("attempt"), key)))
@@ -128,7 +137,6 @@ def settle_surrogates(entities: DataFrame, key: str, most_attempts: int = 12) ->
                          "surrogates_waiting")
         if waiting.isEmpty():
             return settled
-    raise RuntimeError("some entities have no surrogate of their own; use a longer format or more attempts")
 
 
 def replace_personal_data(documents: DataFrame, key: str, id_column: str = "doc_id",
