@@ -14,21 +14,25 @@ MALE_TITLES = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин)"
 FEMALE_TITLES = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа)"
 OTHER_TITLES = r"(?:Dr|Prof|Доктор)"
 TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.? "
-SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?"
+# A secret's name may go on after the last such word, as in "secret_key", and be quoted.
+SECRET_WORD = r"(?i:password|passwd|secret|token|api[_-]?key)"
+SECRET_NAME = rf"{SECRET_WORD}(?:(?!{SECRET_WORD})[\w-])*+[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?"
+NAMED_SECRET = rf"{SECRET_NAME}[^\s\"']{{6,}}"
 
 # What marks each kind of entity; the first that fits decides.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "secret": rf"{SECRET_NAME}[^\s\"']{{6,}}|AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])",
+    "secret": rf"{NAMED_SECRET}|AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])",
     "card": r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}[ .-]\d{2,5}(?!\d)"
              r"|\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}(?![.-]?\d)|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "name": rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
-ENTITY = r"(?<![\p{L}\p{N}_@+])(?:" + "|".join(KINDS.values()) + ")"
+# A secret's word may also end a longer name, as in "DB_PASSWORD".
+ENTITY = r"(?<![\p{L}\p{N}_@+])(?:" + "|".join(KINDS.values()) + ")|" + NAMED_SECRET
 # The part of an entity that stays: country code, title, variable name or key prefix.
-KEPT = rf"^(?:\+\d{{1,3}}(?=[ .(-])|{TITLE}|{SECRET_NAME}|AKIA)"
+KEPT = rf"^(?:\+\d{{1,3}}(?=[ .(-])|{TITLE}|(?:{SECRET_NAME})?(?:AKIA(?=[0-9A-Z]{{16}}$))?)"
 
 LATIN_SYLLABLES = "bar den fal gor hol kem lin mor nad pel rin sol tam ver wil zan".split()
 CYRILLIC_SYLLABLES = "бар вен гол дор зим кал лин мор нов пет рад сол тар фед хол яр".split()
@@ -44,9 +48,10 @@ def kind_of(entity: Column) -> Column:
 
 
 def identity_of(kind: Column, entity: Column) -> Column:
-    """What two spellings of one entity share: digits for numbers, else lower case."""
+    """What two spellings share: a number's digits, a secret's value, else the lower case."""
     digits = F.regexp_replace(entity, r"\D", "")
-    plain = F.when(kind.isin("phone", "card"), digits).when(kind == "secret", entity).otherwise(F.lower(entity))
+    value = F.regexp_replace(entity, f"^{SECRET_NAME}", "")
+    plain = F.when(kind.isin("phone", "card"), digits).when(kind == "secret", value).otherwise(F.lower(entity))
     return F.concat(kind, F.lit(":"), plain)
 
 
