@@ -19,9 +19,9 @@ SEQUENCE = 5
 LEAKS_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def sequences(words: list[str]) -> list[tuple[str, ...]]:
-    """Runs of five words; shorter texts are one run."""
-    return [tuple(words[i:i + SEQUENCE]) for i in range(max(1, len(words) - SEQUENCE + 1))]
+def sequences(words: list[str], length: int = SEQUENCE) -> list[tuple[str, ...]]:
+    """Runs of ``length`` words; shorter texts are one run."""
+    return [tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))]
 
 
 class ItemIndex:
@@ -103,9 +103,13 @@ class ItemIndex:
             distinct = np.unique(terms[start:start + passage])
             likely = self.above_threshold(distinct[distinct < unknown])
             if likely:
-                runs = set(sequences(words[start:start + passage]))
+                runs_by_length: dict[int, set[tuple[str, ...]]] = {}
                 for item, score in likely:
                     question, answer = self.parts[item]
+                    length = len(next(iter(answer)))  # an item under five words is one shorter run
+                    if length not in runs_by_length:
+                        runs_by_length[length] = set(sequences(words[start:start + passage], length))
+                    runs = runs_by_length[length]
                     row = (score, len(question & runs) / len(question), len(answer & runs) / len(answer))
                     found[item] = max(found.get(item, row), row, key=lambda r: (min(r[1:]), r[0]))
         return found
@@ -129,7 +133,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     possible score stays below it are skipped. A retrieved item counts as a
     leak if the passage holds at least ``least_overlap`` of the five-word runs
     of its question (the first part) and of its answer (the last
-    ``answer_share``).
+    ``answer_share``). An item of fewer words has to occur as a whole.
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``score``
     and the two overlaps. The index is built from ``ITEMS_PER_INDEX`` items at
