@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflags.llm.scratch import stored
+
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 16
@@ -24,28 +26,42 @@ def sequences(words: list[str], length: int = SEQUENCE) -> list[tuple[str, ...]]
     return [tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))]
 
 
+def _word_counts(batches):
+    """Items that hold each word; the row without a word has all items, their words and the longest."""
+    for batch in batches:
+        texts = [words for text in batch.column("text").to_pylist() if (words := WORD.findall(text.lower()))]
+        found = Counter(word for words in texts for word in set(words))
+        sizes = [len(words) for words in texts]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *found], pa.string()), pa.array([len(texts), *found.values()], pa.int64()),
+             pa.array([sum(sizes)] + [0] * len(found), pa.int64()),
+             pa.array([max(sizes, default=0)] + [0] * len(found), pa.int64())],
+            ["word", "items", "words", "longest"])
+
+
 class ItemIndex:
     """BM25 weights of items by term, with the largest weight of each block of items.
 
     Weights are divided by the item's score for its own text as the query, so
-    1 means that every term of the item was found.
+    1 means that every term of the item was found. ``found`` (items that hold
+    each word), ``n_items``, ``mean`` and ``longest`` (words of an item) are those
+    of the whole benchmark, so that scores are the same in whatever parts it comes.
     """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, answer_share: float):
+    def __init__(self, items: list[tuple[int, str]], threshold: float, answer_share: float,
+                 found: dict[str, int], n_items: int, mean: float, longest: int):
         texts = [(item_id, WORD.findall(text.lower())) for item_id, text in items]
         texts = sorted((t for t in texts if t[1]), key=lambda t: len(t[1]))
         self.threshold = threshold
         self.item_ids = [item_id for item_id, _ in texts]
-        self.longest = max((len(words) for _, words in texts), default=0)
+        self.longest = longest
         self.terms: dict[str, int] = {}
-        found = Counter(word for _, words in texts for word in set(words))
-        mean = np.mean([len(words) for _, words in texts]) if texts else 1.0
         postings = []
         telling: dict[int, float] = {}
         for item, (_, words) in enumerate(texts):
             weights = {}
             for word, n in Counter(words).items():
-                rarity = np.log(1 + (len(texts) - found[word] + 0.5) / (found[word] + 0.5))
+                rarity = np.log(1 + (n_items - found[word] + 0.5) / (found[word] + 0.5))
                 weights[word] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean))
             whole, common = sum(weights.values()), 0.0
             for word, weight in sorted(weights.items(), key=lambda w: (w[1], w[0])):
@@ -149,10 +165,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"),
                              F.col(text_column).alias("text")).where("text is not null")
+    counts_schema = "word string, items long, words long, longest long"
+    counts = stored(items.mapInArrow(_word_counts, counts_schema).groupBy("word").agg(
+        F.sum("items").alias("items"), F.sum("words").alias("words"), F.max("longest").alias("longest")),
+        "leaks_word_counts")
+    whole = counts.where("word is null").first()
+    n_items, n_words, longest = (whole["items"], whole["words"], whole["longest"]) if whole else (0, 0, 0)
     found = None
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = ItemIndex([(r.item_id, r.text) for r in own], threshold, answer_share)
+        part_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        own_words = part_items.mapInArrow(_word_counts, counts_schema).select("word")
+        frequencies = {r["word"]: r["items"] for r in counts.join(own_words, "word", "left_semi").collect()}
+        index = ItemIndex([(r.item_id, r.text) for r in part_items.collect()], threshold, answer_share,
+                          frequencies, n_items, n_words / max(1, n_items), longest)
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches, shared=shared):
