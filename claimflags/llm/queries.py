@@ -14,7 +14,9 @@ from claimflags.llm.repeated_passages import remove_repeated_passages
 from claimflags.llm.sharding import shard_documents
 from claimflags.llm.source_mixing import mix_sources
 from claimflags.llm.surrogates import replace_personal_data
+from claimflags.llm.token_alignment import align_tokenizers
 from claimflags.llm.url_filter import filter_urls
+from claimflags.llm.whitening import whiten_embeddings
 from claimflags.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -82,3 +84,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharded = shard_documents(read_table(spark, folder, "documents"), SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                           "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align byte-level and piece tokens of all documents."""
+    return align_tokenizers(read_table(spark, folder, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings on their 16 leading components."""
+    return whiten_embeddings(read_table(spark, folder, "embeddings"))
