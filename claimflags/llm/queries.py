@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflags.llm.decontamination import find_leaks
 from claimflags.llm.exact_dedup import exact_duplicates
+from claimflags.llm.language_model import score_texts
 from claimflags.llm.line_dedup import drop_shared_lines
 from claimflags.llm.near_duplicates import near_duplicates
 from claimflags.llm.quality_classifier import score_quality, train_quality_model
@@ -94,3 +95,9 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
     """Whiten all embeddings on their 16 leading components."""
     return whiten_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a model of nine in ten of them, chosen by the checksum of the id."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return score_texts(read_table(spark, folder, "documents"), training)
