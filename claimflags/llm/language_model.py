@@ -51,6 +51,16 @@ def _pack(batches):
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(packed, pa.binary())], ["block", "rows"])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones, and so on: small numbers compress well this way."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _values(planes: bytes, kind: type, rows: int = 1) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).reshape(rows, -1)
+
+
 class Block:
     """The tokens of a block of documents, each with the token before it."""
 
@@ -79,7 +89,7 @@ def _messages(block: int, kind: int, keys: np.ndarray, counts: list[np.ndarray],
     edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges), len(keys)]
     table = np.array(counts, np.int32)
-    return [(kind, shard, block, keys[a:b].tobytes(), table[:, a:b].tobytes())
+    return [(kind, shard, block, _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(table[:, a:b]))
             for shard, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
@@ -103,9 +113,9 @@ def _count(shards: int):
 def _add_up(messages: pa.Table) -> pa.Table:
     """Answer every block's message with the totals over all blocks, and sum up the shard."""
     rows = messages.sort_by("block").to_pylist()
-    keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows])
     sizes = [len(r["keys"]) // 8 for r in rows]
-    counts = np.hstack([np.frombuffer(r["counts"], np.int32).reshape(-1, n) for r, n in zip(rows, sizes)])
+    keys = np.concatenate([np.cumsum(_values(r["keys"], np.uint64)) for r in rows])
+    counts = np.hstack([_values(r["counts"], np.int32, len(r["counts"]) // 4 // n) for r, n in zip(rows, sizes)])
     seen = np.flatnonzero(counts.any(axis=0))
     known, first = np.unique(keys[seen], return_index=True)
     is_first = np.zeros(len(keys), bool)
@@ -118,14 +128,14 @@ def _add_up(messages: pa.Table) -> pa.Table:
     kind, shard = rows[0]["kind"], rows[0]["shard"]
     stops = np.cumsum(sizes)
     return _table([(kind, shard, SUMMARY, summary.tobytes(), b"")]
-                  + [(kind, shard, r["block"], totals[:, stop - n:stop].tobytes(), is_first[stop - n:stop].tobytes())
+                  + [(kind, shard, r["block"], _planes(totals[:, stop - n:stop]), is_first[stop - n:stop].tobytes())
                      for r, stop, n in zip(rows, stops, sizes)], ANSWER)
 
 
 def _answers(table: pa.Table, kind: int, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The totals of a block's keys, in their order, and whether the block holds them first."""
     rows = sorted((r for r in table.to_pylist() if r["kind"] == kind), key=lambda r: r["shard"])
-    return (np.hstack([np.frombuffer(r["totals"], np.int64).reshape(columns, -1) for r in rows]),
+    return (np.hstack([_values(r["totals"], np.int64, columns) for r in rows]),
             np.concatenate([np.frombuffer(r["first"], bool) for r in rows]))
 
 
