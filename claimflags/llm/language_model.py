@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from claimflags.llm.scratch import stored
 from claimflags.llm.shingles import word_hashes
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORDS, PAIRS, NEIGHBOURS = 0, 1, 2  # what a message counts
