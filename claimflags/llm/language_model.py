@@ -71,17 +71,20 @@ class Block:
         self.sizes = np.array([len(t) + 1 for t in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.tokens = np.concatenate([part for text in texts for part in (text, [END])])
-        self.before = np.concatenate([[START], self.tokens[:-1]])
-        self.before[self.starts] = START
+        before = np.concatenate([[START], self.tokens[:-1]])
+        before[self.starts] = START
         self.training = np.repeat(self.rows.column("training").to_numpy(), self.sizes)
-        self.pairs = (self.before ^ (self.before >> np.uint64(29))) * MIX + self.tokens
-        self.pairs = (self.pairs ^ (self.pairs >> np.uint64(32))) * MIX
+        pairs = (before ^ (before >> np.uint64(29))) * MIX + self.tokens
+        pairs = (pairs ^ (pairs >> np.uint64(32))) * MIX
         # Words include the start, which counts as often as it precedes a token.
-        self.words = np.unique(np.append(self.tokens, START))
-        self.distinct, self.sample = np.unique(self.pairs, return_index=True)
+        self.words, place = np.unique(np.append(self.tokens, START), return_inverse=True)
+        self.token_word = place[:-1]
+        self.before_word = np.concatenate([place[-1:], place[:-2]])
+        self.before_word[self.starts] = place[-1]
+        self.distinct, self.sample, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
 
-    def counts(self, keys: np.ndarray, of: np.ndarray) -> np.ndarray:
-        return np.bincount(np.searchsorted(keys, of), minlength=len(keys))
+    def word_counts(self, places: np.ndarray) -> np.ndarray:
+        return np.bincount(places, minlength=len(self.words))
 
 
 def _messages(block: int, kind: int, keys: np.ndarray, counts: list[np.ndarray], shards: int) -> list[tuple]:
@@ -102,9 +105,9 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 def _count(shards: int):
     def count(packed: pa.Table) -> pa.Table:
         number, block = packed.column("block")[0].as_py(), Block(packed)
-        known = block.training
-        words = block.counts(block.words, np.append(block.tokens[known], block.before[known & (block.before == START)]))
-        pairs = block.counts(block.distinct, block.pairs[known])
+        known, starts = block.training, block.starts[block.training[block.starts]]
+        words = block.word_counts(np.append(block.token_word[known], block.before_word[starts]))
+        pairs = np.bincount(block.pair[known], minlength=len(block.distinct))
         return _table(_messages(number, WORDS, block.words, [words], shards)
                       + _messages(number, PAIRS, block.distinct, [pairs], shards), MESSAGE)
     return count
@@ -145,9 +148,9 @@ def _count_neighbours(shards: int):
         number, block = packed.column("block")[0].as_py(), Block(packed)
         (totals,), first = _answers(answers, PAIRS)
         sample, totals = block.sample[first], totals[first]
-        followers = [block.counts(block.words, block.before[sample[chosen]])
+        followers = [block.word_counts(block.before_word[sample[chosen]])
                      for chosen in (totals == 1, totals == 2, totals > 2)]
-        predecessors = block.counts(block.words, block.tokens[sample])
+        predecessors = block.word_counts(block.token_word[sample])
         return _table(_messages(number, NEIGHBOURS, block.words, [*followers, predecessors], shards), MESSAGE)
     return count
 
@@ -210,20 +213,19 @@ def _score(totals: Totals, names: list[str]):
         single = totals.word_share / (totals.words + 1) + (
             (before - totals.word_discounts[np.minimum(before, 3)]) / max(totals.distinct_pairs, 1))
         spared = taken[1] * once + taken[2] * twice + taken[3] * often
-        first, second = (np.searchsorted(block.words, side[block.sample]) for side in (block.before, block.tokens))
+        first, second = block.before_word[block.sample], block.token_word[block.sample]
         context = word_counts[first]
         seen = np.maximum(context, 1)
         chance = np.where(context > 0, (pair_counts - taken[np.minimum(pair_counts, 3)] + spared[first] * single[second])
                           / seen, single[second])
         base = np.log10((word_counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
-        pair_keys, pair_scores = _mapped(block.distinct), _mapped(np.log10(chance))
-        word = np.searchsorted(block.words, block.tokens)
+        pair_scores = _mapped(np.log10(chance))
         per_text = lambda values: np.add.reduceat(values, block.starts)
         return pa.table([
             block.rows.column("doc_id"), pa.array(~block.rows.column("training").to_numpy()), pa.array(block.sizes),
-            pa.array(per_text((word_counts[word] > 0).astype(np.int64))),
-            pa.array(np.full(len(block.sizes), totals.tokens)), pa.array(per_text(base[word])),
-            pa.array(per_text(pair_scores[np.searchsorted(pair_keys, block.pairs)]))], names)
+            pa.array(per_text((word_counts[block.token_word] > 0).astype(np.int64))),
+            pa.array(np.full(len(block.sizes), totals.tokens)), pa.array(per_text(base[block.token_word])),
+            pa.array(per_text(pair_scores[block.pair]))], names)
     return score
 
 
