@@ -127,17 +127,17 @@ class MeasurePlan:
         return attribution.decorate_lines(self.inputs.outclaims, self.snf_attribution, columns)
 
 
-def calculate_snfrm_decorator(tables: Mapping[str, DataFrame], **_ignored) -> DataFrame:
+def calculate_snfrm_decorator(dfs_input: Mapping[str, DataFrame], **_ignored) -> DataFrame:
     """Flag every claim line for the SNF readmission measure.
 
-    ``tables`` maps names to DataFrames: ``outclaims``, ``members``,
+    ``dfs_input`` maps names to DataFrames: ``outclaims``, ``members``,
     ``member_time`` and ``exclusion_codes`` (or ``member``/``reference``).
     Returns ``sequencenumber, snfrm_numer_yn, snfrm_denom_yn`` with one row
     per claim line. The stays and index stays are written under the
     checkpoint folder while the plan is built (they feed several stages);
     the rest runs at the caller's first action.
     """
-    return MeasurePlan(tables).decorate()
+    return MeasurePlan(dfs_input).decorate()
 
 
 class SnfrmDecorator:
