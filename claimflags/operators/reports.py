@@ -155,20 +155,28 @@ def readmission_rate_by_age_band(attribution: DataFrame, cases: DataFrame,
     return _rates_by(df, age_band(age), "age_band")
 
 
-def readmission_rate_by_facility(attribution: DataFrame, outclaims: DataFrame,
-                                 providers: DataFrame) -> DataFrame:
-    """Rate per facility that billed the case; NULL where no line of the case names one.
+def billing_facility(lines: DataFrame, billing: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """The facility ``column`` that billed each group of claim lines, where a line names one.
 
-    Lines of one case may name several facilities: the line with the most
-    admissions decides, then the lowest line key.
+    Lines of one group may name several: the line with the most admissions decides, then the
+    lowest line key.
     """
-    billed = providers.where(F.col("provider_id").isNotNull()).select("sequencenumber", "provider_id")
+    billed = billing.where(F.col(column).isNotNull()).select("sequencenumber", column)
     order = F.struct("prm_admits", -F.col("sequencenumber"))
-    facility = (outclaims.where(F.col("prm_line") == SPEC.snf_line)
-                .select("member_id", "caseadmitid", "sequencenumber", "prm_admits")
-                .join(billed, "sequencenumber").groupBy("member_id", "caseadmitid")
-                .agg(F.max_by("provider_id", order).alias("provider_id")))
-    df = null_safe_join(attribution, facility, ["member_id", "caseadmitid"], "left")
+    return (lines.select(*keys, "sequencenumber", "prm_admits").join(billed, "sequencenumber")
+            .groupBy(*keys).agg(F.max_by(column, order).alias(column)))
+
+
+def case_facilities(outclaims: DataFrame, providers: DataFrame) -> DataFrame:
+    """The nursing facility of each (member, case id)."""
+    return billing_facility(outclaims.where(F.col("prm_line") == SPEC.snf_line), providers, "provider_id",
+                            ["member_id", "caseadmitid"])
+
+
+def readmission_rate_by_facility(attribution: DataFrame, outclaims: DataFrame,
+                                 providers: DataFrame) -> DataFrame:
+    """Rate per facility that billed the case; NULL where no line of the case names one."""
+    df = null_safe_join(attribution, case_facilities(outclaims, providers), ["member_id", "caseadmitid"], "left")
     return _rates_by(df, F.col("provider_id"), "provider_id")
 
 
