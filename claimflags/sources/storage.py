@@ -33,6 +33,12 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:

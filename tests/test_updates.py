@@ -4,12 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from claimflags import MeasurePlan
 from claimflags.operators import updates
 from claimflags.operators.reconcile import compare_flag_tables
 from claimflags.sources.schema import CLAIM_UPDATES_SCHEMA, OUTCLAIMS_SCHEMA
 from claimflags.sources.tables import bind_inputs
 from claimflags.streaming import updates_stream
+from claimflags.streaming.member_stream import MemberStream
 from tests.scenarios import facility_line, histories, tables
 
 D = dt.date
@@ -171,23 +174,43 @@ def test_flag_stream_keeps_the_newest_update_across_batches(spark):
 
 
 def test_flag_stream_rewrites_only_the_buckets_it_touches(spark):
-    # Made-up updates: the last one voids a line and so may leave a bucket without rows.
+    # Made-up updates: the last one voids a line and so leaves a bucket without rows.
     rows = histories() + [facility_line(200, None, case="orphan")]
     batches = [[_update(1, T(2019, 2, 1), "replace", facility_line(21, "stayed_well", status="20"))],
                [_void(2, T(2019, 2, 2), 200)]]
     inputs = bind_inputs(tables(spark, rows))
     src, out = tempfile.mkdtemp(prefix="run-feed-"), tempfile.mkdtemp(prefix="run-stream-")
+
+    def files(table):
+        return {os.path.join(path, name) for path, _, names in os.walk(os.path.join(out, "stream_flags", table))
+                for name in names if name.endswith(".parquet")}
+
     for i, batch in enumerate(batches):
         spark.createDataFrame(batch, CLAIM_UPDATES_SCHEMA).coalesce(1).write.parquet(
             os.path.join(src, f"part{i:02d}"))
+        before = {table: files(table) for table in ("claims", "derived")}
         flags = updates_stream.snfrm_stream_flags(spark, inputs, os.path.join(src, "part*"), out,
                                                   buckets=1000)
+        if i:
+            assert all(len(before[t]) > 5 and len(before[t] - files(t)) == 1 for t in before)
     merged = updates.merge_claim_updates(
         inputs.outclaims, spark.createDataFrame(batches[0] + batches[1], CLAIM_UPDATES_SCHEMA))
     full = MeasurePlan(inputs.replace(outclaims=merged)).decorate()
     assert sorted(map(tuple, flags.collect())) == sorted(map(tuple, full.collect()))
-    for table in ("claims", "flags"):
-        versions = sorted(os.listdir(os.path.join(out, "stream_tables", table)))
-        written = [sum(name.startswith("bucket=") for name in os.listdir(
-            os.path.join(out, "stream_tables", table, version))) for version in versions]
-        assert written[0] > 2 and written[1:] == [1, 0]
+
+
+def test_member_stream_repeats_a_stopped_batch(spark, monkeypatch):
+    """A batch stopped after the claims were replaced still finds the members that lost a line."""
+    inputs = bind_inputs(tables(spark, histories()))
+    ups = spark.createDataFrame([_update(1, T(2019, 2, 1), "replace", facility_line(21, "returned"))], CLAIM_UPDATES_SCHEMA)
+    stream = MemberStream(spark, inputs, tempfile.mkdtemp(prefix="run-stream-"),
+                          lambda plan: plan.decorate(["sequencenumber", "member_id"]))
+    deciding = updates.latest_updates(ups)
+    with monkeypatch.context() as patch:
+        patch.setattr(stream, "_derived", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream.apply(deciding, 0)
+    full = MeasurePlan(inputs.replace(outclaims=updates.merge_claim_updates(inputs.outclaims, ups))).decorate()
+    for _ in range(2):
+        stream.apply(deciding, 0)
+        assert sorted(map(tuple, stream.read("derived").drop("member_id").collect())) == sorted(map(tuple, full.collect()))
