@@ -69,10 +69,11 @@ def _denominator(conditions: DataFrame) -> F.Column:
 
 
 def _numerator(conditions: DataFrame) -> F.Column:
-    return _denominator(conditions) & _readmitted()
+    return _denominator(conditions) & readmitted()
 
 
-def _readmitted() -> F.Column:
+def readmitted() -> F.Column:
+    """The pointed-to stay counts as an unplanned readmission."""
     return (is_yes("prm_readmit_all_cause_yn")
             & is_yes("planned_readmit_thrusnf_elig_yn")
             & F.coalesce(F.col("plannedadmit_thrusnf_yn") == NO, F.lit(False)))
@@ -101,8 +102,8 @@ def multiplied_count_effects(counts: DataFrame) -> DataFrame:
         "snf_count": F.coalesce("snf_in_window", F.lit(0)) <= 1,
         "enrollment": _enrolled(F.coalesce("months_in_window", F.lit(0)))}
     denom, single = (reduce(and_, conditions.values()) for conditions in (holds, once))
-    flags = {"snfrm_denom_yn": denom, "snfrm_numer_yn": denom & _readmitted(),
-             "single_denom_yn": single, "single_numer_yn": single & _readmitted()}
+    flags = {"snfrm_denom_yn": denom, "snfrm_numer_yn": denom & readmitted(),
+             "single_denom_yn": single, "single_numer_yn": single & readmitted()}
     return (counts.select(*STAY_KEY, *[flag.alias(name) for name, flag in flags.items()])
             .groupBy(*STAY_KEY).agg(*[yes_no(F.max(name)).alias(name) for name in flags])
             .where("snfrm_denom_yn <> single_denom_yn or snfrm_numer_yn <> single_numer_yn"))

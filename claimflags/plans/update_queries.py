@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflags.operators import reports, updates
+from claimflags.operators import drift, reports, updates
 from claimflags.plans.measure import MeasurePlan
 from claimflags.plans.measure_sql import over_claims
+from claimflags.plans.release import release_measure
 from claimflags.session import job_folder
 from claimflags.sources.schema import CLAIM_COLUMN_NAMES
 from claimflags.sources.storage import materialize
@@ -43,6 +44,28 @@ def flag_changes_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     return updates.flag_changes(before, after)
 
 
+def measure_drift_report(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """How the claim updates shift the measure's counts, by exclusion reason.
+
+    Members that no update touches keep their statuses, so only the others are measured again.
+    """
+    out = job_folder(spark, "measure_drift_report", run_id)
+    inputs, ups = read_measure_inputs(spark, folder), _claim_updates(spark, folder)
+    before = materialize(spark, f"{out}/before", lambda: drift.stay_progress(MeasurePlan(inputs).conditions))
+    touched = materialize(spark, f"{out}/members", lambda: updates.members_to_refresh(inputs.outclaims, ups))
+    merged = materialize(spark, f"{out}/claims", lambda: updates.merge_claim_updates(inputs.outclaims, ups))
+    anew = drift.stay_progress(MeasurePlan(updates.restrict_to_members(
+        inputs.replace(outclaims=merged), touched, ups)).conditions)
+    return drift.measure_drift(before, anew.unionByName(before.join(touched, "member_id", "left_anti")))
+
+
+def measure_release_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Take in extract files and corrections, recompute the measure and publish all its tables; return the flags."""
+    releases, run = job_folder(spark, "releases", run_id).rsplit("/", 1)
+    return release_measure(spark, read_measure_inputs(spark, folder), read_table(spark, folder, "claims_csv"),
+                           _claim_updates(spark, folder), releases, run)
+
+
 def rate_restatement_history(spark: SparkSession, folder: str,
                              run_id: str | None = None) -> DataFrame:
     """How late updates restate each year's rate from one year-end report to the next."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimflags.sources.schema import MEASURE_INPUT_SCHEMAS
 
@@ -41,18 +42,16 @@ class MeasureInputs:
         return MeasureInputs(**merged)
 
 
-def missing_columns(name: str, df: DataFrame) -> list[str]:
-    """Required columns of input ``name`` that ``df`` lacks (exact names)."""
-    present = set(df.columns)
-    return [f.name for f in MEASURE_INPUT_SCHEMAS[name].fields if f.name not in present]
-
-
-def mistyped_columns(name: str, df: DataFrame) -> list[str]:
-    """Required columns of input ``name`` present in ``df`` with another type."""
+def require_schema(name: str, df: DataFrame, schema: StructType) -> None:
+    """Raise ``ValueError`` if ``df`` lacks a column of ``schema`` (exact names) or has it with another type."""
     found = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return [f"{f.name} ({found[f.name]}, expected {f.dataType.simpleString()})"
-            for f in MEASURE_INPUT_SCHEMAS[name].fields
-            if f.name in found and found[f.name] != f.dataType.simpleString()]
+    lacking = [f.name for f in schema.fields if f.name not in found]
+    if lacking:
+        raise ValueError(f"input table '{name}' lacks columns {lacking}")
+    mistyped = [f"{f.name} ({found[f.name]}, expected {f.dataType.simpleString()})"
+                for f in schema.fields if found[f.name] != f.dataType.simpleString()]
+    if mistyped:
+        raise ValueError(f"input table '{name}' has mistyped columns {mistyped}")
 
 
 def bind_inputs(tables: Mapping[str, DataFrame]) -> MeasureInputs:
@@ -73,12 +72,7 @@ def bind_inputs(tables: Mapping[str, DataFrame]) -> MeasureInputs:
     for name in MEASURE_INPUT_SCHEMAS:
         if name not in bound:
             raise KeyError(f"measure input table '{name}' is missing")
-        lacking = missing_columns(name, bound[name])
-        if lacking:
-            raise ValueError(f"input table '{name}' lacks columns {lacking}")
-        mistyped = mistyped_columns(name, bound[name])
-        if mistyped:
-            raise ValueError(f"input table '{name}' has mistyped columns {mistyped}")
+        require_schema(name, bound[name], MEASURE_INPUT_SCHEMAS[name])
         bound[name] = bound[name].select(*[f.name for f in MEASURE_INPUT_SCHEMAS[name].fields])
     return MeasureInputs(**bound)
 
