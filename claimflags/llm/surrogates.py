@@ -22,13 +22,18 @@ MALE, FEMALE = 1, 2
 # A secret's name may go on after the last such word, as in "secret_key", and be quoted.
 SECRET_WORD = r"(?i:password|passwd|secret|token|api[_-]?key)"
 SECRET_NAME = rf"{SECRET_WORD}(?:(?!{SECRET_WORD})[\w-])*+[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?"
-NAMED_SECRET = rf"{SECRET_NAME}[^\s\"']{{6,}}"
+# "The secret: everybody knows" and "max_tokens: 4096" name no secret.
+PLAIN_WORDS = r"(?i:secret|token)(?:s:|\w*+:\s{0,2}[^\s\"'\d]++(?![^\s\"']))"
+NAMED_SECRET = rf"(?!{PLAIN_WORDS}){SECRET_NAME}[^\s\"']{{6,}}+"
 
-# What marks each kind of entity but names; the first that fits decides.
+# What marks each kind of entity but names; the first that fits decides. An account is an
+# IBAN, a US social security number or an address of IP version 6.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "address": r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "secret": rf"{NAMED_SECRET}|AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])",
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+               r"|\d{3}-\d{2}-\d{4}(?![\d-])|(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])",
     "card": r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{2,4}[ .-]\d{2,5}(?!\d)"
              r"|\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}(?![.-]?\d)|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
@@ -52,11 +57,12 @@ def kind_of(entity: Column) -> Column:
 
 
 def identity_of(kind: Column, entity: Column) -> Column:
-    """What two spellings share: a number's digits, a secret's value, else the lower case."""
+    """What two spellings share: a number's digits, a secret's value, else the lower case; hashed if long."""
     digits = F.regexp_replace(entity, r"\D", "")
     value = F.regexp_replace(entity, f"^{SECRET_NAME}", "")
-    plain = F.when(kind.isin("phone", "card"), digits).when(kind == "secret", value).otherwise(F.lower(entity))
-    return F.concat(kind, F.lit(":"), plain)
+    plain = (F.when(kind.isin("phone", "card"), digits).when(kind == "secret", value)
+             .when(kind == "account", F.lower(F.translate(entity, " ", ""))).otherwise(F.lower(entity)))
+    return F.concat(kind, F.lit(":"), F.when(F.length(plain) > 64, F.sha2(plain, 256)).otherwise(plain))
 
 
 def _number(stream: Column, place: Column, below: int) -> Column:
@@ -68,12 +74,14 @@ def _pick(stream: Column, place: Column, choices: list[str]) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), _number(stream, place, len(choices)) + 1)
 
 
+def _woven(pieces: Column, between: Column) -> Column:
+    """The text of ``pieces`` with one element of ``between`` after each but the last."""
+    return F.array_join(F.zip_with(pieces, between, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
+
+
 def _same_format(text: Column, stream: Column) -> Column:
     """Replace letters by letters and digits by digits, each by its rank among them."""
-    letters = F.split(text, "")  # one element for each letter
-
-    def replaced(letter: Column, at: Column) -> Column:
-        place = F.length(F.regexp_replace(F.substring(text, F.lit(1), at), r"[^0-9A-Za-z]", ""))
+    def replaced(letter: Column, place: Column) -> Column:
         value = _number(stream, place, 26)
         hexadecimal = F.char(value % 6 + F.ascii(F.when(letter < "a", "A").otherwise("a")))
         return (F.when(letter.rlike("[0-9]"), (_number(stream, place, 10)).cast("string"))
@@ -81,7 +89,8 @@ def _same_format(text: Column, stream: Column) -> Column:
                 .when(letter.rlike("[g-z]"), F.char(value + 97))
                 .when(letter.rlike("[G-Z]"), F.char(value + 65)).otherwise(letter))
 
-    return F.array_join(F.transform(letters, replaced), "")
+    ranked = F.split(F.regexp_replace(text, "[^0-9A-Za-z]", ""), "")  # one element for each letter
+    return _woven(F.split(text, "[0-9A-Za-z]", -1), F.transform(ranked, replaced))
 
 
 def titled_words(text: Column) -> Column:
@@ -107,27 +116,30 @@ def _name(word: Column, stream: Column, attempt: Column, gender: Column) -> Colu
             .otherwise(built(LATIN_SYLLABLES, "on", "ina", "y")))
 
 
-def surrogate(kind: Column, entity: Column, identity: Column, gender: Column, attempt: Column,
-              key: str) -> Column:
-    """The replacement of ``entity``, decided by ``key``, identity, gender and attempt alone.
+def key_stream(identity: Column, attempt: Column, key: str) -> Column:
+    """The digits that a surrogate is drawn from. Give them a column, as every letter reads them."""
+    return F.sha2(F.concat_ws("|", F.lit(key), identity, attempt.cast("string")), 256)
+
+
+def surrogate(kind: Column, entity: Column, stream: Column, gender: Column, attempt: Column) -> Column:
+    """The replacement of ``entity``, decided by its key stream, gender and attempt alone.
 
     Later attempts are longer, so that there is always room for one more. Numbers
     keep their length for eight attempts. Nothing of a secret's value stays.
     """
-    stream = F.sha2(F.concat_ws("|", F.lit(key), identity, attempt.cast("string")), 256)
     kept = F.regexp_extract(entity, KEPT, 0)
     rest = F.substring(entity, F.length(kept) + 1, F.length(entity))
     longer = F.substring(stream, F.lit(1), attempt.cast("int") * 4)
-    mailbox = F.concat(_same_format(F.substring_index(F.lower(entity), "@", 1), stream), longer)
     more_digits = F.translate(F.substring(stream, F.lit(1), attempt.cast("int") - 7), "abcdef", "012345")
-    return (F.when(kind == "email", F.concat(mailbox, F.lit("@"), _pick(stream, F.lit(14), [
+    like_it = _same_format(
+        F.when(kind == "email", F.substring_index(F.lower(entity), "@", 1))
+        .when(kind == "secret", F.regexp_replace(rest, "[^0-9A-Za-z]", "x")).otherwise(rest), stream)
+    return (F.when(kind == "email", F.concat(like_it, longer, F.lit("@"), _pick(stream, F.lit(14), [
                 "example.com", "example.net", "example.org"])))
             .when(kind == "address", F.concat(F.concat_ws(".", F.lit("10"), *[
                 _number(stream, F.lit(i), 256).cast("string") for i in (1, 2, 3)]), more_digits))
-            .when(kind == "secret", F.concat(
-                kept, _same_format(F.regexp_replace(rest, "[^0-9A-Za-z]", "x"), stream), longer))
             .when(kind == "name", _name(entity, stream, attempt, gender))
-            .otherwise(F.concat(kept, _same_format(rest, stream), more_digits)))
+            .otherwise(F.concat(kept, like_it, F.when(kind == "secret", longer).otherwise(more_digits))))
 
 
 def settle_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -140,9 +152,11 @@ def settle_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     settled, waiting = None, entities
     for attempt in count():
-        bids = waiting.withColumn("attempt", F.lit(attempt)).withColumn(
-            "alias", identity_of(F.col("kind"), surrogate(
-                F.col("kind"), F.col("sample"), F.col("identity"), F.col("gender"), F.col("attempt"), key)))
+        bids = (waiting.withColumn("attempt", F.lit(attempt))
+                .withColumn("stream", key_stream(F.col("identity"), F.col("attempt"), key))
+                .withColumn("alias", surrogate(F.col("kind"), F.col("sample"), F.col("stream"), F.col("gender"),
+                                               F.col("attempt")))
+                .withColumn("alias", identity_of(F.col("kind"), F.col("alias"))).drop("stream"))
         first = (bids.groupBy("alias").agg(F.min("identity").alias("identity"))
                  .join(entities.select(F.col("identity").alias("alias")), "alias", "left_anti"))
         if settled is not None:
@@ -155,11 +169,6 @@ def settle_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return settled
 
 
-def _woven(pieces: Column, between: Column) -> Column:
-    """The text of ``pieces`` with one element of ``between`` after each but the last."""
-    return F.array_join(F.zip_with(pieces, between, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
-
-
 def _capitalised(piece: Column) -> Column:
     return F.regexp_extract_all(piece, F.lit(CAPITALISED), F.lit(0))
 
@@ -174,7 +183,7 @@ def _renamed(piece: Column, known: Column) -> Column:
 
 def replace_personal_data(documents: DataFrame, key: str, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
-    """Replace e-mail and IP addresses, card and phone numbers, secrets and names.
+    """Replace e-mail and IP addresses, card, account and phone numbers, secrets and names.
 
     An entity gets the same surrogate wherever it occurs, also in another
     spelling, and two entities never share one. Surrogates are of the same
@@ -186,7 +195,8 @@ def replace_personal_data(documents: DataFrame, key: str, id_column: str = "doc_
     document, so that "Mr. Bo Lee", "Dr Lee" and "Lee" stay one person.
 
     Returns one row per input row: ``doc_id``, the clean ``text`` and
-    ``n_replaced``, where adjacent words of names count once. A null text stays null. Null and repeated ids are
+    ``n_replaced``, where adjacent words of names count once. A null text stays null and an empty one
+    empty; time grows with a text's length only. Null and repeated ids are
     ordinary. Other columns are ignored; an empty table gives an empty result.
     """
     texts = (documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -201,8 +211,9 @@ def replace_personal_data(documents: DataFrame, key: str, id_column: str = "doc_
         F.min("entity").alias("sample"), F.bit_or("gender").alias("gender")), "surrogates_entities")
     settled = stored(settle_surrogates(entities, key).select("identity", "gender", "attempt"), "surrogates")
     replaced = (found.drop("gender").join(settled, "identity")
-                .withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.col("identity"),
-                                                   F.col("gender"), F.col("attempt"), key))
+                .withColumn("stream", key_stream(F.col("identity"), F.col("attempt"), key))
+                .withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.col("stream"),
+                                                   F.col("gender"), F.col("attempt")))
                 .groupBy("doc_id", "checksum")
                 .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("known"),
                      F.max(F.col("kind") == "name").alias("named")))
