@@ -2,7 +2,9 @@
 
 Each stage takes (spark, documents, folder) and works on all that the stage
 before it kept. Rows are told apart by ``row_key``, a hash of their content,
-so null and repeated ids do no harm.
+so null and repeated ids do no harm. The columns of a document travel as one, so
+further columns may have any name. Null and empty texts pass every stage but the first, which
+judges them like others, and the second, which keeps one of them; empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ LEAST_QUALITY = 0.3
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("row_key", F.xxhash64("doc_id", "source", "text"))
+    return documents.select(F.xxhash64("doc_id", "source", "text").alias("row_key"), "doc_id", "source", "text",
+                            F.struct("*").alias("document"))
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +42,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, folde
     groups = near_duplicates(rows, id_column="row_key")
     first = groups.where("doc_id = class_id").select(F.col("doc_id").alias("row_key"))
     return (rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id"])
-            .select(documents.columns))
+            .select("document.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +50,7 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str)
     rows = _keyed(documents)
     leaks = find_leaks(rows, read_table(spark, folder, "benchmark"), id_column="row_key")
     return (rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
-            .select(documents.columns))
+            .select("document.*"))
 
 
 def mix_to_target_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -57,16 +60,17 @@ def mix_to_target_weights(spark: SparkSession, documents: DataFrame, folder: str
               .agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"))
     return (rows.join(copies, "row_key")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(documents.columns))
+            .select("document.*"))
 
 
 def put_into_shards(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Give every document its shard and its place in it."""
+    """Give every document its shard and its place in it, instead of any it had."""
     rows = _keyed(documents)
     places = (shard_documents(rows, SHARDS, id_column="row_key")
               .groupBy(F.col("doc_id").alias("row_key"), "shard").agg(F.collect_list("slot").alias("slots")))
     return (rows.dropDuplicates(["row_key", "doc_id"]).join(places, "row_key")
-            .select(*documents.columns, "shard", F.explode("slots").alias("slot")))
+            .select(*[F.col("document")[c].alias(c) for c in documents.columns if c not in ("shard", "slot")],
+                    "shard", F.explode("slots").alias("slot")))
 
 
 STAGES = [
