@@ -15,9 +15,11 @@ from claimflags.llm.scratch import shuffle_width, stored
 
 BLANKS = b" \t\n\x0b\f\r"
 LINES_PER_SHARD = 1_000_000
+SHARDS_PER_TASK = 4
+PARTS_PER_ID = 1024  # so that rows which repeat an id never meet in one group
 NO_ID = 2 ** 63 - 1  # stands for a null document id, so that it sorts last
 
-SHARD_SCHEMA = "shard int, copy int, levels array<binary>, fingerprints binary, counts binary, firsts binary"
+SHARD_SCHEMA = "shard int, levels array<binary>, fingerprints binary, counts binary, firsts binary"
 
 
 def line_key(line: bytes, least_chars: int) -> tuple[int, int] | None:
@@ -39,16 +41,17 @@ def _signed(values) -> pa.Array:
 def _line_hashes(least_chars: int):
     def hashes(batches):
         for batch in batches:
-            ids, first, second = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            ids, parts, first, second = [], [], [], []
+            for doc_id, part, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 keys = {line_key(line, least_chars) for line in text.encode().split(b"\n")}
                 keys.discard(None)
                 ids += [doc_id] * len(keys)
+                parts += [part] * len(keys)
                 first += [key[0] for key in keys]
                 second += [key[1] for key in keys]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), _signed(first), _signed(second)],
-                ["doc_id", "line", "fingerprint"])
+                [pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), _signed(first), _signed(second)],
+                ["doc_id", "part", "line", "fingerprint"])
     return hashes
 
 
@@ -64,7 +67,7 @@ def _index_shard(table: pa.Table) -> pa.Table:
     order = np.argsort(perfect_hash.lookup(levels, lines))
     packed = {name: table.column(name).to_numpy()[order].tobytes()
               for name in ("fingerprint", "documents", "first")}
-    return pa.table({"shard": table.column("shard")[:1], "copy": table.column("copy")[:1],
+    return pa.table({"shard": table.column("shard")[:1],
                      "levels": pa.array([[x.tobytes() for x in levels]], pa.list_(pa.binary())),
                      "fingerprints": [packed["fingerprint"]], "counts": [packed["documents"]],
                      "firsts": [packed["first"]]})
@@ -72,8 +75,9 @@ def _index_shard(table: pa.Table) -> pa.Table:
 
 def _probe(lines: pa.Table, index: pa.Table) -> pa.Table:
     """The (document, line) pairs whose line belongs to an earlier document."""
+    found = ["doc_id", "part", "line", "fingerprint"]
     if not index.num_rows or not lines.num_rows:
-        return lines.slice(0, 0).select(["doc_id", "line", "fingerprint"])
+        return lines.slice(0, 0).select(found)
     row = index.slice(0, 1).to_pylist()[0]
     levels = [np.frombuffer(x, np.uint8) for x in row["levels"]]
     fingerprints, counts, firsts = (np.frombuffer(row[name], np.int64)
@@ -81,7 +85,7 @@ def _probe(lines: pa.Table, index: pa.Table) -> pa.Table:
     number = perfect_hash.lookup(levels, _words(lines))
     drop = ((number >= 0) & (fingerprints[number] == lines.column("fingerprint").to_numpy())
             & (counts[number] > 1) & (firsts[number] != lines.column("doc_id").to_numpy()))
-    return lines.select(["doc_id", "line", "fingerprint"]).filter(pa.array(drop))
+    return lines.select(found).filter(pa.array(drop))
 
 
 def _without_lines(least_chars: int):
@@ -108,12 +112,12 @@ def drop_shared_lines(documents: DataFrame, least_chars: int = 10, id_column: st
     """Remove each line found in several documents from all but the smallest id.
 
     Lines are compared by key (see ``line_key``); keys under ``least_chars``
-    code points are never removed. The lines that several documents hold are
-    split into shards. A shard's minimal perfect hash numbers its lines and
-    addresses plain arrays of fingerprints, document counts and first ids;
-    documents probe these arrays with their line hashes. Every shard is copied
-    so often that its probes, salted by document, fill the cluster evenly even
-    if one line occurs in a third of all documents.
+    code points are never removed. All distinct lines are split into shards. A
+    shard's minimal perfect hash numbers its lines and addresses plain arrays
+    of fingerprints, document counts and first ids; documents probe these
+    arrays with their line hashes. A shard that gets more probes than others,
+    because one line occurs in a third of all documents, say, is copied as
+    often as its counted probes ask for, and its probes are dealt to the copies.
 
     Returns ``doc_id``, ``n_lines``, ``n_dropped``, the remaining ``text`` and
     its ``kept_sha256``, one row per input row. A null or empty text is one
@@ -122,27 +126,32 @@ def drop_shared_lines(documents: DataFrame, least_chars: int = 10, id_column: st
     empty table gives an empty result.
     """
     width = shuffle_width(documents)
-    texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                             F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    texts = (documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                              F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+             .select("doc_id", F.pmod(F.xxhash64("text"), F.lit(PARTS_PER_ID)).cast("int").alias("part"),
+                     "text"))
     lines = stored(texts.mapInArrow(_line_hashes(least_chars),
-                                    "doc_id long, line long, fingerprint long"), "line_hashes")
-    shared = stored(
-        lines.groupBy("line", "fingerprint")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"),
-             F.max("doc_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last"), "shared_lines")
-    shards = max(1, -(-shared.count() // LINES_PER_SHARD))
-    copies = max(1, -(-width // shards))
+                                    "doc_id long, part int, line long, fingerprint long"), "line_hashes")
+    distinct = stored(lines.groupBy("line", "fingerprint")
+                      .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first")),
+                      "distinct_lines")
+    shards = max(SHARDS_PER_TASK * width, -(-distinct.count() // LINES_PER_SHARD))
     shard = F.pmod(F.xxhash64("line", "fingerprint"), F.lit(shards)).cast("int").alias("shard")
-    index = (shared.select("*", shard, F.lit(0).alias("copy")).groupBy("shard")
-             .applyInArrow(_index_shard, SHARD_SCHEMA)
-             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
-    probes = lines.select("*", shard, F.pmod(F.xxhash64("doc_id"), F.lit(copies)).cast("int")
-                          .alias("copy"))
+    probed = stored(distinct.groupBy(shard).agg(F.sum("documents").alias("probes")), "line_probes")
+    fair_share = 1.5 * (probed.agg(F.sum("probes")).first()[0] or 0) / shards
+    # One row for each crowded shard, of a million lines or more on large tables.
+    crowded = (probed.where(F.col("probes") > fair_share)
+               .select("shard", F.ceil(F.col("probes") / F.lit(fair_share)).cast("int").alias("copies")))
+    copies = F.coalesce("copies", F.lit(1))
+    index = (distinct.select("*", shard).groupBy("shard").applyInArrow(_index_shard, SHARD_SCHEMA)
+             .join(crowded, "shard", "left")
+             .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop("copies"))
+    probes = (lines.select("*", shard).join(crowded, "shard", "left")
+              .withColumn("copy", F.pmod(F.xxhash64("doc_id", "part"), copies).cast("int")).drop("copies"))
     dropped = (probes.groupBy("shard", "copy").cogroup(index.groupBy("shard", "copy"))
-               .applyInArrow(_probe, "doc_id long, line long, fingerprint long")
-               .groupBy("doc_id").agg(F.collect_set(F.struct("line", "fingerprint")).alias("dropped")))
-    return (texts.join(dropped, "doc_id", "left").select("doc_id", "text", "dropped")
+               .applyInArrow(_probe, "doc_id long, part int, line long, fingerprint long")
+               .groupBy("doc_id", "part")
+               .agg(F.collect_set(F.struct("line", "fingerprint")).alias("dropped")))
+    return (texts.join(dropped, ["doc_id", "part"], "left").select("doc_id", "text", "dropped")
             .mapInArrow(_without_lines(least_chars),
                         "doc_id long, n_lines long, n_dropped long, text string, kept_sha256 string"))
