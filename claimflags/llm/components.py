@@ -16,7 +16,8 @@ def _state(edges: DataFrame) -> tuple:
 def _linked_to_least(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the least node around it."""
     around = edges.union(edges.select(F.col("low"), F.col("high"))).toDF("node", "near")
-    least = around.groupBy("node").agg(F.min("near").alias("least"))
+    # Written first: Spark splits a node with very many neighbours only in joins of plain tables.
+    least = stored(around.groupBy("node").agg(F.min("near").alias("least")), "components_least")
     return (around.where("near > node").join(least, "node")
             .select(F.col("near").alias("high"), F.least("node", "least").alias("low")).distinct())
 

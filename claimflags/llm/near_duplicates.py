@@ -13,12 +13,23 @@ from claimflags.llm.components import connected_components
 from claimflags.llm.scratch import shuffle_width, stored
 from claimflags.llm.shingles import MinHasher, shingle_set
 
-BANDS, ROWS_PER_BAND = 24, 5  # a pair at similarity 0.8 shares no band once in 14,000
+VALUES = 120  # MinHash values of a signature
+MISSED = 1e-4  # largest share of pairs at the threshold that meet in no band
 STEP = 24  # MinHash values compared between two looks at the posterior
 NODES_PER_BLOCK, SHINGLES_PER_BLOCK = 1_500, 2_000_000
 ROWS_PER_TASK = 50_000
 
 
+def rows_per_band(threshold: float) -> int:
+    """Most MinHash values a band can join while at most ``MISSED`` pairs are lost.
+
+    Longer bands bring fewer unlike texts together; a pair at ``threshold``
+    agrees in a band of n values with probability ``threshold ** n``.
+    """
+    return max((n for n in range(1, 11) if VALUES % n == 0
+                and (1 - threshold ** n) ** (VALUES // n) <= MISSED), default=1)
+
+
 def least_matches(values: int, threshold: float, tolerance: float) -> int:
     """Fewest agreeing values, of ``values`` compared, that keep a pair alive.
 
@@ -85,23 +96,27 @@ def _sketches(hasher: MinHasher):
     return sketch
 
 
-def _band_keys(batches):
-    for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-        values = values.reshape(-1, BANDS, ROWS_PER_BAND).astype(np.uint64)
-        keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), values.shape[:2]).copy()
-        for i in range(ROWS_PER_BAND):
-            keys = (keys ^ values[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.reshape(-1).view(np.int64)),
-             pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["band", "node"])
+def _band_keys(rows: int):
+    bands = VALUES // rows
+
+    def band_keys(batches):
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
+            values = values.reshape(-1, bands, rows).astype(np.uint64)
+            keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), values.shape[:2]).copy()
+            for i in range(rows):
+                keys = (keys ^ values[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+                keys ^= keys >> np.uint64(29)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.reshape(-1).view(np.int64)),
+                 pa.array(np.repeat(batch.column("node").to_numpy(), bands))], ["band", "node"])
+    return band_keys
 
 
 def _prune(threshold: float, tolerance: float):
     """Link the nodes of each bucket whose signatures stay likely to the end."""
     stops = [(n, least_matches(n, threshold, tolerance))
-             for n in range(STEP, BANDS * ROWS_PER_BAND + 1, STEP)]
+             for n in range(STEP, VALUES + 1, STEP)]
 
     def prune(table: pa.Table) -> pa.Table:
         nodes, roots = [], []
@@ -192,6 +207,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     the same set are joined once, as a node. Nodes that share a band of their
     MinHash signatures are compared value by value and dropped as soon as the
     posterior probability of reaching the threshold falls below ``tolerance``.
+    Bands follow the threshold: a pair just at it meets in none at most once in
+    10,000 times, whatever the threshold from 0.1 up.
     What remains links nodes to families, within which all similarities are
     computed exactly. Only counts and group labels leave a task, never pairs,
     and groups too large for one task are cut into blocks that meet in pairs.
@@ -208,7 +225,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
                               F.coalesce(F.col(text_column), F.lit("")).alias("text"))
              .withColumn("checksum", F.xxhash64("text")))
     sketches = stored(texts.mapInArrow(
-        _sketches(MinHasher(BANDS * ROWS_PER_BAND)),
+        _sketches(MinHasher(VALUES)),
         "doc_id long, checksum long, set_a long, set_b long, shingles long, signature binary"),
         "near_duplicates_sketches")
     nodes = stored(sketches.groupBy("set_a", "set_b", "shingles")
@@ -218,7 +235,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
                    .withColumn("node", F.monotonically_increasing_id()), "near_duplicates_nodes")
 
     bands = stored(nodes.where("shingles > 0").select("node", "signature")
-                   .mapInArrow(_band_keys, "band long, node long"), "near_duplicates_bands")
+                   .mapInArrow(_band_keys(rows_per_band(threshold)), "band long, node long"), "near_duplicates_bands")
     # Bands that hold the same nodes would repeat the same comparisons.
     buckets = stored(bands.groupBy("band")
                      .agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("least"),

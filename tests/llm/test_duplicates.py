@@ -10,7 +10,7 @@ from claimflags.llm import perfect_hash
 from claimflags.llm.components import connected_components
 from claimflags.llm.exact_dedup import exact_duplicates
 from claimflags.llm.line_dedup import drop_shared_lines
-from claimflags.llm.near_duplicates import least_matches, near_duplicates
+from claimflags.llm.near_duplicates import VALUES, least_matches, near_duplicates, rows_per_band
 from claimflags.llm.repeated_passages import remove_repeated_passages
 from claimflags.llm.run_length_index import repeat_lengths
 from tests.llm.rows import SCHEMA, odd_rows, table, words
@@ -41,8 +41,11 @@ def line_key(line):
     return line.encode().strip(b" \t\n\x0b\f\r").lower().decode()
 
 
-def test_shared_lines(spark):
-    rows = odd_rows()
+@pytest.mark.parametrize("per_shard", [1_000_000, 5])
+def test_shared_lines(spark, monkeypatch, per_shard):
+    """Few lines a shard give more shards than tasks, and the common line's shard several copies."""
+    monkeypatch.setattr("claimflags.llm.line_dedup.LINES_PER_SHARD", per_shard)
+    rows = odd_rows() + [(1000 + i, f"{words(i, 5)}\na very common line", "s0") for i in range(200)]
     rank = lambda i: 2 ** 63 if i is None else i
     holders = defaultdict(set)
     for doc_id, text, _ in rows:
@@ -109,8 +112,8 @@ def shingles(text):
     return frozenset(tuple(parts[i:i + width]) for i in range(len(parts) - width + 1)) if parts else frozenset()
 
 
-@pytest.mark.parametrize("per_block", [1500, 3])
-def test_near_duplicates(spark, monkeypatch, per_block):
+@pytest.mark.parametrize("per_block, threshold", [(1500, 0.8), (3, 0.8), (1500, 0.5)])
+def test_near_duplicates(spark, monkeypatch, per_block, threshold):
     monkeypatch.setattr("claimflags.llm.near_duplicates.NODES_PER_BLOCK", per_block)
     rows = odd_rows()
     base = words(99, 120)
@@ -120,7 +123,7 @@ def test_near_duplicates(spark, monkeypatch, per_block):
             copy[13 * j + 3] = f"new{i}{j}"
         rows.append((100 + i, " ".join(copy), "s1"))
     sets = [shingles(text) for _, text, _ in rows]
-    same = lambda a, b: a == b or bool(a | b) and len(a & b) >= 0.8 * len(a | b)
+    same = lambda a, b: a == b or bool(a | b) and len(a & b) >= threshold * len(a | b)
     partners = [[j for j in range(len(rows)) if j != i and same(sets[i], sets[j])] for i in range(len(rows))]
     classes = list(range(len(rows)))
     for _ in rows:
@@ -129,10 +132,16 @@ def test_near_duplicates(spark, monkeypatch, per_block):
     for i, (doc_id, _, _) in enumerate(rows):
         ids = [rows[j][0] for j in range(len(rows)) if classes[j] == classes[i] and rows[j][0] is not None]
         expected[doc_id, min(ids, default=None), len(partners[i])] += 1
-    found = near_duplicates(table(spark, rows)).collect()
+    found = near_duplicates(table(spark, rows), threshold).collect()
     assert Counter((r.doc_id, r.class_id, r.n_links) for r in found) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.3, 0.5, 0.6, 0.8, 0.95])
+def test_bands_meet_at_every_threshold(threshold):
+    rows = rows_per_band(threshold)
+    assert (1 - threshold ** rows) ** (VALUES // rows) <= 1e-4
+
+
 def test_pruning_never_drops_likely_pairs():
     assert least_matches(120, 0.8, 1e-6) < 80
     assert least_matches(24, 0.8, 1e-6) < least_matches(24, 0.8, 1e-2) <= 24
