@@ -14,6 +14,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LABEL_END, AFTER_LABEL_END = "\x01", "\x02"
 SAMPLED_PER_BUCKET = 32
+PAGES_PER_GROUP = 250_000
 
 
 def url_host(url: Column) -> Column:
@@ -88,7 +89,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
 
     Pages are cut into key ranges at positions taken from a bounded sample; a
     page's hashed id breaks ties, so pages of one large host fill several
-    ranges. A rule goes to each range that its interval meets.
+    ranges. A rule goes to each range that its interval meets. Ranges of more
+    than ``PAGES_PER_GROUP`` pages are dealt into parts, so that a task's memory
+    does not grow with the table.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``. A null
     URL, or one without ``://``, has an empty host and path, which only a rule
@@ -97,6 +100,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     pages gives an empty result, an empty table of rules the default.
     """
     buckets = shuffle_width(pages)
+    parts = max(1, -(-pages.count() // (buckets * PAGES_PER_GROUP)))
     parsed = (pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"))
               .select("page_id", url_host(F.col("url")).alias("host"),
                       url_path(F.col("url")).alias("path"))
@@ -120,7 +124,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
                       host_key(F.col("host")).alias("key"))
               .withColumn("first", first).withColumn("last", last)
               .select("key", "path", "rule", "verdict",
-                      F.explode(F.sequence("first", "last")).alias("bucket")))
+                      F.explode(F.sequence("first", "last")).alias("bucket"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
 
     def judge(page_rows: pd.DataFrame, rule_rows: pd.DataFrame) -> pd.DataFrame:
         if page_rows.empty:
@@ -130,9 +135,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
         return judged[["page_id", "host", "path", "rule", "verdict"]]
 
     # Ids travel as text, since pandas would turn whole numbers with nulls into floats.
-    return (parsed.withColumn("bucket", bucket_of(position)).drop("salt")
-            .withColumn("page_id", F.col("page_id").cast("string")).groupBy("bucket")
-            .cogroup(spread.groupBy("bucket"))
+    return (parsed.withColumn("bucket", bucket_of(position))
+            .withColumn("part", F.pmod(F.xxhash64("salt"), F.lit(parts)).cast("int")).drop("salt")
+            .withColumn("page_id", F.col("page_id").cast("string")).groupBy("bucket", "part")
+            .cogroup(spread.groupBy("bucket", "part"))
             .applyInPandas(judge, "page_id string, host string, path string, rule string, "
                                   "verdict string")
             .withColumn("page_id", F.col("page_id").cast(parsed.schema["page_id"].dataType)))
