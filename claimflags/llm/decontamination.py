@@ -74,6 +74,8 @@ class ItemIndex:
         term, self.item, self.weight = (np.array(column) for column in zip(*postings)) if postings \
             else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
+        self.place = term * len(texts) + self.item  # in order, so a term's next item is found by search
+        self.most = np.maximum.reduceat(self.weight, self.start[:-1]) if len(self.terms) else self.weight
         # So any item above the threshold has telling terms worth the other half in the passage.
         self.telling = np.zeros(len(self.terms) + 1)  # the last stands for unknown words
         self.telling[list(telling)] = list(telling.values())
@@ -90,16 +92,36 @@ class ItemIndex:
             self.parts.append((set(runs[:cut]) or set(runs), set(runs[cut:])))
 
     def above_threshold(self, terms: np.ndarray) -> list[tuple[int, float]]:
-        """All items that score at least the threshold for a passage's distinct terms."""
+        """All items that score at least the threshold for a passage's distinct terms.
+
+        Blocks whose summed maxima stay below the threshold are closed. In the
+        others, each term stands at its next item. Taken in the order of these
+        items, the terms up to the pivot are the first whose largest weights
+        could reach the threshold together, so no item before the pivot's can.
+        """
+        least = self.threshold - 1e-9
         heads = _ranges(self.head_start, terms)
-        most = np.bincount(self.head_block[heads], self.head_most[heads])
-        open_blocks = most >= self.threshold - 1e-9
-        if not open_blocks.any():
-            return []
-        rows = _ranges(self.start, terms)
-        rows = rows[open_blocks[self.item[rows] // ITEMS_PER_BLOCK]]
-        scores = np.bincount(self.item[rows], self.weight[rows])
-        return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= self.threshold - 1e-9)]
+        open_blocks = np.flatnonzero(np.bincount(self.head_block[heads], self.head_most[heads]) >= least)
+        found, item = [], 0
+        while True:
+            at = np.searchsorted(open_blocks, item // ITEMS_PER_BLOCK)
+            if at == len(open_blocks):
+                return found
+            item = max(item, int(open_blocks[at]) * ITEMS_PER_BLOCK)
+            places = np.searchsorted(self.place, terms * len(self.item_ids) + item)
+            left = places < self.start[terms + 1]
+            places, most = places[left], self.most[terms[left]]
+            order = np.argsort(self.item[places], kind="stable")
+            pivot = np.searchsorted(np.cumsum(most[order]), least)
+            if pivot == len(order):
+                return found
+            if (pivot_item := int(self.item[places[order[pivot]]])) > item:
+                item = pivot_item  # its block may be closed, and terms before it have to catch up
+                continue
+            score = float(self.weight[places[self.item[places] == item]].sum())
+            if score >= least:
+                found.append((item, score))
+            item += 1
 
     def leaks(self, text: str, passage: int) -> dict[int, tuple[float, float, float]]:
         """Items found in ``text``: best score, question overlap and answer overlap.
@@ -145,8 +167,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     """Find the benchmark items that occur in training documents.
 
     Every document is cut into overlapping passages, each of which queries the
-    index for all items above ``threshold``; blocks of items whose largest
-    possible score stays below it are skipped. A retrieved item counts as a
+    index for all items above ``threshold``; items and blocks of items whose
+    largest possible score stays below it are skipped (block-max WAND). A retrieved item counts as a
     leak if the passage holds at least ``least_overlap`` of the five-word runs
     of its question (the first part) and of its answer (the last
     ``answer_share``). An item of fewer words has to occur as a whole.
