@@ -126,10 +126,10 @@ def fit_model(rows: list[np.ndarray], labels: np.ndarray, penalty: float = 0.1,
               seed: int = 5) -> QualityModel:
     """Fit on four rows of five and calibrate on the fifth.
 
-    With fewer than ten rows of either label, every text scores the share of
-    label 1 (0.5 without any labels).
+    Two rows of each label are the least to learn from; with fewer, every text
+    scores the share of label 1 (0.5 without any labels).
     """
-    if min((labels == 1).sum(), (labels == 0).sum()) < 10:
+    if min((labels == 1).sum(), (labels == 0).sum()) < 2:
         share = (float((labels == 1).sum()) + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(FEATURES), shift=float(np.log(share / (1 - share))))
     mixed = np.random.default_rng(seed).permutation(len(rows))

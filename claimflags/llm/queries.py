@@ -10,7 +10,7 @@ from claimflags.llm.exact_dedup import exact_duplicates
 from claimflags.llm.language_model import score_texts
 from claimflags.llm.line_dedup import drop_shared_lines
 from claimflags.llm.near_duplicates import near_duplicates
-from claimflags.llm.quality_classifier import score_quality, train_quality_model
+from claimflags.llm.quality_classifier import quality_scorer, score_quality, train_quality_model
 from claimflags.llm.repeated_passages import remove_repeated_passages
 from claimflags.llm.sharding import shard_documents
 from claimflags.llm.source_mixing import mix_sources
@@ -70,8 +70,11 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix all sources at 150% of the corpus, at most two epochs of any."""
-    return mix_sources(read_table(spark, folder, "documents"))
+    """Mix all sources at 150% of the corpus, at most two epochs of any, better texts first."""
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    quality = quality_scorer(spark, train_quality_model(documents, labels))
+    return mix_sources(documents, quality=quality)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

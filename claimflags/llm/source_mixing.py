@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from claimflags.llm.ordering import running_sum
 from claimflags.llm.scratch import shuffle_width, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+LEAST_QUALITY = 1e-6
 # Marks that make up table remains, ornament and shouting rather than prose.
 MARKS = "|#$%&*!@^_=+<>{}[]~\\/"
 
@@ -54,21 +57,21 @@ def mix_sources(documents: DataFrame, weight_cycle: Sequence[float] = (3.0, 1.0,
     budget is reached, the last one if most of it fits.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``,
-    ``taken`` (words, repeats counted) and ``copies`` (times in the mix). The draw depends on ids and ``seed``
-    only, so reruns agree. A null text has no words; documents without words
+    ``taken`` (words, repeats counted) and ``copies`` (times in the mix). The draw depends on ids, texts
+    and ``seed`` only, so reruns agree; a quality of 0 or less, or none, counts as ``LEAST_QUALITY``. A null text has no words; documents without words
     take none, but have copies like others. Only one row per source reaches the driver. Other columns are
     ignored; an empty table gives an empty result.
     """
     spark = documents.sparkSession
     slices = 4 * shuffle_width(documents)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5))
+    uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + F.lit(0.5))
                / F.lit(float(2 ** 53)))
     rows = stored(
         documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
                          text.alias("text"))
         .select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
-                (-F.log(uniform) / quality(F.col("text"))).alias("key")),
+                (-F.log(uniform) / F.greatest(quality(F.col("text")), F.lit(LEAST_QUALITY))).alias("key")),
         "source_mixing_rows")
     sources = sorted(((r.source, r.size) for r in
                       rows.groupBy("source").agg(F.sum("size").alias("size")).collect()),
@@ -79,12 +82,13 @@ def mix_sources(documents: DataFrame, weight_cycle: Sequence[float] = (3.0, 1.0,
     plan = spark.createDataFrame(
         [(name, i, size, target) for i, ((name, size), target) in enumerate(zip(sources, targets))],
         "source string, source_no int, source_size long, target double")
-    # Keys are close to exponential, so this cuts them into even slices in key order.
-    slice_no = F.floor((1 - F.exp(-F.col("key"))) * slices)
+    # Cuts at quantiles of all keys, so that no source can crowd a slice.
+    cuts = rows.approxQuantile("key", [i / slices for i in range(1, slices)], 0.25 / slices)
+    splits = [-inf, 0.0, *sorted({cut for cut in cuts if cut > 0}), inf]
+    sliced = Bucketizer(splits=splits, inputCol="key", outputCol="slice").transform(rows)
     keyed = stored(
-        rows.join(F.broadcast(plan), rows["source"].eqNullSafe(plan["source"]))
-        .select("doc_id", "size", "key", "source_no", "source_size", "target",
-                slice_no.alias("slice")),
+        sliced.join(F.broadcast(plan), sliced["source"].eqNullSafe(plan["source"]))
+        .select("doc_id", "size", "key", "source_no", "source_size", "target", "slice"),
         "source_mixing_keyed")
     drawn = running_sum(keyed, "source_no", "slice", ["key", "doc_id", "size"], F.col("size"),
                         "before")
