@@ -9,7 +9,9 @@ judges them like others, and the second, which keeps one of them; empty tables s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflags.llm.decontamination import find_leaks
@@ -22,6 +24,7 @@ from claimflags.llm.source_mixing import mix_sources
 from claimflags.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
+PHRASE_WORDS, COMMON_PHRASE = 5, 0.001
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -29,10 +32,14 @@ def _keyed(documents: DataFrame) -> DataFrame:
                             F.struct("*").alias("document"))
 
 
+def _learned_quality(spark: SparkSession, documents: DataFrame, folder: str) -> Callable[[Column], Column]:
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return quality_scorer(spark, train_quality_model(documents, labels))
+
+
 def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    labels = read_table(spark, folder, "labels").where(~held_out())
-    score = quality_scorer(spark, train_quality_model(documents, labels))
+    score = _learned_quality(spark, documents, folder)
     return documents.where(score(F.col("text")) >= LEAST_QUALITY)
 
 
@@ -46,17 +53,27 @@ def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, folde
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item.
+
+    An item of under five words that more than one document in a thousand
+    holds is an everyday phrase and drops none.
+    """
     rows = _keyed(documents)
-    leaks = find_leaks(rows, read_table(spark, folder, "benchmark"), id_column="row_key")
+    benchmark = read_table(spark, folder, "benchmark")
+    leaks = stored(find_leaks(rows, benchmark, id_column="row_key"), "pipeline_leaks")
+    phrases = benchmark.where(F.regexp_count("text", F.lit(r"(?U)\w+")) < PHRASE_WORDS).select("item_id")
+    common = (leaks.join(phrases, "item_id", "left_semi").groupBy("item_id").agg(F.count(F.lit(1)).alias("found"))
+              .where(F.col("found") > COMMON_PHRASE * documents.count()))
+    leaks = leaks.join(common, "item_id", "left_anti")
     return (rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti")
             .select("document.*"))
 
 
 def mix_to_target_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
+    """Repeat or leave out documents so that sources meet their target weights, better texts first."""
     rows = _keyed(documents)
-    copies = (mix_sources(rows, id_column="row_key").groupBy(F.col("doc_id").alias("row_key"))
+    quality = _learned_quality(spark, documents, folder)
+    copies = (mix_sources(rows, id_column="row_key", quality=quality).groupBy(F.col("doc_id").alias("row_key"))
               .agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"))
     return (rows.join(copies, "row_key")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
