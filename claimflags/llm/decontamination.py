@@ -15,7 +15,7 @@ from claimflags.llm.scratch import stored
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
-ITEMS_PER_BLOCK = 16
+ITEMS_PER_BLOCK = 4
 ITEMS_PER_INDEX = 50_000
 SEQUENCE = 5
 LEAKS_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
