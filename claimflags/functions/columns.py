@@ -65,6 +65,15 @@ def enrollment_window_end(todate: str = "prm_todate_case") -> Column:
     return F.last_day(F.date_add(F.col(todate), SPEC.risk_window_days))
 
 
+def days_seen(date: str) -> list[Column]:
+    """For each month, an aggregate with a bit per day of it that occurs; for groups within one year.
+
+    A group then takes a fixed size, where grouping by the date itself takes one group per date.
+    """
+    return [F.bit_or(F.when(F.month(date) == m, F.expr(f"shiftleft(1L, dayofmonth({date}))")).otherwise(F.lit(0).cast("long")))
+            for m in range(1, 13)]
+
+
 def day_offsets(days: int) -> Column:
     """Array 0..days, used to turn a short date range into equi-join keys."""
     return F.sequence(F.lit(0), F.lit(days))

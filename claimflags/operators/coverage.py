@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import enrollment_window_begin, enrollment_window_end, month_start
+from claimflags.functions import (days_seen, enrollment_window_begin, enrollment_window_end, month_start,
+                                  never_broadcast)
 from claimflags.spec import YES
 
 ENROLLMENT_KEY = ["member_id", "caseadmitid", "prm_fromdate_case", "prm_todate_case"]
@@ -26,12 +27,18 @@ def covered_months(member_time: DataFrame) -> DataFrame:
 def covered_dates_per_month(member_time: DataFrame) -> DataFrame:
     """Covered dates per member and calendar month.
 
-    A member has at most one row per calendar month here, so the table is
-    bounded by members times months of history.
+    Dates are gathered per member and year first, as bits, which takes little
+    memory however many rows one task reads. A member has at most one row per
+    calendar month here, so the table is bounded by members times months of
+    history.
     """
-    return (covered_months(member_time)
-            .groupBy("member_id", month_start("elig_month").alias("coverage_month"))
-            .agg(F.count("*").alias("covered_dates")))
+    per_year = (member_time.where(F.col("cover_medical") == YES)
+                .groupBy("member_id", F.year("elig_month").alias("_year"))
+                .agg(F.array(*days_seen("elig_month")).alias("_days")))
+    months = F.transform("_days", lambda days, i: F.struct(
+        F.make_date("_year", i + 1, F.lit(1)).alias("coverage_month"),
+        F.bit_count(days).cast("long").alias("covered_dates")))
+    return per_year.select("member_id", F.inline(months)).where(F.col("covered_dates") > 0)
 
 
 def enrollment_window(index: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def coverage_in_window(index: DataFrame, member_time: DataFrame) -> DataFrame:
                       F.explode(F.sequence(enrollment_window_begin(),
                                            month_start(enrollment_window_end()),
                                            F.expr("interval 1 month"))).alias("coverage_month")))
-    return (months.join(covered_dates_per_month(member_time), ["member_id", "coverage_month"])
+    return (never_broadcast(months).join(covered_dates_per_month(member_time), ["member_id", "coverage_month"])
             .groupBy("member_id", "prm_todate_case")
             .agg(F.sum("covered_dates").cast("long").alias("covered_in_window")))
 

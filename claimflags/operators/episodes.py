@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflags.functions import (day_offsets, enrollment_window_begin, enrollment_window_end,
-                                  month_start, yes_no)
+                                  month_start, never_broadcast, yes_no)
 from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import SPEC, STAY_ACUTE, STAY_REHAB, STAY_SNF, YES
 
@@ -119,43 +119,35 @@ def _totals_from_starts(starts: DataFrame) -> DataFrame:
 
 def discharge_facts(discharges: DataFrame, starts: DataFrame,
                     coverage: DataFrame | None = None) -> DataFrame:
-    """Window facts of each (member, discharge date) in one equi-join.
-
-    A member calendar holds one row per (member, day, kind): SNF/rehab
-    start dates (kind 0) and, if ``coverage`` is given, the first day of
-    each month with its covered dates (kind 1). Each discharge is expanded
-    to the 31 days of its risk window (kind 0) and the 13 to 15 months of
-    its coverage window (kind 1) and joined to the calendar on all three
-    keys, giving s, r and m with one join and one aggregate. No row of a
-    member is paired with more than one calendar row per key.
+    """Window facts of each (member, discharge date), joined month by month.
+
+    Each discharge is expanded to the calendar months of its risk window or,
+    if ``coverage`` is given, to the 13 to 15 months of its coverage window,
+    which include them. A month meets at most one row with the SNF and rehab
+    start dates in it and one with its covered dates.
     """
-    calendar = starts.where(F.col("start_date").isNotNull()).select(
-        "member_id", F.col("start_date").alias("_day"), F.lit(0).alias("_kind"),
-        F.col("is_snf_start").cast("long").alias("_snf"),
-        F.col("is_rehab_start").cast("long").alias("_rehab"),
-        F.lit(0).cast("long").alias("_covered"))
-    days = F.transform(day_offsets(SPEC.risk_window_days),
-                       lambda o: F.struct(F.date_add("prm_todate_case", o).alias("_day"),
-                                          F.lit(0).alias("_kind")))
-    keys = days
+    by_month = (starts.where(F.col("start_date").isNotNull())
+                .groupBy("member_id", month_start("start_date").alias("_month"))
+                .agg(F.collect_list(F.struct("start_date", "is_snf_start", "is_rehab_start"))
+                     .alias("_starts")))
+    first = month_start("prm_todate_case") if coverage is None else enrollment_window_begin()
+    months = discharges.select("member_id", "prm_todate_case", F.explode(F.sequence(
+        first, month_start(enrollment_window_end()), F.expr("interval 1 month"))).alias("_month"))
+    facts = never_broadcast(months).join(never_broadcast(by_month), ["member_id", "_month"], "left")
+    last_day = F.date_add("prm_todate_case", SPEC.risk_window_days)
+
+    def in_window(kind: str) -> F.Column:
+        return F.sum(F.array_size(F.filter("_starts", lambda s: s[kind] & s["start_date"].between(
+            F.col("prm_todate_case"), last_day))).cast("long"))
+
+    found = [in_window("is_snf_start").alias("snf_in_window"),
+             in_window("is_rehab_start").alias("rehab_in_window")]
     if coverage is not None:
-        calendar = calendar.unionByName(coverage.select(
-            "member_id", F.col("coverage_month").alias("_day"), F.lit(1).alias("_kind"),
-            F.lit(0).cast("long").alias("_snf"), F.lit(0).cast("long").alias("_rehab"),
-            F.col("covered_dates").cast("long").alias("_covered")))
-        months = F.transform(
-            F.sequence(enrollment_window_begin(), month_start(enrollment_window_end()),
-                       F.expr("interval 1 month")),
-            lambda m: F.struct(m.alias("_day"), F.lit(1).alias("_kind")))
-        keys = F.concat(days, months)
-    expanded = discharges.select("member_id", "prm_todate_case",
-                                 F.inline(keys))
-    return (expanded.join(calendar, ["member_id", "_day", "_kind"])
-            .groupBy("member_id", "prm_todate_case")
-            .agg(F.sum("_snf").alias("snf_in_window"),
-                 F.sum("_rehab").alias("rehab_in_window"),
-                 F.sum("_covered").alias("covered_in_window"),
-                 F.count_if(F.col("_kind") == 1).alias("months_in_window")))
+        covered = coverage.withColumnRenamed("coverage_month", "_month")
+        facts = facts.join(never_broadcast(covered), ["member_id", "_month"], "left")
+        found += [F.sum("covered_dates").alias("covered_in_window"),
+                  F.count("covered_dates").alias("months_in_window")]
+    return facts.groupBy("member_id", "prm_todate_case").agg(*found)
 
 
 def profile_counts(index: DataFrame, stays: DataFrame,
@@ -229,9 +221,10 @@ def readmission_columns_from_dates(stays: DataFrame, snf_cases: DataFrame) -> Da
               .groupBy("member_id", F.col("prm_fromdate_case").alias("_day"))
               .agg(first_two(F.collect_list(F.struct("prm_fromdate_case", "prm_todate_case",
                                                      "caseadmitid"))).alias("_starts")))
-    candidates = (acute.select("member_id", "prm_todate_case").distinct()
-                  .withColumn("_offset", F.explode(day_offsets(SPEC.risk_window_days)))
-                  .withColumn("_day", F.date_add("prm_todate_case", F.col("_offset")))
+    window_days = (acute.select("member_id", "prm_todate_case").distinct()
+                   .withColumn("_offset", F.explode(day_offsets(SPEC.risk_window_days)))
+                   .withColumn("_day", F.date_add("prm_todate_case", F.col("_offset"))))
+    candidates = (never_broadcast(window_days)
                   .join(by_day, ["member_id", "_day"])
                   .groupBy("member_id", "prm_todate_case")
                   .agg(first_two(F.flatten(F.collect_list("_starts"))).alias("_candidates")))
