@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimflags import MeasurePlan
-from claimflags.operators import episodes
+from claimflags.operators import coverage, episodes
 from tests.scenarios import histories, tables
 
 
@@ -27,3 +27,12 @@ def from_dates(measure):
 def test_days_and_months_of_a_window_are_not_broadcast(measure, build):
     joins = re.findall(r"(\w+Join) \[member_id#\d+, (?:_day|_month|coverage_month)#", plan_of(build(measure)))
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("build", [
+    lambda inputs: coverage.multi_dated_coverage_months(inputs.member_time)])
+def test_coverage_rows_are_grouped_by_year(measure, build):
+    plan = build(measure.inputs)._jdf.queryExecution().analyzed().toString()
+    grouped = re.findall(r"Aggregate \[(member_id.*?)\], \[", plan)
+    assert any("year(" in keys for keys in grouped)
+    assert not any(re.search(r"trunc|, elig_month", keys) for keys in grouped)
