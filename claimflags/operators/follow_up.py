@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflags.functions import month_start
+from claimflags.functions import month_start, never_broadcast
 from claimflags.operators.reports import null_safe_join
 from claimflags.operators.risk_model import prior_stay_counts
 from claimflags.operators.stays import STAY_KEY
@@ -32,7 +32,7 @@ def followed_stays(index: DataFrame, from_dates: DataFrame, member_time: DataFra
         "member_id", "span_end", F.explode(F.sequence("span_start", "span_end", F.expr("interval 1 month")))
         .alias("_month"))
     stays = (index.select(*STAY_KEY).distinct().where(F.col("prm_todate_case").isNotNull())
-             .withColumn("_month", month_start("prm_todate_case")).join(months, ["member_id", "_month"]))
+             .withColumn("_month", month_start("prm_todate_case")).join(never_broadcast(months), ["member_id", "_month"]))
     df = null_safe_join(stays, from_dates.select(*STAY_KEY, "readmit_fromdate"), STAY_KEY, "left")
     readmitted = F.datediff("readmit_fromdate", "prm_todate_case")
     lost = F.datediff("span_end", "prm_todate_case")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimflags import MeasurePlan
-from claimflags.operators import coverage, episodes
+from claimflags.operators import coverage, episodes, follow_up
 from tests.scenarios import histories, tables
 
 
@@ -23,7 +23,8 @@ def from_dates(measure):
 
 
 @pytest.mark.parametrize("build", [
-    lambda m: m.measure_flags, lambda m: m.continuous_enrollment, from_dates])
+    lambda m: m.measure_flags, lambda m: m.continuous_enrollment, from_dates,
+    lambda m: follow_up.followed_stays(m.index_stays, from_dates(m), m.inputs.member_time)])
 def test_days_and_months_of_a_window_are_not_broadcast(measure, build):
     joins = re.findall(r"(\w+Join) \[member_id#\d+, (?:_day|_month|coverage_month)#", plan_of(build(measure)))
     assert joins and set(joins) == {"SortMergeJoin"}
