@@ -44,14 +44,17 @@ def enrollment_spans(member_time: DataFrame) -> DataFrame:
 
 def member_coverage_summary(member_time: DataFrame) -> DataFrame:
     """Covered and uncovered months and first/last covered month per member."""
-    per_month = (member_time.groupBy("member_id", month_start("elig_month").alias("month"))
-                 .agg(F.max(F.coalesce(F.col("cover_medical") == YES, F.lit(False)))
-                      .alias("_covered")))
-    return per_month.groupBy("member_id").agg(
-        F.count_if(F.col("_covered")).cast("long").alias("covered_months"),
-        F.count_if(~F.col("_covered")).cast("long").alias("uncovered_months"),
-        F.min(F.when(F.col("_covered"), F.col("month"))).alias("first_covered"),
-        F.max(F.when(F.col("_covered"), F.col("month"))).alias("last_covered"))
+    covered = F.coalesce(F.col("cover_medical") == YES, F.lit(False))
+    # One bit per calendar month, so a member takes one small group a year.
+    bit = F.expr("shiftleft(1, coalesce(month(elig_month), 0))")
+    month = month_start("elig_month")
+    per_year = member_time.groupBy("member_id", F.year("elig_month").alias("_year")).agg(
+        F.bit_or(bit).alias("_seen"), F.bit_or(F.when(covered, bit).otherwise(0)).alias("_covered"),
+        F.min(F.when(covered, month)).alias("_first"), F.max(F.when(covered, month)).alias("_last"))
+    return per_year.groupBy("member_id").agg(
+        F.sum(F.bit_count("_covered")).cast("long").alias("covered_months"),
+        F.sum(F.bit_count("_seen") - F.bit_count("_covered")).cast("long").alias("uncovered_months"),
+        F.min("_first").alias("first_covered"), F.max("_last").alias("last_covered"))
 
 
 def stay_gaps(stays: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimflags import MeasurePlan
-from claimflags.operators import coverage, episodes, follow_up
+from claimflags.operators import coverage, episodes, follow_up, timeline
 from tests.scenarios import histories, tables
 
 
@@ -31,7 +31,8 @@ def test_days_and_months_of_a_window_are_not_broadcast(measure, build):
 
 
 @pytest.mark.parametrize("build", [
-    lambda inputs: coverage.multi_dated_coverage_months(inputs.member_time)])
+    lambda inputs: coverage.multi_dated_coverage_months(inputs.member_time),
+    lambda inputs: timeline.member_coverage_summary(inputs.member_time)])
 def test_coverage_rows_are_grouped_by_year(measure, build):
     plan = build(measure.inputs)._jdf.queryExecution().analyzed().toString()
     grouped = re.findall(r"Aggregate \[(member_id.*?)\], \[", plan)
