@@ -47,15 +47,17 @@ def ambiguous_readmission_pointers(stays: DataFrame) -> DataFrame:
 def orphan_claim_lines(outclaims: DataFrame, members: DataFrame) -> DataFrame:
     """Members with claim lines but no member row, with their line counts.
 
-    Lines are counted per member first (map-side), so the anti-join sees one
-    row per member.
+    Claim lines and member rows are counted per member in one aggregate
+    (map-side), so no join has to hold or sort the members.
     """
-    per_member = outclaims.groupBy("member_id").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.coalesce(is_inpatient(), F.lit(False))).alias("inpatient_lines"))
-    known = members.select("member_id").distinct()
-    return per_member.join(known, "member_id", "left_anti").select(
-        "member_id", F.col("lines").cast("long"), F.col("inpatient_lines").cast("long"))
+    lines = outclaims.select("member_id", F.coalesce(is_inpatient(), F.lit(False)).alias("_inpatient"))
+    known = (members.where(F.col("member_id").isNotNull())
+             .select("member_id", F.lit(None).cast("boolean").alias("_inpatient")))
+    return (lines.unionByName(known).groupBy("member_id")
+            .agg(F.count("*").alias("_rows"), F.count("_inpatient").alias("lines"),
+                 F.count_if("_inpatient").alias("inpatient_lines"))
+            .where(F.col("_rows") == F.col("lines"))
+            .select("member_id", F.col("lines").cast("long"), F.col("inpatient_lines").cast("long")))
 
 
 def duplicate_claim_lines(outclaims: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from claimflags import MeasurePlan
-from claimflags.operators import coverage, episodes, follow_up, timeline
+from claimflags.operators import coverage, episodes, follow_up, quality, timeline
 from tests.scenarios import histories, tables
 
 
@@ -38,3 +38,7 @@ def test_coverage_rows_are_grouped_by_year(measure, build):
     grouped = re.findall(r"Aggregate \[(member_id.*?)\], \[", plan)
     assert any("year(" in keys for keys in grouped)
     assert not any(re.search(r"trunc|, elig_month", keys) for keys in grouped)
+
+
+def test_orphans_are_counted_without_a_join(measure):
+    assert "Join" not in plan_of(quality.orphan_claim_lines(measure.inputs.outclaims, measure.inputs.members))
