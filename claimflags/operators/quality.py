@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import is_inpatient
+from claimflags.functions import days_seen, is_inpatient
 from claimflags.sources.schema import CLAIM_COLUMN_NAMES, CLAIM_FLAG_COLUMNS, MEASURE_INPUT_SCHEMAS
 from claimflags.sources.tables import MeasureInputs
 from claimflags.spec import NO, YES
@@ -148,6 +148,15 @@ def _surplus_rows(df: DataFrame, table: str) -> DataFrame:
                     "failing_rows"))
 
 
+def _surplus_dated_rows(df: DataFrame, table: str, date: str) -> DataFrame:
+    """Rows minus distinct rows; each year's dates of otherwise equal rows make one group."""
+    others = [c for c in df.columns if c != date]
+    distinct = sum((F.bit_count(days) for days in days_seen(date)), F.max(F.col(date).isNull()).cast("int"))
+    return (df.groupBy(*others, F.year(date)).agg((F.count("*") - distinct).alias("_surplus"))
+            .agg(F.coalesce(F.sum("_surplus"), F.lit(0)).cast("long").alias("failing_rows"))
+            .select(F.lit(table).alias("table_name"), F.lit("repeated_row").alias("check_name"), "failing_rows"))
+
+
 def input_validation_report(inputs: MeasureInputs) -> DataFrame:
     """Rows of each input breaking each data rule, with the table's row count."""
     oc, mb, mt, ec = (inputs.outclaims, inputs.members, inputs.member_time,
@@ -171,7 +180,7 @@ def input_validation_report(inputs: MeasureInputs) -> DataFrame:
         _checks(mt, "member_time",
                 bad_coverage=F.coalesce(~F.col("cover_medical").isin(YES, NO), F.lit(True)),
                 padded_member_id=F.coalesce(F.col("member_id") != stripped, F.lit(False))),
-        _surplus_rows(mt, "member_time"),
+        _surplus_dated_rows(mt, "member_time", "elig_month"),
         _surplus_rows(ec, "exclusion_codes"),
     ]
     totals = [df.agg(F.count("*").cast("long").alias("total_rows"))

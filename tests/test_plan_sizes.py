@@ -32,7 +32,7 @@ def test_days_and_months_of_a_window_are_not_broadcast(measure, build):
 
 @pytest.mark.parametrize("build", [
     lambda inputs: coverage.multi_dated_coverage_months(inputs.member_time),
-    lambda inputs: timeline.member_coverage_summary(inputs.member_time)])
+    lambda inputs: timeline.member_coverage_summary(inputs.member_time), quality.input_validation_report])
 def test_coverage_rows_are_grouped_by_year(measure, build):
     plan = build(measure.inputs)._jdf.queryExecution().analyzed().toString()
     grouped = re.findall(r"Aggregate \[(member_id.*?)\], \[", plan)
