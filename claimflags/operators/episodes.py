@@ -32,7 +32,7 @@ def readmission_targets(stays: DataFrame) -> DataFrame:
 
 
 def _link(pointing: DataFrame, stays: DataFrame) -> DataFrame:
-    targets = readmission_targets(stays)
+    targets = never_broadcast(readmission_targets(stays))
     cond = ((pointing["member_id"] == targets["_target_member"])
             & (pointing["prm_readmit_all_cause_caseid"] == targets["_target_case"]))
     return pointing.join(targets, cond, "left").drop("_target_member", "_target_case")

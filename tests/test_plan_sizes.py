@@ -42,3 +42,7 @@ def test_coverage_rows_are_grouped_by_year(measure, build):
 
 def test_orphans_are_counted_without_a_join(measure):
     assert "Join" not in plan_of(quality.orphan_claim_lines(measure.inputs.outclaims, measure.inputs.members))
+
+
+def test_readmission_targets_are_not_broadcast(measure):
+    assert "BroadcastHashJoin" not in plan_of(measure.index_stays)
