@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import (days_seen, enrollment_window_begin, enrollment_window_end, month_start,
+from claimflags.functions import (days_seen, enrollment_window_begin, enrollment_window_end,
                                   never_broadcast)
 from claimflags.spec import YES
 
@@ -24,21 +24,17 @@ def covered_months(member_time: DataFrame) -> DataFrame:
             .select("member_id", "elig_month").distinct())
 
 
-def covered_dates_per_month(member_time: DataFrame) -> DataFrame:
-    """Covered dates per member and calendar month.
+def covered_dates_per_year(member_time: DataFrame) -> DataFrame:
+    """Covered dates per member and year, counted for each of its 12 months.
 
-    Dates are gathered per member and year first, as bits, which takes little
-    memory however many rows one task reads. A member has at most one row per
-    calendar month here, so the table is bounded by members times months of
-    history.
+    Dates are gathered as bits, which takes little memory however many rows one
+    task reads. The table is bounded by members times years of history.
     """
     per_year = (member_time.where(F.col("cover_medical") == YES)
-                .groupBy("member_id", F.year("elig_month").alias("_year"))
+                .groupBy("member_id", F.year("elig_month").alias("coverage_year"))
                 .agg(F.array(*days_seen("elig_month")).alias("_days")))
-    months = F.transform("_days", lambda days, i: F.struct(
-        F.make_date("_year", i + 1, F.lit(1)).alias("coverage_month"),
-        F.bit_count(days).cast("long").alias("covered_dates")))
-    return per_year.select("member_id", F.inline(months)).where(F.col("covered_dates") > 0)
+    return per_year.select("member_id", "coverage_year", F.transform(
+        "_days", lambda days: F.bit_count(days).cast("tinyint")).alias("covered_dates"))
 
 
 def enrollment_window(index: DataFrame) -> DataFrame:
@@ -48,23 +44,24 @@ def enrollment_window(index: DataFrame) -> DataFrame:
             .withColumn("window_end", enrollment_window_end()))
 
 
-def coverage_in_window(index: DataFrame, member_time: DataFrame) -> DataFrame:
-    """Covered dates m in the coverage window of each (member, discharge date).
+def coverage_in_window(index: DataFrame, covered: DataFrame) -> DataFrame:
+    """Covered dates and months in the coverage window of each (member, discharge date).
 
     The window depends only on the discharge date and always spans whole
-    calendar months, so each distinct (member, discharge) is expanded into
-    its 13 to 15 months and equi-joined to the per-month coverage counts
-    instead of range-joining every coverage row. Discharges without covered
-    dates have no row.
+    calendar months, so each distinct (member, discharge) meets the two or
+    three years of ``covered`` (see ``covered_dates_per_year``) that it reaches into.
     """
-    months = (index.select("member_id", "prm_todate_case").distinct()
-              .select("member_id", "prm_todate_case",
-                      F.explode(F.sequence(enrollment_window_begin(),
-                                           month_start(enrollment_window_end()),
-                                           F.expr("interval 1 month"))).alias("coverage_month")))
-    return (never_broadcast(months).join(covered_dates_per_month(member_time), ["member_id", "coverage_month"])
+    begin, end = enrollment_window_begin(), enrollment_window_end()
+    years = (index.select("member_id", "prm_todate_case").distinct()
+             .select("member_id", "prm_todate_case",
+                     F.explode(F.sequence(F.year(begin), F.year(end))).alias("coverage_year")))
+    inside = F.filter("covered_dates", lambda dates, i: (dates > 0) & F.make_date(
+        "coverage_year", i + 1, F.lit(1)).between(begin, end))
+    dates = F.aggregate(inside, F.lit(0).cast("long"), lambda total, dates: total + dates)
+    return (never_broadcast(years).join(never_broadcast(covered), ["member_id", "coverage_year"])
             .groupBy("member_id", "prm_todate_case")
-            .agg(F.sum("covered_dates").cast("long").alias("covered_in_window")))
+            .agg(F.sum(dates).alias("covered_in_window"),
+                 F.sum(F.array_size(inside)).alias("months_in_window")))
 
 
 def enrollment_counts(index: DataFrame, member_time: DataFrame) -> DataFrame:
@@ -74,8 +71,8 @@ def enrollment_counts(index: DataFrame, member_time: DataFrame) -> DataFrame:
     rows of the stay.
     """
     k = index.groupBy(*ENROLLMENT_KEY).agg(F.count("*").alias("_k"))
-    m = coverage_in_window(index, member_time)
-    joined = k.join(m, ["member_id", "prm_todate_case"], "left")
+    m = coverage_in_window(index, covered_dates_per_year(member_time))
+    joined = k.join(never_broadcast(m), ["member_id", "prm_todate_case"], "left")
     return joined.select(
         *ENROLLMENT_KEY,
         (F.col("_k") * F.coalesce(F.col("covered_in_window"), F.lit(0))).cast("long")
@@ -84,6 +81,8 @@ def enrollment_counts(index: DataFrame, member_time: DataFrame) -> DataFrame:
 
 def multi_dated_coverage_months(member_time: DataFrame) -> DataFrame:
     """Member months covered on two or more distinct dates."""
-    return (covered_dates_per_month(member_time)
-            .where(F.col("covered_dates") >= 2)
-            .select("member_id", "coverage_month", F.col("covered_dates").cast("long")))
+    months = F.transform("covered_dates", lambda dates, i: F.struct(
+        F.make_date("coverage_year", i + 1, F.lit(1)).alias("coverage_month"),
+        dates.cast("long").alias("covered_dates")))
+    return (covered_dates_per_year(member_time)
+            .select("member_id", F.inline(F.filter(months, lambda month: month["covered_dates"] >= 2))))

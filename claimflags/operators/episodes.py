@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import (day_offsets, enrollment_window_begin, enrollment_window_end,
-                                  month_start, never_broadcast, yes_no)
+from claimflags.functions import day_offsets, month_start, never_broadcast, yes_no
+from claimflags.operators.coverage import coverage_in_window
 from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import SPEC, STAY_ACUTE, STAY_REHAB, STAY_SNF, YES
 
@@ -117,44 +117,34 @@ def _totals_from_starts(starts: DataFrame) -> DataFrame:
         F.count_if(F.col("is_rehab_start")).cast("long").alias("rehab_starts"))
 
 
-def discharge_facts(discharges: DataFrame, starts: DataFrame,
-                    coverage: DataFrame | None = None) -> DataFrame:
-    """Window facts of each (member, discharge date), joined month by month.
+def discharge_facts(discharges: DataFrame, starts: DataFrame) -> DataFrame:
+    """SNF and rehab starts in the risk window of each (member, discharge date).
 
-    Each discharge is expanded to the calendar months of its risk window or,
-    if ``coverage`` is given, to the 13 to 15 months of its coverage window,
-    which include them. A month meets at most one row with the SNF and rehab
-    start dates in it and one with its covered dates.
+    Each discharge is expanded to the calendar months of its risk window. A
+    month meets at most one row with the SNF and rehab start dates in it.
     """
     by_month = (starts.where(F.col("start_date").isNotNull())
                 .groupBy("member_id", month_start("start_date").alias("_month"))
                 .agg(F.collect_list(F.struct("start_date", "is_snf_start", "is_rehab_start"))
                      .alias("_starts")))
-    first = month_start("prm_todate_case") if coverage is None else enrollment_window_begin()
+    last_day = F.date_add("prm_todate_case", SPEC.risk_window_days)
     months = discharges.select("member_id", "prm_todate_case", F.explode(F.sequence(
-        first, month_start(enrollment_window_end()), F.expr("interval 1 month"))).alias("_month"))
+        month_start("prm_todate_case"), month_start(last_day), F.expr("interval 1 month"))).alias("_month"))
     facts = never_broadcast(months).join(never_broadcast(by_month), ["member_id", "_month"], "left")
-    last_day = F.date_add("prm_todate_case", SPEC.risk_window_days)
 
     def in_window(kind: str) -> F.Column:
         return F.sum(F.array_size(F.filter("_starts", lambda s: s[kind] & s["start_date"].between(
             F.col("prm_todate_case"), last_day))).cast("long"))
 
-    found = [in_window("is_snf_start").alias("snf_in_window"),
-             in_window("is_rehab_start").alias("rehab_in_window")]
-    if coverage is not None:
-        covered = coverage.withColumnRenamed("coverage_month", "_month")
-        facts = facts.join(never_broadcast(covered), ["member_id", "_month"], "left")
-        found += [F.sum("covered_dates").alias("covered_in_window"),
-                  F.count("covered_dates").alias("months_in_window")]
-    return facts.groupBy("member_id", "prm_todate_case").agg(*found)
+    return facts.groupBy("member_id", "prm_todate_case").agg(
+        in_window("is_snf_start").alias("snf_in_window"), in_window("is_rehab_start").alias("rehab_in_window"))
 
 
 def profile_counts(index: DataFrame, stays: DataFrame,
                    coverage: DataFrame | None = None) -> DataFrame:
     """Profile rows with their counts, and coverage if ``coverage`` is given.
 
-    ``coverage`` holds covered dates per member and calendar month; with it
+    ``coverage`` holds covered dates per member and year; with it
     each row also carries ``covered_in_window`` and ``months_in_window``, the
     covered dates and months of its coverage window. The column ``_d`` keeps the number of index rows behind
     each profile row.
@@ -171,10 +161,12 @@ def profile_counts(index: DataFrame, stays: DataFrame,
     # and day) rather than the profile rows, and the rows then join on
     # (member, discharge date): no join is keyed by member alone on a side
     # that grows with a member's history.
-    facts = (discharges.join(_totals_from_starts(starts), "member_id", "left")
-             .join(discharge_facts(discharges, starts, coverage),
-                   ["member_id", "prm_todate_case"], "left"))
-    joined = rows.join(facts, ["member_id", "prm_todate_case"], "left")
+    facts = (discharges.join(never_broadcast(_totals_from_starts(starts)), "member_id", "left")
+             .join(never_broadcast(discharge_facts(discharges, starts)), ["member_id", "prm_todate_case"], "left"))
+    if coverage is not None:
+        facts = facts.join(never_broadcast(coverage_in_window(discharges, coverage)),
+                           ["member_id", "prm_todate_case"], "left")
+    joined = rows.join(never_broadcast(facts), ["member_id", "prm_todate_case"], "left")
     d = F.col("_d")
     s = F.coalesce(F.col("snf_in_window"), F.lit(0))
     r = F.coalesce(F.col("rehab_in_window"), F.lit(0))
@@ -236,8 +228,8 @@ def readmission_columns_from_dates(stays: DataFrame, snf_cases: DataFrame) -> Da
     others = F.filter("_candidates", lambda c: ~(
         c["prm_fromdate_case"].eqNullSafe(F.col("prm_fromdate_case"))
         & (c["prm_todate_case"] == F.col("prm_todate_case"))))
-    return (acute.join(candidates, ["member_id", "prm_todate_case"], "left")
-            .join(transfers, ["member_id", "prm_todate_case"], "left")
+    return (acute.join(never_broadcast(candidates), ["member_id", "prm_todate_case"], "left")
+            .join(never_broadcast(transfers), ["member_id", "prm_todate_case"], "left")
             .withColumn("_readmission", F.get(others, F.lit(0)))
             .select(*STAY_KEY, "caseadmitid",
                     yes_no(F.col("_transferred")).alias("prm_acute_transfer_to_snf_yn"),

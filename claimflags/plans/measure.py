@@ -103,7 +103,7 @@ class MeasurePlan:
         """
         return episodes.profile_counts(
             self.shared_index_stays, self.shared_stays,
-            coverage.covered_dates_per_month(self.inputs.member_time))
+            coverage.covered_dates_per_year(self.inputs.member_time))
 
     @cached_property
     def conditions(self) -> DataFrame:

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from claimflags import MeasurePlan
-from claimflags.operators import coverage, episodes, follow_up, quality, timeline
+from claimflags.operators import (coverage, episodes, facility_alerts, follow_up, matching, quality, risk_model, stays,
+                                  timeline, updates)
+from claimflags.plans import estimate_queries, measure_queries, outcome_queries, release, report_queries
+from claimflags.sources.tables import read_table
 from tests.scenarios import histories, tables
 
 
@@ -26,7 +29,7 @@ def from_dates(measure):
     lambda m: m.measure_flags, lambda m: m.continuous_enrollment, from_dates,
     lambda m: follow_up.followed_stays(m.index_stays, from_dates(m), m.inputs.member_time)])
 def test_days_and_months_of_a_window_are_not_broadcast(measure, build):
-    joins = re.findall(r"(\w+Join) \[member_id#\d+, (?:_day|_month|coverage_month)#", plan_of(build(measure)))
+    joins = re.findall(r"(\w+Join) \[member_id#\d+, (?:_day|_month|coverage_month|coverage_year)#", plan_of(build(measure)))
     assert joins and set(joins) == {"SortMergeJoin"}
 
 
