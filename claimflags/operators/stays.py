@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import age_days, is_inpatient, meets_age, stay_type, yes_no
+from claimflags.functions import age_days, is_inpatient, meets_age, never_broadcast, stay_type, yes_no
 from claimflags.sources.schema import CLAIM_COLUMN_NAMES
 
 STAY_KEY = ["member_id", "prm_fromdate_case", "prm_todate_case"]
@@ -51,7 +51,7 @@ def discharge_ages(outclaims: DataFrame, members: DataFrame) -> DataFrame:
     """
     births = member_birth_dates(members).select("member_id", "dob")
     pairs = inpatient_lines(outclaims).select("member_id", "prm_todate_case").distinct()
-    return (pairs.join(births, "member_id")
+    return (pairs.join(never_broadcast(births), "member_id")
             .withColumn("age_days", age_days())
             .withColumn("meets_age", meets_age(F.col("age_days"))))
 
@@ -134,7 +134,7 @@ def inpatient_stays(outclaims: DataFrame, members: DataFrame,
             .groupBy(*STAY_KEY)
             .agg(F.max_by(F.struct(*payload), _kept_line_order()).alias("_kept"))
             .select(*STAY_KEY, *[F.col(f"_kept.{c}").alias(c) for c in payload]))
-    aged = kept.join(passing_discharges(outclaims, members),
+    aged = kept.join(never_broadcast(passing_discharges(outclaims, members)),
                      ["member_id", "prm_todate_case"], "left_semi").select(*kept.columns)
     stays = with_diagnosis_exclusion(aged, exclusion_codes)
     return stays.select(
