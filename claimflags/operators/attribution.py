@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflags.functions import day_offsets, is_yes, yes_no
+from claimflags.functions import day_offsets, is_yes, never_broadcast, yes_no
 from claimflags.operators.episodes import PROFILE_COLUMNS, READMIT_PAIR
 from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import NO, SPEC, YES
@@ -166,7 +166,7 @@ def snf_attribution(flags: DataFrame, cases: DataFrame) -> DataFrame:
               .select("member_id", "_denom", "_numer",
                       F.date_add("prm_todate_case", F.col("_offset")).alias("_start")))
     starts = cases.select("member_id", "caseadmitid", F.col("prm_fromdate_case").alias("_start"))
-    return (starts.join(by_day, ["member_id", "_start"])
+    return (starts.join(never_broadcast(by_day), ["member_id", "_start"])
             .groupBy("member_id", "caseadmitid")
             .agg(yes_no(F.max("_numer")).alias("snfrm_numer_yn"),
                  yes_no(F.max("_denom")).alias("snfrm_denom_yn")))
@@ -186,7 +186,7 @@ def decorate_lines(outclaims: DataFrame, attribution: DataFrame,
     joinable = F.col("caseadmitid").isNotNull() & F.col("member_id").isNotNull()
     with_case = outclaims.where(joinable)
     without_case = outclaims.where(~joinable)
-    joined = (with_case.join(attribution, ["member_id", "caseadmitid"], "left")
+    joined = (with_case.join(never_broadcast(attribution), ["member_id", "caseadmitid"], "left")
               .select(*keep,
                       F.coalesce("snfrm_numer_yn", F.lit(NO)).alias("snfrm_numer_yn"),
                       F.coalesce("snfrm_denom_yn", F.lit(NO)).alias("snfrm_denom_yn")))

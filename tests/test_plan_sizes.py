@@ -93,6 +93,7 @@ def alert_cases(spark, folder):
 @pytest.mark.parametrize("query", [
     measure_queries.inpatient_stays,
     measure_queries.denominator_exclusion_reasons,
+    measure_queries.snf_attribution,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
