@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflags.functions import rate
+from claimflags.functions import never_broadcast, rate
 from claimflags.operators.episodes import READMIT_PAIR
 from claimflags.spec import SPEC, YES
 
@@ -34,7 +34,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
     for k in keys:
         term = F.col(k).eqNullSafe(F.col(f"_right_{k}"))
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
+    return left.join(never_broadcast(renamed), cond, how).drop(*[f"_right_{k}" for k in keys])
 
 
 def discharge_birth_dates(stays: DataFrame, births: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def discharge_birth_dates(stays: DataFrame, births: DataFrame) -> DataFrame:
     """
     pairs = (stays.where(F.col("prm_todate_case").isNotNull())
              .select("member_id", "prm_todate_case").distinct())
-    return pairs.join(births.select("member_id", "dob"), "member_id", "left")
+    return pairs.join(never_broadcast(births.select("member_id", "dob")), "member_id", "left")
 
 
 def _case_counts(df: DataFrame, *group: str | F.Column) -> DataFrame:
@@ -149,7 +149,7 @@ def readmission_rate_by_age_band(attribution: DataFrame, cases: DataFrame,
     started = attributed_with_start(attribution, cases)
     # Ages are looked up per member and start date, so a member with many cases stays small.
     dates = started.select("member_id", "case_start").distinct().join(
-        births.select("member_id", "dob"), "member_id", "left")
+        never_broadcast(births.select("member_id", "dob")), "member_id", "left")
     df = null_safe_join(started, dates, ["member_id", "case_start"])
     age = F.floor(F.datediff("case_start", "dob") / F.lit(365.25))
     return _rates_by(df, age_band(age), "age_band")
@@ -163,7 +163,7 @@ def billing_facility(lines: DataFrame, billing: DataFrame, column: str, keys: li
     """
     billed = billing.where(F.col(column).isNotNull()).select("sequencenumber", column)
     order = F.struct("prm_admits", -F.col("sequencenumber"))
-    return (lines.select(*keys, "sequencenumber", "prm_admits").join(billed, "sequencenumber")
+    return (lines.select(*keys, "sequencenumber", "prm_admits").join(never_broadcast(billed), "sequencenumber")
             .groupBy(*keys).agg(F.max_by(column, order).alias(column)))
 
 
@@ -189,7 +189,7 @@ def readmission_rate_by_cohort(attribution: DataFrame, cases: DataFrame,
     """
     started = attributed_with_start(attribution, cases)
     dates = (started.where(F.col("snfrm_denom_yn") == YES).select("member_id", "case_start").distinct())
-    in_force = (dates.join(demographics.select("member_id", "effective_from", "cohort"), "member_id")
+    in_force = (dates.join(never_broadcast(demographics.select("member_id", "effective_from", "cohort")), "member_id")
                 .where(F.col("effective_from") <= F.col("case_start"))
                 .groupBy("member_id", "case_start")
                 .agg(F.max_by("cohort", "effective_from").alias("cohort")))
@@ -260,8 +260,8 @@ def member_measure_summary(index: DataFrame, flags: DataFrame,
                   .alias("snf_cases_denominator"),
                   F.count_if(F.col("snfrm_numer_yn") == YES).cast("long")
                   .alias("snf_cases_numerator")))
-    out = (stays_per_member.join(outcomes, "member_id", "left")
-           .join(cases, "member_id", "left"))
+    out = (stays_per_member.join(never_broadcast(outcomes), "member_id", "left")
+           .join(never_broadcast(cases), "member_id", "left"))
     return out.select("member_id", "index_stays",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                         for c in ["denominator_stays", "numerator_stays",
@@ -282,7 +282,7 @@ def unattributed_index_stays(flags: DataFrame, cases: DataFrame, gap_days: int =
                      F.date_sub("prm_fromdate_case", gap_days),
                      F.col("prm_fromdate_case"))).alias("prm_todate_case"))
                  .distinct())
-    return (denom.join(reachable, ["member_id", "prm_todate_case"], "left_anti")
+    return (denom.join(never_broadcast(reachable), ["member_id", "prm_todate_case"], "left_anti")
             .select(*key, F.when(F.col("_numer"), F.lit("Y")).otherwise(F.lit("N"))
                     .alias("snfrm_numer_yn")))
 
@@ -320,7 +320,7 @@ def risk_standardized_readmission_ratio(flags: DataFrame, stays: DataFrame,
     """
     outcomes = stay_outcomes(flags).where(F.col("in_denominator"))
     df = null_safe_join(outcomes, stays.select(*STAY_KEY, "icddiag1", "prm_line"), STAY_KEY)
-    df = (df.join(discharge_birth_dates(df, births), ["member_id", "prm_todate_case"], "left")
+    df = (df.join(never_broadcast(discharge_birth_dates(df, births)), ["member_id", "prm_todate_case"], "left")
           .withColumn("_age", F.floor(F.datediff("prm_todate_case", "dob") / F.lit(365.25)))
           .withColumn("_cell_age", age_band(F.col("_age")))
           .withColumn("_cell_dx", F.coalesce(F.upper(F.substring("icddiag1", 1, 1)), F.lit("?")))

@@ -94,6 +94,7 @@ def alert_cases(spark, folder):
     measure_queries.inpatient_stays,
     measure_queries.denominator_exclusion_reasons,
     measure_queries.snf_attribution,
+    report_queries.days_to_readmission,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
