@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflags.functions import never_broadcast
 from claimflags.operators import drift, reports, updates
 from claimflags.plans.measure import MeasurePlan
 from claimflags.plans.measure_sql import over_claims
@@ -56,7 +57,7 @@ def measure_drift_report(spark: SparkSession, folder: str, run_id: str | None =
     merged = materialize(spark, f"{out}/claims", lambda: updates.merge_claim_updates(inputs.outclaims, ups))
     anew = drift.stay_progress(MeasurePlan(updates.restrict_to_members(
         inputs.replace(outclaims=merged), touched, ups)).conditions)
-    return drift.measure_drift(before, anew.unionByName(before.join(touched, "member_id", "left_anti")))
+    return drift.measure_drift(before, anew.unionByName(before.join(never_broadcast(touched), "member_id", "left_anti")))
 
 
 def measure_release_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

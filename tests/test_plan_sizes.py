@@ -95,6 +95,7 @@ def alert_cases(spark, folder):
     measure_queries.denominator_exclusion_reasons,
     measure_queries.snf_attribution,
     report_queries.days_to_readmission,
+    refreshed_members,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
