@@ -96,6 +96,7 @@ def alert_cases(spark, folder):
     measure_queries.snf_attribution,
     report_queries.days_to_readmission,
     refreshed_members,
+    alert_cases,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
