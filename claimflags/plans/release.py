@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflags.functions import never_broadcast
 from claimflags.operators import reports, updates
 from claimflags.plans.measure import MeasurePlan
 from claimflags.sources.claims_csv import claims_csv_rejects, claims_csv_scan
@@ -26,7 +27,7 @@ def extract_rejects(extracts: DataFrame) -> DataFrame:
     unkeyed = scanned.where(~keyed(scanned)).select("file_name", "line_number", F.lit("no_key").alias("reason"))
     lines = extracts.select("file_name", "line_number", "line").distinct()
     return claims_csv_rejects(extracts).unionByName(
-        unkeyed.join(lines, ["file_name", "line_number"]).select("file_name", "line_number", "reason", "line"))
+        unkeyed.join(never_broadcast(lines), ["file_name", "line_number"]).select("file_name", "line_number", "reason", "line"))
 
 
 def with_extracts(outclaims: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -97,6 +97,7 @@ def alert_cases(spark, folder):
     report_queries.days_to_readmission,
     refreshed_members,
     alert_cases,
+    lambda spark, folder: release.extract_rejects(read_table(spark, folder, "claims_csv")),
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
