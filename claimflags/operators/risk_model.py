@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflags.functions import never_broadcast
 from claimflags.operators.reports import null_safe_join, stay_outcomes
 from claimflags.session import checkpoint_root
 
@@ -46,9 +47,9 @@ def model_frame(flags: DataFrame, stays: DataFrame, births: DataFrame) -> DataFr
     df = null_safe_join(outcomes, stays.select(*STAY_KEY, "prm_line", "icddiag1"), STAY_KEY)
     # Birth dates ride on the per-(member, discharge date) prior counts, so
     # the member-keyed lookup meets at most one row per member and day.
-    per_discharge = prior_stay_counts(stays).join(births.select("member_id", "dob"),
-                                                  "member_id", "left")
-    df = df.join(per_discharge, ["member_id", "prm_todate_case"], "left")
+    per_discharge = prior_stay_counts(stays).join(
+        never_broadcast(births.select("member_id", "dob")), "member_id", "left")
+    df = df.join(never_broadcast(per_discharge), ["member_id", "prm_todate_case"], "left")
     return df.select(
         *STAY_KEY,
         F.year("prm_todate_case").alias("discharge_year"),

@@ -98,6 +98,7 @@ def alert_cases(spark, folder):
     refreshed_members,
     alert_cases,
     lambda spark, folder: release.extract_rejects(read_table(spark, folder, "claims_csv")),
+    risk_terms,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
