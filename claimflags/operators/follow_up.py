@@ -66,9 +66,9 @@ def hazard_terms(followed: DataFrame, stays: DataFrame, ages: DataFrame) -> Data
     ``ages`` has ``age_days`` per member and discharge date.
     """
     per_discharge = (ages.where(F.col("prm_todate_case").isNotNull()).select("member_id", "prm_todate_case", "age_days")
-                     .join(prior_stay_counts(stays), ["member_id", "prm_todate_case"]))
+                     .join(never_broadcast(prior_stay_counts(stays)), ["member_id", "prm_todate_case"]))
     return (followed.where(F.col("prm_fromdate_case").isNotNull())
-            .join(per_discharge, ["member_id", "prm_todate_case"])
+            .join(never_broadcast(per_discharge), ["member_id", "prm_todate_case"])
             .select("day", (F.col("outcome") == "readmitted").alias("readmitted"),
                     (F.col("age_days") / 365.25).alias("age_years"),
                     F.datediff("prm_todate_case", "prm_fromdate_case").cast("double").alias("length_days"), "prior_stays"))

@@ -99,6 +99,8 @@ def alert_cases(spark, folder):
     alert_cases,
     lambda spark, folder: release.extract_rejects(read_table(spark, folder, "claims_csv")),
     risk_terms,
+    discharge_terms(lambda plan, ages, dates: follow_up.hazard_terms(
+        follow_up.followed_stays(plan.index_stays, dates, plan.inputs.member_time), plan.shared_stays, ages)),
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
