@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflags.functions import is_yes
+from claimflags.functions import is_yes, never_broadcast
 from claimflags.operators.risk_model import prior_stay_counts, risk_pipeline
 from claimflags.operators.stays import STAY_KEY
 from claimflags.spec import STAY_ACUTE, YES
@@ -31,12 +31,12 @@ def discharged_stays(stays: DataFrame, ages: DataFrame, from_dates: DataFrame) -
     ``ages`` has ``age_days`` per member and discharge date, ``from_dates`` the readmissions found by date.
     """
     day = ["member_id", "prm_todate_case"]
-    known = ages.select(*day, "age_days").join(prior_stay_counts(stays), day)
+    known = ages.select(*day, "age_days").join(never_broadcast(prior_stay_counts(stays)), day)
     destination = F.when(is_yes("prm_acute_transfer_to_snf_yn"), "snf").when(F.col("dischargestatus") == "01", "home")
     unknown = lambda column: F.coalesce(column, F.lit("?"))
     return (stays.where((F.col("stay_type") == STAY_ACUTE) & F.col("prm_fromdate_case").isNotNull())
-            .withColumn("destination", destination).where(F.col("destination").isNotNull()).join(known, day)
-            .join(from_dates.select(*STAY_KEY, F.col("prm_readmit_all_cause_yn").alias("readmitted")), STAY_KEY)
+            .withColumn("destination", destination).where(F.col("destination").isNotNull()).join(never_broadcast(known), day)
+            .join(never_broadcast(from_dates.select(*STAY_KEY, F.col("prm_readmit_all_cause_yn").alias("readmitted"))), STAY_KEY)
             .select("sequencenumber", "destination", "readmitted", (F.col("age_days") / 365.25).alias("age_years"),
                     F.datediff("prm_todate_case", "prm_fromdate_case").cast("double").alias("length_days"), "prior_stays",
                     unknown("prm_line").alias("service_line"),
@@ -84,7 +84,7 @@ def _numbered(stays: DataFrame) -> DataFrame:
     starts = rows.groupBy(*group, "_slice").count().select(
         *group, "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     within = Window.partitionBy(*group, "_slice").orderBy("sequencenumber")
-    return (rows.join(starts, [*group, "_slice"])
+    return (rows.join(never_broadcast(starts), [*group, "_slice"])
             .withColumn("rank", F.col("_start") + F.row_number().over(within) - 1).drop("_slice", "_start"))
 
 
@@ -133,7 +133,7 @@ def matched_stays(stays: DataFrame) -> DataFrame:
     partners = pairs.select(F.inline(F.array(
         F.struct(F.col("_a").alias("sequencenumber"), F.col("_b").alias("matched_sequencenumber")),
         F.struct(F.col("_b").alias("sequencenumber"), F.col("_a").alias("matched_sequencenumber")))))
-    return stays.join(partners, "sequencenumber", "left")
+    return stays.join(never_broadcast(partners), "sequencenumber", "left")
 
 
 def matched_rates(matched: DataFrame) -> DataFrame:

@@ -101,6 +101,7 @@ def alert_cases(spark, folder):
     risk_terms,
     discharge_terms(lambda plan, ages, dates: follow_up.hazard_terms(
         follow_up.followed_stays(plan.index_stays, dates, plan.inputs.member_time), plan.shared_stays, ages)),
+    discharge_terms(lambda plan, ages, dates: matching.discharged_stays(plan.shared_stays, ages, dates)),
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
