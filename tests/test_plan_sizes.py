@@ -103,6 +103,7 @@ def alert_cases(spark, folder):
         follow_up.followed_stays(plan.index_stays, dates, plan.inputs.member_time), plan.shared_stays, ages)),
     discharge_terms(lambda plan, ages, dates: matching.discharged_stays(plan.shared_stays, ages, dates)),
     measure_queries.exclusion_waterfall,
+    outcome_queries.facility_transfer_network,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
