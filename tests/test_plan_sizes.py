@@ -104,6 +104,7 @@ def alert_cases(spark, folder):
     discharge_terms(lambda plan, ages, dates: matching.discharged_stays(plan.shared_stays, ages, dates)),
     measure_queries.exclusion_waterfall,
     outcome_queries.facility_transfer_network,
+    lambda spark, folder: measure_queries.measure_plan(spark, folder).decorate(),
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
