@@ -106,6 +106,7 @@ def alert_cases(spark, folder):
     outcome_queries.facility_transfer_network,
     lambda spark, folder: measure_queries.measure_plan(spark, folder).decorate(),
     report_queries.index_stay_rate_by_diagnosis,
+    report_queries.member_measure_summary,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
