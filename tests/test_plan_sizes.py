@@ -108,6 +108,7 @@ def alert_cases(spark, folder):
     report_queries.index_stay_rate_by_diagnosis,
     report_queries.member_measure_summary,
     measure_queries.multiplied_count_effects,
+    report_queries.readmission_rate_by_age_band,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
