@@ -112,6 +112,7 @@ def alert_cases(spark, folder):
     report_queries.readmission_rate_by_month,
     report_queries.readmission_setting_mix,
     report_queries.risk_standardized_readmission_ratio,
+    estimate_queries.sampled_audit_cases,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
