@@ -113,6 +113,7 @@ def alert_cases(spark, folder):
     report_queries.readmission_setting_mix,
     report_queries.risk_standardized_readmission_ratio,
     estimate_queries.sampled_audit_cases,
+    report_queries.snf_facility_rates,
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
