@@ -89,7 +89,7 @@ def alert_cases(spark, folder):
         measure_queries.measure_plan(spark, folder), read_table(spark, folder, "claim_providers"))
 
 
-# Tables that grow with the members or their claims; only the excluded diagnoses may be broadcast.
+# Tables that grow with the members or their claims; only excluded diagnoses and case-mix cells may be broadcast.
 @pytest.mark.parametrize("query", [
     measure_queries.inpatient_stays,
     measure_queries.denominator_exclusion_reasons,
@@ -117,4 +117,4 @@ def alert_cases(spark, folder):
 ])
 def test_growing_tables_are_not_broadcast(spark, folder, query):
     keys = re.findall(r"BroadcastHashJoin \[(.*?)#", plan_of(query(spark, folder)))
-    assert set(keys) <= {"icddiag1"}
+    assert set(keys) <= {"icddiag1", "_cell_age"}
